@@ -16,51 +16,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripzones.functions.timefn import floor_time
-from tripzones.operators.trips import (
-    PICKUP_FALLBACK,
-    fhv_clean,
-    green_clean,
-    legacy_clean,
-    yellow_clean,
-)
+from tripzones.operators import records as R
+from tripzones.operators.trips import PICKUP_FALLBACK
 from tripzones.operators.zones import ZoneIndex, assign_zone
 
 EVENT_COLUMNS = ["zone_id", "passenger_count", "pickup_ts"]
 
 
-def _events(df: DataFrame, zone: str, passengers, ts: str) -> DataFrame:
+def _events(df: DataFrame, zone: str, passengers, ts: str, keep: list[str] | None) -> DataFrame:
     return df.select(
         F.col(zone).cast("long").alias("zone_id"),
         (F.col(passengers) if isinstance(passengers, str) else passengers)
         .cast("int")
         .alias("passenger_count"),
         F.col(ts).alias("pickup_ts"),
+        *(keep or []),
     )
 
 
-def green_pickups(green_raw: DataFrame) -> DataFrame:
-    """Green pickup events; trips with no passenger count or time are dropped."""
-    g = green_clean(green_raw)
+def green_pickups(green_raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Green pickup events; trips with no passenger count or time are dropped.
+
+    ``keep`` names raw columns (such as ``source_month``) to carry along.
+    """
+    g = R.conform(green_raw, R.GREEN, keep=keep)
     g = g.where(F.col("passenger_count").isNotNull() & F.col("lpep_pickup_datetime").isNotNull())
-    return _events(g, "PULocationID", "passenger_count", "lpep_pickup_datetime")
+    return _events(g, "PULocationID", "passenger_count", "lpep_pickup_datetime", keep)
 
 
-def modern_yellow_pickups(yellow_raw: DataFrame) -> DataFrame:
+def modern_yellow_pickups(yellow_raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Modern yellow pickup events; a missing passenger count is 0."""
-    y = yellow_clean(yellow_raw).where(F.col("tpep_pickup_datetime").isNotNull())
-    return _events(y, "PULocationID", "passenger_count", "tpep_pickup_datetime")
+    y = R.conform(yellow_raw, R.YELLOW, keep=keep).where(F.col("tpep_pickup_datetime").isNotNull())
+    return _events(y, "PULocationID", "passenger_count", "tpep_pickup_datetime", keep)
 
 
-def legacy_yellow_pickups(legacy_raw: DataFrame, index: ZoneIndex) -> DataFrame:
+def legacy_yellow_pickups(
+    legacy_raw: DataFrame, index: ZoneIndex, keep: list[str] | None = None
+) -> DataFrame:
     """Legacy yellow pickup events, zoned by point-in-polygon (fallback 264).
 
     Only the pickup point is assigned; the drop-off join is not needed here.
     """
-    legacy = legacy_clean(legacy_raw).where(F.col("pickup_datetime").isNotNull())
+    legacy = R.conform(legacy_raw, R.YELLOW_LEGACY, keep=keep).where(
+        F.col("pickup_datetime").isNotNull()
+    )
     zoned = assign_zone(
         legacy, index, "pickup_longitude", "pickup_latitude", "PULocationID", PICKUP_FALLBACK
     )
-    return _events(zoned, "PULocationID", "passenger_count", "pickup_datetime")
+    return _events(zoned, "PULocationID", "passenger_count", "pickup_datetime", keep)
 
 
 def yellow_pickups(yellow_raw: DataFrame, legacy_raw: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -68,12 +71,12 @@ def yellow_pickups(yellow_raw: DataFrame, legacy_raw: DataFrame, index: ZoneInde
     return modern_yellow_pickups(yellow_raw).unionByName(legacy_yellow_pickups(legacy_raw, index))
 
 
-def fhv_pickups(fhv_raw: DataFrame) -> DataFrame:
+def fhv_pickups(fhv_raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """For-hire pickup events, one passenger each; trips with no zone are dropped."""
-    f = fhv_clean(fhv_raw).where(
+    f = R.conform(fhv_raw, R.FHV, keep=keep).where(
         F.col("PUlocationID").isNotNull() & F.col("pickup_datetime").isNotNull()
     )
-    return _events(f, "PUlocationID", F.lit(1), "pickup_datetime")
+    return _events(f, "PUlocationID", F.lit(1), "pickup_datetime", keep)
 
 
 def combined_pickups(

@@ -13,6 +13,11 @@ from tripzones.sources.geojson import parse_zone_features
 from tripzones.sources.tables import Tables
 
 
+# Zone indexes already built in this process, by (session, shapes path, cell size).
+# The index depends only on the shapes, so jobs in one session share it.
+_INDEX_CACHE: dict[tuple, ZoneIndex] = {}
+
+
 class TripData:
     """The trip tables under one root, plus the zone index built from its shapes."""
 
@@ -28,7 +33,12 @@ class TripData:
 
     @cached_property
     def zone_index(self) -> ZoneIndex:
-        return build_zone_index(self.zone_features, self.cell_size)
+        key = (self.spark.sparkContext.applicationId, self.root, self.cell_size)
+        index = _INDEX_CACHE.get(key)
+        if index is None:
+            index = build_zone_index(self.zone_features, self.cell_size)
+            _INDEX_CACHE[key] = index
+        return index
 
     # Cleaned trips.
     def yellow_clean(self) -> DataFrame:

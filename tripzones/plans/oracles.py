@@ -1,23 +1,143 @@
-"""Reference SQL for DuckDB, one ``.sql`` file per query in ``plans/sql``.
+"""Reference SQL for DuckDB, stating what the jobs return over the raw tables.
 
-Each file states what a query returns over the raw tables (registered as
-views under their table names) without using this package, so tests can
-compare a Spark job with an independent result.
+The tables are registered as DuckDB views under their own names. The SQL
+shares nothing with the Spark code: zone assignment here is a brute-force
+test of every point against every edge whose latitude range covers it, with
+no grid index, so it checks the indexed join independently.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+# Strict legacy time text: yyyy-MM-dd HH:mm:ss with two-digit fields.
+_LEGACY_TS = (
+    "CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:[0-5]\\d') "
+    "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+)
 
 
-def sql_for(name: str) -> str:
-    return resources.files("tripzones.plans").joinpath("sql", f"{name}.sql").read_text()
+def legacy_ts(col: str) -> str:
+    return _LEGACY_TS.format(c=col)
+
+
+# Zone edges from the GeoJSON document, MultiPolygon features only.
+ZONE_EDGES_CTE = """
+feats AS (
+  SELECT unnest(json_extract(body, '$.features[*]')) AS f,
+         generate_subscripts(json_extract(body, '$.features[*]'), 1) - 1 AS feature_index
+  FROM zone_geojson
+),
+mp AS (
+  SELECT feature_index,
+         TRY_CAST(TRY_CAST(json_extract_string(f, '$.properties.location_id') AS DOUBLE) AS BIGINT) AS location_id,
+         CAST(json_extract(f, '$.geometry.coordinates') AS DOUBLE[][][][]) AS coords
+  FROM feats WHERE json_extract_string(f, '$.geometry.type') = 'MultiPolygon'
+),
+polys AS (SELECT feature_index, location_id, unnest(coords) AS poly FROM mp),
+rings AS (SELECT feature_index, location_id, unnest(poly) AS ring FROM polys),
+ring_pos AS (SELECT feature_index, location_id, ring, unnest(range(1, len(ring) + 1)) AS k FROM rings),
+edges AS (
+  SELECT feature_index, location_id,
+         ring[k][1] AS x1, ring[k][2] AS y1,
+         ring[k % len(ring) + 1][1] AS x2, ring[k % len(ring) + 1][2] AS y2
+  FROM ring_pos
+)"""
+
+
+def zone_of_points_cte(name: str, points_sql: str) -> str:
+    """CTEs ending in ``name(x, y, zone)``: the zone of each distinct point of ``points_sql``.
+
+    ``points_sql`` selects columns ``x, y``. Points on an edge of a feature are
+    not inside it; the first containing feature in document order wins.
+    """
+    return f"""
+{name}_pts AS (
+  SELECT DISTINCT x, y FROM ({points_sql})
+  WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)
+),
+{name}_pairs AS (
+  SELECT p.x, p.y, e.feature_index, e.location_id, e.x1, e.y1, e.x2, e.y2,
+         (e.x2 - e.x1) * (p.y - e.y1) - (e.y2 - e.y1) * (p.x - e.x1) AS cr
+  FROM {name}_pts p JOIN edges e
+    ON p.y >= least(e.y1, e.y2) AND p.y <= greatest(e.y1, e.y2)
+),
+{name}_tests AS (
+  SELECT x, y, feature_index, location_id,
+         bool_or(cr = 0 AND x >= least(x1, x2) AND x <= greatest(x1, x2)) AS on_boundary,
+         sum(CASE WHEN (y1 <= y AND y < y2 AND cr > 0) OR (y2 <= y AND y < y1 AND cr < 0)
+             THEN 1 ELSE 0 END) AS crossings
+  FROM {name}_pairs GROUP BY x, y, feature_index, location_id
+),
+{name} AS (
+  SELECT x, y, arg_min(location_id, feature_index) AS zone
+  FROM {name}_tests WHERE NOT on_boundary AND crossings % 2 = 1 GROUP BY x, y
+)"""
+
+
+_LEGACY_PICKUPS = f"""
+legacy AS (
+  SELECT {legacy_ts('Trip_Pickup_DateTime')} AS ts,
+         coalesce(TRY_CAST(Passenger_Count AS INTEGER), 0) AS pc,
+         Start_Lon AS x, Start_Lat AS y
+  FROM yellow_legacy_trips
+),
+{zone_of_points_cte('pz', 'SELECT Start_Lon AS x, Start_Lat AS y FROM yellow_legacy_trips')},
+legacy_events AS (
+  SELECT coalesce(pz.zone, 264) AS zone_id, l.pc, l.ts
+  FROM legacy l LEFT JOIN pz ON l.x = pz.x AND l.y = pz.y
+  WHERE l.ts IS NOT NULL
+)"""
+
+# Pickup events of all services: (service, zone_id, pc, ts).
+PICKUP_EVENTS_CTE = f"""
+{ZONE_EDGES_CTE},
+{_LEGACY_PICKUPS},
+events AS (
+  SELECT 'green' AS service, PULocationID AS zone_id,
+         TRY_CAST(trunc(passenger_count) AS INTEGER) AS pc, lpep_pickup_datetime AS ts
+  FROM green_trips
+  WHERE TRY_CAST(trunc(passenger_count) AS INTEGER) IS NOT NULL AND lpep_pickup_datetime IS NOT NULL
+  UNION ALL
+  SELECT 'yellow', PULocationID,
+         CASE WHEN passenger_count IS NULL THEN 0 ELSE TRY_CAST(trunc(passenger_count) AS INTEGER) END,
+         tpep_pickup_datetime
+  FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL
+  UNION ALL
+  SELECT 'yellow', zone_id, pc, ts FROM legacy_events
+  UNION ALL
+  SELECT 'fhv', TRY_CAST(trunc(PUlocationID) AS BIGINT), 1, pickup_datetime
+  FROM fhv_trips WHERE PUlocationID IS NOT NULL AND pickup_datetime IS NOT NULL
+)"""
+
+
+def _heat_map(bucket_expr: str) -> str:
+    return f"""WITH {PICKUP_EVENTS_CTE}
+SELECT zone_id, {bucket_expr} AS pickup_ts, CAST(sum(pc) AS BIGINT) AS passenger_count
+FROM events GROUP BY ALL"""
+
+
+HEAT_MAP_DAILY = _heat_map("date_trunc('day', ts)")
+HEAT_MAP_HOURLY = _heat_map("date_trunc('hour', ts)")
+HEAT_MAP_HALF_DAY = _heat_map(
+    "date_trunc('day', ts) + CASE WHEN hour(ts) >= 12 THEN INTERVAL 12 HOUR ELSE INTERVAL 0 HOUR END"
+)
+HEAT_MAP_BY_SERVICE = f"""WITH {PICKUP_EVENTS_CTE}
+SELECT service, zone_id, date_trunc('day', ts) AS pickup_ts, CAST(sum(pc) AS BIGINT) AS passenger_count
+FROM events GROUP BY ALL"""
+HEAT_MAP_PREVIEW = f"""WITH {PICKUP_EVENTS_CTE}
+SELECT zone_id, date_trunc('day', ts) AS pickup_ts, CAST(sum(pc) AS BIGINT) AS passenger_count
+FROM events GROUP BY ALL ORDER BY zone_id, pickup_ts LIMIT 100"""
+COMBINED_PICKUPS = f"""WITH {PICKUP_EVENTS_CTE}
+SELECT zone_id, pc AS passenger_count, ts AS pickup_ts, service FROM events"""
+
+BY_QUERY = {
+    "heat_map_daily": HEAT_MAP_DAILY,
+    "heat_map_hourly": HEAT_MAP_HOURLY,
+    "heat_map_half_day": HEAT_MAP_HALF_DAY,
+    "heat_map_by_service": HEAT_MAP_BY_SERVICE,
+    "heat_map_preview": HEAT_MAP_PREVIEW,
+    "combined_pickups": COMBINED_PICKUPS,
+}
 
 
 def all_sql() -> dict[str, str]:
-    folder = resources.files("tripzones.plans").joinpath("sql")
-    out = {}
-    for entry in sorted(folder.iterdir(), key=lambda p: p.name):
-        if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text()
-    return out
+    return dict(BY_QUERY)
