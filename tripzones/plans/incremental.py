@@ -182,18 +182,26 @@ def stage_partials(events: DataFrame, folder: str, months: list[str], unit: str
     return {m: f"{staged}/source_month={m}" for m in months}
 
 
-def pickups_with_month(data: TripData) -> DataFrame:
+def pickups_with_month(
+    yellow: DataFrame, legacy: DataFrame, green: DataFrame, fhv: DataFrame, index
+) -> DataFrame:
     """Pickup events of all services with the source month of their file."""
-    t, keep = data.tables, ["source_month"]
+    keep = ["source_month"]
     parts = [
-        P.green_pickups(t.green, keep),
-        P.modern_yellow_pickups(t.yellow, keep),
-        P.legacy_yellow_pickups(t.yellow_legacy, data.zone_index, keep),
-        P.fhv_pickups(t.fhv, keep),
+        P.green_pickups(green, keep),
+        P.modern_yellow_pickups(yellow, keep),
+        P.legacy_yellow_pickups(legacy, index, keep),
+        P.fhv_pickups(fhv, keep),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def source_months(*tables: DataFrame) -> list[str]:
+    """Distinct source months of the given raw tables (only that column is read)."""
+    months = reduce(DataFrame.unionByName, [df.select("source_month") for df in tables])
+    return sorted(r[0] for r in months.distinct().where(F.col("source_month").isNotNull()).collect())
+
+
 def maintain_heat_map(spark: SparkSession, root: str, folder: str, months_per_commit: int = 1) -> DataFrame:
     """Bring the stored heat map up to date with every source month under ``root``.
 
@@ -203,16 +211,10 @@ def maintain_heat_map(spark: SparkSession, root: str, folder: str, months_per_co
     """
     store = HeatMapStore(spark, folder)
     data = TripData(spark, root)
-    events = pickups_with_month(data)
-    done = set(store.committed_months())
     t = data.tables
-    months = reduce(
-        DataFrame.unionByName,
-        [df.select("source_month") for df in (t.yellow, t.yellow_legacy, t.green, t.fhv)],
-    )
-    all_months = sorted(
-        r[0] for r in months.distinct().where(F.col("source_month").isNotNull()).collect()
-    )
+    events = pickups_with_month(t.yellow, t.yellow_legacy, t.green, t.fhv, data.zone_index)
+    done = set(store.committed_months())
+    all_months = source_months(t.yellow, t.yellow_legacy, t.green, t.fhv)
     pending = [m for m in all_months if m not in done]
     if pending:
         paths = stage_partials(events, folder, pending)
@@ -223,6 +225,17 @@ def maintain_heat_map(spark: SparkSession, root: str, folder: str, months_per_co
     return store.read()
 
 
+def build_store(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Create a stored heat map from every source month in a single commit."""
+    store = HeatMapStore(spark, folder)
+    data = TripData(spark, root)
+    t = data.tables
+    events = pickups_with_month(t.yellow, t.yellow_legacy, t.green, t.fhv, data.zone_index)
+    months = source_months(t.yellow, t.yellow_legacy, t.green, t.fhv)
+    store.replace_months(stage_partials(events, folder, months), compact=True)
+    return store.read()
+
+
 def heat_map_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the daily heat map in a new store under the session's work folder."""
     folder = f"{work_folder(spark)}/heat-map-store-{uuid.uuid4().hex[:12]}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripzones.operators import ends as E
 from tripzones.operators import exports as X
@@ -22,8 +23,11 @@ from tripzones.operators import sketches as SK
 from tripzones.operators import stats as S
 from tripzones.operators import trips as TR
 from tripzones.operators.zones import assign_zone
+from tripzones.functions.timefn import utc_date
 from tripzones.plans.context import TripData
+from tripzones.session import work_folder
 from tripzones.sources import tables as TB
+from tripzones.sources.sinks import read_result, write_result
 
 # The pickup cutoff the project's own for-hire run used.
 PROJECT_FHV_CUTOFF = "2015-01-02 00:00:00"
@@ -201,6 +205,63 @@ def dedup_trips(spark: SparkSession, root: str) -> DataFrame:
     return TR.dedup_rows(TB.read_table(spark, root, TB.YELLOW))
 
 
+def quarantine_split(green_raw: DataFrame) -> DataFrame:
+    """Green records with ``source_month`` and ``reason``: null when valid, else the first null required field."""
+    conformed = R.conform(green_raw, R.GREEN, keep=["source_month"])
+    return conformed.withColumn("reason", R.first_null_reason(R.GREEN_REQUIRED))
+
+
+def write_quarantine(split: DataFrame, folder: str) -> tuple[str, str]:
+    """Write accepted and rejected rows in one pass; returns the clean and quarantine table paths.
+
+    The two tables are the ``status`` partitions of one write, so the input is
+    read once.
+    """
+    status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    write_result(split.withColumn("status", status), folder, ["status"])
+    return f"{folder}/status=accepted", f"{folder}/status=quarantine"
+
+
+def conform_quarantine(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Split green trips into clean and quarantined tables, then read both back."""
+    import uuid
+
+    folder = folder or f"{work_folder(spark)}/green-quarantine-{uuid.uuid4().hex[:12]}"
+    split = quarantine_split(TB.read_table(spark, root, TB.GREEN))
+    write_quarantine(split, folder)
+    columns = list(split.columns)
+    stored = T.StructType([*split.schema.fields, T.StructField("status", T.StringType())])
+    return spark.read.schema(stored).parquet(folder).select(*columns)
+
+
+# Result tables ----------------------------------------------------------------
+
+
+def write_heat_map(heat: DataFrame, folder: str, mode: str = "errorifexists", tasks: int | None = None) -> None:
+    """Write a daily heat map as a table partitioned by UTC pickup day (one file per day).
+
+    Rows are hash-partitioned by day over ``tasks`` writers (default: the
+    cluster's parallelism). The count is explicit so adaptive execution does
+    not merge the small input into one task that writes every day alone.
+    """
+    day = F.date_format(utc_date(F.col("pickup_ts")), "yyyy-MM-dd")
+    n = tasks or heat.sparkSession.sparkContext.defaultParallelism
+    write_result(heat.withColumn("pickup_day", day).repartition(n, "pickup_day"), folder, ["pickup_day"], mode)
+
+
+HEAT_MAP_TABLE_SCHEMA = "zone_id bigint, pickup_ts timestamp, passenger_count bigint, pickup_day string"
+
+
+def result_round_trip(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the daily heat map partitioned by day, replacing the folder, and read it back."""
+    import uuid
+
+    folder = folder or f"{work_folder(spark)}/heat-map-result-{uuid.uuid4().hex[:12]}"
+    write_heat_map(heat_map_daily(spark, root), folder, mode="overwrite")
+    back = read_result(spark, folder, HEAT_MAP_TABLE_SCHEMA)
+    return back.select("zone_id", "pickup_ts", "passenger_count")
+
+
 # Zones ----------------------------------------------------------------------
 
 
@@ -359,3 +420,66 @@ def approx_distinct_bases_by_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_zones(spark: SparkSession, root: str) -> DataFrame:
     return SK.heavy_hitter_zones(TB.read_table(spark, root, TB.YELLOW), "PULocationID", 0.01)
+
+
+# Graphs, models and forecasts -------------------------------------------------
+
+
+def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted PageRank of zones over trips flowing from pickup to drop-off zone."""
+    from tripzones.operators.graph import flow_graph, pagerank
+
+    nodes, edges = flow_graph(_ends(_data(spark, root)))
+    return pagerank(nodes, edges)
+
+
+def zone_adjacency_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected land areas of zones whose shapes share a border segment."""
+    from tripzones.operators.graph import zone_adjacency_components as components
+
+    return components(_data(spark, root).zone_features)
+
+
+def pickup_hotspot_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """k-means hotspots of legacy pickup coordinates inside the zones' bounding box."""
+    from tripzones.operators.models import pickup_hotspots
+    from tripzones.operators.zones import feature_edges
+
+    d = _data(spark, root)
+    bounds = feature_edges(d.zone_features).agg(
+        F.least(F.min("x1"), F.min("x2")).alias("xmin"),
+        F.greatest(F.max("x1"), F.max("x2")).alias("xmax"),
+        F.least(F.min("y1"), F.min("y2")).alias("ymin"),
+        F.greatest(F.max("y1"), F.max("y2")).alias("ymax"),
+    )
+    return pickup_hotspots(d.tables.yellow_legacy, "Start_Lon", "Start_Lat", bounds, k)
+
+
+def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    from tripzones.operators.models import trip_duration_model as model
+
+    return model(TB.read_table(spark, root, TB.YELLOW))
+
+
+def fare_model(spark: SparkSession, root: str) -> DataFrame:
+    from tripzones.operators.models import fare_model as model
+
+    return model(TB.read_table(spark, root, TB.YELLOW))
+
+
+def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day pickups per zone after the last source month, from the daily history."""
+    from tripzones.operators.models import zone_demand_forecast as forecast
+    from tripzones.plans.incremental import source_months
+
+    d = _data(spark, root)
+    t = d.tables
+    months = source_months(t.yellow, t.yellow_legacy, t.green, t.fhv)
+    return forecast(d.combined_pickups(), (months[0], months[-1]))
+
+
+def heat_map_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The daily heat map maintained month by month in a versioned store."""
+    from tripzones.plans.incremental import heat_map_incremental as run
+
+    return run(spark, root)
