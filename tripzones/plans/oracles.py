@@ -129,8 +129,499 @@ FROM events GROUP BY ALL ORDER BY zone_id, pickup_ts LIMIT 100"""
 COMBINED_PICKUPS = f"""WITH {PICKUP_EVENTS_CTE}
 SELECT zone_id, pc AS passenger_count, ts AS pickup_ts, service FROM events"""
 
+
+# Trip ends of all services with legacy zones from the shapes.
+TRIP_ENDS_CTE = f"""
+{ZONE_EDGES_CTE},
+{zone_of_points_cte('pz', 'SELECT Start_Lon AS x, Start_Lat AS y FROM yellow_legacy_trips')},
+{zone_of_points_cte('dz', 'SELECT coalesce(End_Lon, 0.0) AS x, coalesce(End_Lat, 0.0) AS y FROM yellow_legacy_trips')},
+legacy_zoned AS (
+  SELECT l.*, coalesce(pz.zone, 264) AS pu_zone, coalesce(dz.zone, 265) AS do_zone
+  FROM yellow_legacy_trips l
+  LEFT JOIN pz ON l.Start_Lon = pz.x AND l.Start_Lat = pz.y
+  LEFT JOIN dz ON coalesce(l.End_Lon, 0.0) = dz.x AND coalesce(l.End_Lat, 0.0) = dz.y
+),
+ends AS (
+  SELECT 'yellow' AS service, PULocationID AS pu, DOLocationID AS do_, tpep_pickup_datetime AS ts FROM yellow_trips
+  UNION ALL
+  SELECT 'yellow', pu_zone, do_zone, {legacy_ts('Trip_Pickup_DateTime')} FROM legacy_zoned
+  UNION ALL
+  SELECT 'green', PULocationID, DOLocationID, lpep_pickup_datetime FROM green_trips
+  UNION ALL
+  SELECT 'fhv', TRY_CAST(trunc(PUlocationID) AS BIGINT), TRY_CAST(trunc(DOlocationID) AS BIGINT), pickup_datetime
+  FROM fhv_trips
+),
+unpivoted AS (
+  SELECT 'pickup' AS direction, pu AS zone_id, ts FROM ends WHERE pu IS NOT NULL
+  UNION ALL
+  SELECT 'dropoff', do_, ts FROM ends WHERE do_ IS NOT NULL
+)"""
+
+YELLOW_CLEAN_SELECT = """
+  coalesce(Airport_fee, 0.0) AS Airport_fee,
+  coalesce(congestion_surcharge, 0.0) AS congestion_surcharge,
+  DOLocationID, extra, fare_amount,
+  coalesce(improvement_surcharge, 0.0) AS improvement_surcharge,
+  mta_tax,
+  CASE WHEN passenger_count IS NULL THEN 0 ELSE TRY_CAST(trunc(passenger_count) AS INTEGER) END AS passenger_count,
+  payment_type, PULocationID,
+  CASE WHEN RatecodeID IS NULL THEN 0 ELSE TRY_CAST(trunc(RatecodeID) AS BIGINT) END AS RatecodeID,
+  store_and_fwd_flag, tip_amount, tolls_amount, total_amount,
+  tpep_dropoff_datetime, tpep_pickup_datetime, trip_distance, VendorID"""
+
+YELLOW_TRIPS_CLEAN = f"SELECT {YELLOW_CLEAN_SELECT} FROM yellow_trips"
+
+LEGACY_CLEAN_SELECT = f"""
+  CASE WHEN vendor_name IS NULL THEN 0 ELSE TRY_CAST(vendor_name AS BIGINT) END AS vendor_id,
+  {legacy_ts('Trip_Pickup_DateTime')} AS pickup_datetime,
+  {legacy_ts('Trip_Dropoff_DateTime')} AS dropoff_datetime,
+  coalesce(TRY_CAST(Passenger_Count AS INTEGER), 0) AS passenger_count,
+  Trip_Distance AS trip_distance,
+  Start_Lon AS pickup_longitude, Start_Lat AS pickup_latitude,
+  CASE WHEN Rate_Code IS NULL THEN 0 ELSE TRY_CAST(trunc(Rate_Code) AS BIGINT) END AS rate_code,
+  CAST(store_and_forward AS VARCHAR) AS store_and_fwd_flag,
+  coalesce(End_Lon, 0.0) AS dropoff_longitude, coalesce(End_Lat, 0.0) AS dropoff_latitude,
+  CAST(CASE WHEN Payment_Type IS NULL OR Payment_Type = 'N' THEN 5 END AS BIGINT) AS payment_type,
+  Fare_Amt AS fare_amount, surcharge, mta_tax, Tip_Amt AS tip_amount, Tolls_Amt AS tolls_amount,
+  Total_Amt AS total_amount"""
+
+YELLOW_LEGACY_CLEAN = f"SELECT {LEGACY_CLEAN_SELECT} FROM yellow_legacy_trips"
+
+GREEN_CLEAN_SELECT = """
+  VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag,
+  TRY_CAST(trunc(RatecodeID) AS BIGINT) AS RatecodeID, PULocationID, DOLocationID,
+  TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+  trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
+  improvement_surcharge, total_amount,
+  TRY_CAST(trunc(payment_type) AS BIGINT) AS payment_type,
+  TRY_CAST(trunc(trip_type) AS BIGINT) AS trip_type, congestion_surcharge"""
+
+GREEN_TRIPS_CLEAN = f"SELECT {GREEN_CLEAN_SELECT} FROM green_trips"
+
+FHV_CLEAN_SELECT = """
+  dispatching_base_num, pickup_datetime, dropOff_datetime,
+  TRY_CAST(trunc(PUlocationID) AS BIGINT) AS PUlocationID,
+  TRY_CAST(trunc(DOlocationID) AS BIGINT) AS DOlocationID,
+  TRY_CAST(trunc(SR_Flag) AS INTEGER) AS SR_Flag, Affiliated_base_number"""
+
+FHV_TRIPS_CLEAN = f"SELECT {FHV_CLEAN_SELECT} FROM fhv_trips"
+TRIPS_BEFORE = f"SELECT {FHV_CLEAN_SELECT} FROM fhv_trips WHERE pickup_datetime < TIMESTAMP '2015-01-02 00:00:00'"
+
+CONFORM_QUARANTINE = f"""SELECT {GREEN_CLEAN_SELECT}, source_month,
+  CASE
+    WHEN lpep_pickup_datetime IS NULL THEN 'null lpep_pickup_datetime'
+    WHEN lpep_dropoff_datetime IS NULL THEN 'null lpep_dropoff_datetime'
+    WHEN PULocationID IS NULL THEN 'null PULocationID'
+    WHEN DOLocationID IS NULL THEN 'null DOLocationID'
+    WHEN trip_distance IS NULL THEN 'null trip_distance'
+    WHEN fare_amount IS NULL THEN 'null fare_amount'
+    WHEN extra IS NULL THEN 'null extra'
+    WHEN mta_tax IS NULL THEN 'null mta_tax'
+    WHEN tip_amount IS NULL THEN 'null tip_amount'
+    WHEN tolls_amount IS NULL THEN 'null tolls_amount'
+    WHEN total_amount IS NULL THEN 'null total_amount'
+  END AS reason
+FROM green_trips"""
+
+CAST_OR_ZERO = """SELECT
+  CASE WHEN vendor_name IS NULL THEN 0 ELSE TRY_CAST(vendor_name AS INTEGER) END AS vendor_id,
+  coalesce(TRY_CAST(Passenger_Count AS INTEGER), 0) AS passenger_count,
+  CASE WHEN Rate_Code IS NULL THEN 0 ELSE TRY_CAST(trunc(Rate_Code) AS BIGINT) END AS rate_code,
+  coalesce(End_Lon, 0.0) AS dropoff_longitude, coalesce(End_Lat, 0.0) AS dropoff_latitude,
+  source_month
+FROM yellow_legacy_trips"""
+
+CAST_NULLABLE = """SELECT
+  TRY_CAST(trunc(RatecodeID) AS BIGINT) AS RatecodeID,
+  TRY_CAST(trunc(payment_type) AS BIGINT) AS payment_type,
+  TRY_CAST(trunc(trip_type) AS BIGINT) AS trip_type,
+  TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+  source_month
+FROM green_trips"""
+
+PAYMENT_RECODE = """SELECT Payment_Type,
+  CAST(CASE WHEN Payment_Type IS NULL OR Payment_Type = 'N' THEN 5 END AS BIGINT) AS payment_type
+FROM yellow_legacy_trips"""
+
+ENSURE_COLUMN = "SELECT *, CAST(0.0 AS DOUBLE) AS ehail_fee FROM yellow_trips"
+DEDUP_TRIPS = "SELECT DISTINCT * FROM yellow_trips"
+MONTHLY_SCAN = "SELECT * FROM yellow_trips"
+
+SAMPLE_TRIPS = """SELECT * FROM yellow_trips
+WHERE CAST(('0x' || substr(md5('42:' || concat_ws('|',
+    coalesce(CAST(VendorID AS VARCHAR), ''),
+    coalesce(strftime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'), ''),
+    coalesce(CAST(PULocationID AS VARCHAR), ''),
+    coalesce(CAST(DOLocationID AS VARCHAR), ''))), 1, 8)) AS UBIGINT) < 0.01 * 4294967296"""
+
+GREEN_PICKUPS = """SELECT PULocationID AS zone_id, TRY_CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+  lpep_pickup_datetime AS pickup_ts
+FROM green_trips
+WHERE TRY_CAST(trunc(passenger_count) AS INTEGER) IS NOT NULL AND lpep_pickup_datetime IS NOT NULL"""
+
+FHV_PICKUPS = """SELECT TRY_CAST(trunc(PUlocationID) AS BIGINT) AS zone_id, 1 AS passenger_count,
+  pickup_datetime AS pickup_ts
+FROM fhv_trips WHERE PUlocationID IS NOT NULL AND pickup_datetime IS NOT NULL"""
+
+YELLOW_PICKUPS = f"""WITH {PICKUP_EVENTS_CTE}
+SELECT zone_id, pc AS passenger_count, ts AS pickup_ts FROM events WHERE service = 'yellow'"""
+
+BUCKET_PICKUPS = f"""WITH {PICKUP_EVENTS_CTE}
+SELECT zone_id, pc AS passenger_count, date_trunc('day', ts) AS pickup_ts, service FROM events"""
+
+ASSIGN_PICKUP_ZONE = f"""WITH {ZONE_EDGES_CTE},
+{zone_of_points_cte('pz', 'SELECT Start_Lon AS x, Start_Lat AS y FROM yellow_legacy_trips')}
+SELECT l.Start_Lon, l.Start_Lat, coalesce(pz.zone, 264) AS PULocationID
+FROM yellow_legacy_trips l LEFT JOIN pz ON l.Start_Lon = pz.x AND l.Start_Lat = pz.y"""
+
+ASSIGN_DROPOFF_ZONE = f"""WITH {ZONE_EDGES_CTE},
+{zone_of_points_cte('dz', 'SELECT coalesce(End_Lon, 0.0) AS x, coalesce(End_Lat, 0.0) AS y FROM yellow_legacy_trips')}
+SELECT coalesce(l.End_Lon, 0.0) AS dropoff_longitude, coalesce(l.End_Lat, 0.0) AS dropoff_latitude,
+  coalesce(dz.zone, 265) AS DOLocationID
+FROM yellow_legacy_trips l
+LEFT JOIN dz ON coalesce(l.End_Lon, 0.0) = dz.x AND coalesce(l.End_Lat, 0.0) = dz.y"""
+
+LEGACY_ZONE_COVERAGE = f"""WITH {ZONE_EDGES_CTE},
+{zone_of_points_cte('pz', 'SELECT Start_Lon AS x, Start_Lat AS y FROM yellow_legacy_trips')},
+z AS (
+  SELECT coalesce(pz.zone, 264) AS zone_id
+  FROM yellow_legacy_trips l LEFT JOIN pz ON l.Start_Lon = pz.x AND l.Start_Lat = pz.y
+)
+SELECT zone_id, count(*) AS trips, count(*) / (SELECT count(*) FROM z) AS share FROM z GROUP BY zone_id"""
+
+UPGRADE_LEGACY_SELECT = f"""
+  0.0 AS Airport_fee, surcharge AS congestion_surcharge, do_zone AS DOLocationID, 0.0 AS extra,
+  Fare_Amt AS fare_amount, 0.0 AS improvement_surcharge, mta_tax,
+  coalesce(TRY_CAST(Passenger_Count AS INTEGER), 0) AS passenger_count,
+  CAST(CASE WHEN Payment_Type IS NULL OR Payment_Type = 'N' THEN 5 END AS BIGINT) AS payment_type,
+  pu_zone AS PULocationID,
+  CASE WHEN Rate_Code IS NULL THEN 0 ELSE TRY_CAST(trunc(Rate_Code) AS BIGINT) END AS RatecodeID,
+  CAST(store_and_forward AS VARCHAR) AS store_and_fwd_flag,
+  Tip_Amt AS tip_amount, Tolls_Amt AS tolls_amount, Total_Amt AS total_amount,
+  {legacy_ts('Trip_Dropoff_DateTime')} AS tpep_dropoff_datetime,
+  {legacy_ts('Trip_Pickup_DateTime')} AS tpep_pickup_datetime,
+  Trip_Distance AS trip_distance,
+  CASE WHEN vendor_name IS NULL THEN 0 ELSE TRY_CAST(vendor_name AS BIGINT) END AS VendorID"""
+
+UPGRADE_LEGACY = f"""WITH {TRIP_ENDS_CTE}
+SELECT {UPGRADE_LEGACY_SELECT} FROM legacy_zoned"""
+
+YELLOW_ALL_YEARS = f"""WITH {TRIP_ENDS_CTE}
+SELECT {YELLOW_CLEAN_SELECT} FROM yellow_trips
+UNION ALL
+SELECT {UPGRADE_LEGACY_SELECT} FROM legacy_zoned"""
+
+ZONE_TRIP_COUNTS = f"""WITH {TRIP_ENDS_CTE}
+SELECT zone_id, count(*) FILTER (WHERE direction = 'pickup') AS pickups,
+  count(*) FILTER (WHERE direction = 'dropoff') AS dropoffs
+FROM unpivoted GROUP BY zone_id"""
+
+ZONE_POPULARITY = f"""WITH {TRIP_ENDS_CTE},
+counts AS (SELECT direction, zone_id, count(*) AS trips FROM unpivoted GROUP BY ALL)
+SELECT direction, zone_id, trips, CAST(rank() OVER (PARTITION BY direction ORDER BY trips DESC) AS INTEGER) AS rank
+FROM counts"""
+
+ZONE_POPULARITY_TOP_K = f"""SELECT * FROM ({ZONE_POPULARITY}) WHERE rank <= 10"""
+
+ZONE_POPULARITY_BY_YEAR = f"""WITH {TRIP_ENDS_CTE},
+counts AS (
+  SELECT CAST(year(ts) AS INTEGER) AS year, direction, zone_id, count(*) AS trips
+  FROM unpivoted WHERE ts IS NOT NULL GROUP BY ALL
+)
+SELECT year, direction, zone_id, trips,
+  CAST(rank() OVER (PARTITION BY year, direction ORDER BY trips DESC) AS INTEGER) AS rank
+FROM counts"""
+
+OD_MATRIX = f"""WITH {TRIP_ENDS_CTE}
+SELECT pu AS pu_zone, do_ AS do_zone, count(*) AS trips FROM ends
+WHERE pu IS NOT NULL AND do_ IS NOT NULL GROUP BY ALL"""
+
+SERVICE_SHARE_BY_ZONE = f"""WITH {TRIP_ENDS_CTE},
+c AS (
+  SELECT pu AS zone_id,
+    count(*) FILTER (WHERE service = 'yellow') AS yellow,
+    count(*) FILTER (WHERE service = 'green') AS green,
+    count(*) FILTER (WHERE service = 'fhv') AS fhv
+  FROM ends WHERE pu IS NOT NULL GROUP BY pu
+)
+SELECT zone_id, yellow, green, fhv, yellow / (yellow + green + fhv) AS yellow_share FROM c"""
+
+WITH_ZONE_NAMES = f"""WITH {PICKUP_EVENTS_CTE},
+heat AS (
+  SELECT zone_id, date_trunc('day', ts) AS pickup_ts, CAST(sum(pc) AS BIGINT) AS passenger_count
+  FROM events GROUP BY ALL
+)
+SELECT h.zone_id, h.pickup_ts, h.passenger_count, z.Borough AS borough, z.Zone AS zone, z.service_zone
+FROM heat h LEFT JOIN zone_lookup z ON h.zone_id = z.LocationID"""
+
+BOROUGH_DAILY_PASSENGERS = f"""SELECT borough, pickup_ts, CAST(sum(passenger_count) AS BIGINT) AS passenger_count,
+  count(DISTINCT zone_id) AS zones
+FROM ({WITH_ZONE_NAMES}) GROUP BY ALL"""
+
+ZONE_HOUR_OF_WEEK_PROFILE = f"""WITH {PICKUP_EVENTS_CTE}
+SELECT zone_id, CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
+  count(*) AS pickups, CAST(sum(pc) AS BIGINT) AS passengers
+FROM events GROUP BY ALL"""
+
+MONTHLY_TRIP_VOLUME = f"""WITH v AS (
+  SELECT 'yellow' AS service, strftime(tpep_pickup_datetime, '%Y-%m') AS m,
+    TRY_CAST(trunc(passenger_count) AS INTEGER) AS p FROM yellow_trips
+  UNION ALL
+  SELECT 'yellow', strftime({legacy_ts('Trip_Pickup_DateTime')}, '%Y-%m'), TRY_CAST(Passenger_Count AS INTEGER)
+  FROM yellow_legacy_trips
+  UNION ALL
+  SELECT 'green', strftime(lpep_pickup_datetime, '%Y-%m'), TRY_CAST(trunc(passenger_count) AS INTEGER) FROM green_trips
+  UNION ALL
+  SELECT 'fhv', strftime(pickup_datetime, '%Y-%m'), NULL FROM fhv_trips
+)
+SELECT service, m AS pickup_month, count(*) AS trips, CAST(sum(p) AS BIGINT) AS passengers FROM v GROUP BY ALL"""
+
+REVENUE_BY_ZONE_MONTH = """SELECT service, zone_id, source_month, count(*) AS trips,
+  sum(fare_amount) AS fare_amount, sum(tip_amount) AS tip_amount, sum(total_amount) AS total_amount
+FROM (
+  SELECT 'yellow' AS service, PULocationID AS zone_id, source_month, fare_amount, tip_amount, total_amount FROM yellow_trips
+  UNION ALL
+  SELECT 'green', PULocationID, source_month, fare_amount, tip_amount, total_amount FROM green_trips
+) GROUP BY ALL"""
+
+TRIP_DURATION_STATS = """WITH d AS (
+  SELECT PULocationID AS zone_id,
+    epoch_us(tpep_dropoff_datetime) / 1e6 - epoch_us(tpep_pickup_datetime) / 1e6 AS s
+  FROM yellow_trips
+), v AS (SELECT zone_id, s, s IS NOT NULL AND s > 0 AND s <= 86400 AS ok FROM d)
+SELECT zone_id, count(*) AS trips, count(*) FILTER (WHERE ok) AS valid,
+  avg(s) FILTER (WHERE ok) AS mean_seconds, CAST(max(s) FILTER (WHERE ok) AS BIGINT) AS max_seconds
+FROM v GROUP BY zone_id"""
+
+BASE_ACTIVITY = """SELECT upper(trim(dispatching_base_num)) AS base, source_month, count(*) AS trips,
+  count(*) FILTER (WHERE SR_Flag = 1) AS shared,
+  count(DISTINCT TRY_CAST(trunc(PUlocationID) AS BIGINT)) AS zones,
+  count(*) FILTER (WHERE PUlocationID IS NULL) AS null_zone
+FROM fhv_trips GROUP BY ALL"""
+
+SHARED_RIDE_SHARE = """SELECT strftime(pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips,
+  count(*) FILTER (WHERE SR_Flag = 1) AS shared,
+  count(*) FILTER (WHERE SR_Flag = 1) / count(*) AS share
+FROM fhv_trips GROUP BY ALL"""
+
+TIP_SHARE_BY_ZONE = """SELECT PULocationID AS zone_id, count(*) AS trips, sum(fare_amount) AS fare,
+  sum(tip_amount) AS tips, sum(tip_amount) / sum(fare_amount) AS tip_share
+FROM yellow_trips WHERE payment_type = 1 AND fare_amount > 0 GROUP BY ALL"""
+
+AIRPORT_TRIPS_MONTHLY = """WITH airports AS (
+  SELECT DISTINCT CAST(LocationID AS BIGINT) AS zone_id FROM zone_lookup
+  WHERE service_zone IN ('Airports', 'Airfield')
+), e AS (
+  SELECT 'yellow' AS service, source_month, PULocationID AS pu, DOLocationID AS do_ FROM yellow_trips
+  UNION ALL SELECT 'green', source_month, PULocationID, DOLocationID FROM green_trips
+  UNION ALL SELECT 'fhv', source_month, TRY_CAST(trunc(PUlocationID) AS BIGINT), TRY_CAST(trunc(DOlocationID) AS BIGINT)
+  FROM fhv_trips
+), u AS (
+  SELECT service, source_month, pu AS zone_id, true AS is_pickup FROM e
+  UNION ALL SELECT service, source_month, do_, false FROM e
+)
+SELECT service, source_month, zone_id, count(*) FILTER (WHERE is_pickup) AS pickups,
+  count(*) FILTER (WHERE NOT is_pickup) AS dropoffs
+FROM u WHERE zone_id IN (SELECT zone_id FROM airports) GROUP BY ALL"""
+
+_TIMES = f"""
+  SELECT 'yellow_trips' AS service, source_month, tpep_pickup_datetime AS pu, tpep_dropoff_datetime AS do_ FROM yellow_trips
+  UNION ALL
+  SELECT 'yellow_legacy_trips', source_month, {legacy_ts('Trip_Pickup_DateTime')}, {legacy_ts('Trip_Dropoff_DateTime')}
+  FROM yellow_legacy_trips
+  UNION ALL
+  SELECT 'green_trips', source_month, lpep_pickup_datetime, lpep_dropoff_datetime FROM green_trips
+  UNION ALL
+  SELECT 'fhv_trips', source_month, pickup_datetime, dropOff_datetime FROM fhv_trips"""
+
+LATE_ROW_REPORT = f"""WITH t AS ({_TIMES}),
+m AS (SELECT *, strftime(pu, '%Y-%m') AS pm, CAST(source_month || '-01' AS TIMESTAMP) AS start FROM t)
+SELECT service, source_month, count(*) AS rows,
+  count(*) FILTER (WHERE pm < source_month) AS late,
+  count(*) FILTER (WHERE pm > source_month) AS early,
+  count(*) FILTER (WHERE pu IS NULL) AS untimed,
+  CAST(max(floor((epoch_us(start) - epoch_us(pu)) / 86400000000.0)) FILTER (WHERE pm < source_month) AS INTEGER)
+    AS max_lag_days
+FROM m GROUP BY ALL"""
+
+INVALID_TIME_REPORT = f"""WITH t AS ({_TIMES})
+SELECT service, source_month, count(*) AS rows,
+  count(*) FILTER (WHERE pu IS NULL OR do_ IS NULL) AS missing,
+  count(*) FILTER (WHERE do_ < pu) AS reversed,
+  count(*) FILTER (WHERE do_ = pu) AS zero,
+  count(*) FILTER (WHERE epoch_us(do_) - epoch_us(pu) > 86400000000) AS overlong
+FROM t GROUP BY ALL"""
+
+_DUP = """SELECT '{t}' AS service, source_month, sum(n) AS rows, count(*) AS distinct_rows,
+  sum(n) - count(*) AS extra_copies, count(*) FILTER (WHERE n > 1) AS repeated_groups
+FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY source_month"""
+
+DUPLICATE_TRIP_REPORT = "\nUNION ALL\n".join(
+    _DUP.format(t=t) for t in ["yellow_trips", "yellow_legacy_trips", "green_trips", "fhv_trips"]
+)
+
+_NULLS = """SELECT '{t}' AS service, source_month, column_name, rows, rows - nonnull AS nulls FROM (
+  UNPIVOT (SELECT source_month, count(*) AS rows, count(COLUMNS(* EXCLUDE (source_month)))
+           FROM {t} GROUP BY source_month)
+  ON COLUMNS(* EXCLUDE (source_month, rows)) INTO NAME column_name VALUE nonnull
+)"""
+
+NULL_PROFILE = "\nUNION ALL\n".join(
+    _NULLS.format(t=t) for t in ["yellow_trips", "yellow_legacy_trips", "green_trips", "fhv_trips"]
+)
+
+UNKNOWN_ZONE_REPORT = """WITH e AS (
+  SELECT 'yellow_trips' AS service, 'pickup' AS direction, PULocationID AS zone_id FROM yellow_trips
+  UNION ALL SELECT 'yellow_trips', 'dropoff', DOLocationID FROM yellow_trips
+  UNION ALL SELECT 'green_trips', 'pickup', PULocationID FROM green_trips
+  UNION ALL SELECT 'green_trips', 'dropoff', DOLocationID FROM green_trips
+  UNION ALL SELECT 'fhv_trips', 'pickup', TRY_CAST(trunc(PUlocationID) AS BIGINT) FROM fhv_trips
+  UNION ALL SELECT 'fhv_trips', 'dropoff', TRY_CAST(trunc(DOlocationID) AS BIGINT) FROM fhv_trips
+)
+SELECT service, direction, zone_id, count(*) AS trips FROM e
+WHERE zone_id IS NOT NULL AND zone_id NOT IN (SELECT LocationID FROM zone_lookup WHERE LocationID IS NOT NULL)
+GROUP BY ALL"""
+
+LEGACY_TIME_PARSE_REPORT = f"""WITH t AS (
+  SELECT 'Trip_Pickup_DateTime' AS column_name, Trip_Pickup_DateTime AS text FROM yellow_legacy_trips
+  UNION ALL SELECT 'Trip_Dropoff_DateTime', Trip_Dropoff_DateTime FROM yellow_legacy_trips
+)
+SELECT column_name, text, count(*) AS rows FROM t
+WHERE text IS NOT NULL AND {legacy_ts('text')} IS NULL GROUP BY ALL"""
+
+GEOJSON_ZONES = """WITH feats AS (
+  SELECT unnest(json_extract(body, '$.features[*]')) AS f,
+         generate_subscripts(json_extract(body, '$.features[*]'), 1) - 1 AS feature_index
+  FROM zone_geojson
+)
+SELECT CAST(feature_index AS INTEGER) AS feature_index,
+  TRY_CAST(json_extract_string(f, '$.properties.shape_area') AS DOUBLE) AS shape_area,
+  TRY_CAST(TRY_CAST(json_extract_string(f, '$.properties.objectid') AS DOUBLE) AS INTEGER) AS objectid,
+  TRY_CAST(json_extract_string(f, '$.properties.shape_leng') AS DOUBLE) AS shape_leng,
+  TRY_CAST(TRY_CAST(json_extract_string(f, '$.properties.location_id') AS DOUBLE) AS INTEGER) AS location_id,
+  json_extract_string(f, '$.properties.zone') AS zone,
+  json_extract_string(f, '$.properties.borough') AS borough,
+  CAST(json_extract(f, '$.geometry.coordinates') AS DOUBLE[][][][]) AS geometry
+FROM feats WHERE json_extract_string(f, '$.geometry.type') = 'MultiPolygon'"""
+
+ZONE_DIMENSION = f"""WITH g AS ({GEOJSON_ZONES}),
+s AS (SELECT location_id, count(*) AS n, sum(shape_area) AS area FROM g GROUP BY location_id)
+SELECT CAST(z.LocationID AS INTEGER) AS location_id, z.Borough AS borough, z.Zone AS zone, z.service_zone,
+  coalesce(s.n, 0) AS feature_count, s.area AS shape_area
+FROM zone_lookup z LEFT JOIN s ON s.location_id = z.LocationID"""
+
+_GRID = """WITH p AS (
+  SELECT CAST(floor((Start_Lon - CAST(-74.05 AS DOUBLE)) / CAST(0.002 AS DOUBLE)) AS INTEGER) AS grid_col,
+         CAST(floor((CAST(40.85 AS DOUBLE) - Start_Lat) / CAST(0.0017 AS DOUBLE)) AS INTEGER) AS grid_row
+  FROM yellow_legacy_trips
+  WHERE Start_Lon IS NOT NULL AND Start_Lat IS NOT NULL AND NOT isnan(Start_Lon) AND NOT isnan(Start_Lat)
+    AND Start_Lon >= -74.05 AND Start_Lon < -73.85 AND Start_Lat > 40.68 AND Start_Lat <= 40.85
+), c AS (SELECT grid_row, grid_col, count(*) AS n FROM p GROUP BY ALL),
+g AS (SELECT CAST(r AS INTEGER) AS grid_row, CAST(k AS INTEGER) AS grid_col FROM range(100) a(r), range(100) b(k))
+"""
+
+DENSITY_GRID = _GRID + """SELECT g.grid_row, g.grid_col, coalesce(c.n, 0) AS trip_count,
+  CAST(-74.05 AS DOUBLE) + g.grid_col * CAST(0.002 AS DOUBLE) AS xmin,
+  CAST(-74.05 AS DOUBLE) + (g.grid_col + 1) * CAST(0.002 AS DOUBLE) AS xmax,
+  CAST(40.85 AS DOUBLE) - (g.grid_row + 1) * CAST(0.0017 AS DOUBLE) AS ymin,
+  CAST(40.85 AS DOUBLE) - g.grid_row * CAST(0.0017 AS DOUBLE) AS ymax
+FROM g LEFT JOIN c USING (grid_row, grid_col)"""
+
+DENSITY_CLASSES = _GRID + """SELECT g.grid_row, g.grid_col, coalesce(c.n, 0) AS trip_count,
+  CAST(CASE WHEN coalesce(c.n, 0) <= 0 THEN 4294967040 WHEN c.n <= 10 THEN 4292730367
+            WHEN c.n <= 50 THEN 4287138047 WHEN c.n <= 100 THEN 4278190335 ELSE 0 END AS BIGINT) AS rgba
+FROM g LEFT JOIN c USING (grid_row, grid_col)"""
+
+ZONE_LOOKUP = "SELECT LocationID, Borough, Zone, service_zone FROM zone_lookup"
+READ_WITH_SCHEMA = ZONE_LOOKUP + "\nUNION ALL SELECT NULL, 'Test', 'Test', NULL"
+READ_CSV_MAPPED = """SELECT CAST(LocationID AS BIGINT) AS location_id,
+  trim(Zone) || ' (' || trim(Borough) || ')' AS zone_label FROM zone_lookup"""
+
+HEAT_MAP_STREAM = """SELECT PULocationID AS zone_id, date_trunc('hour', tpep_pickup_datetime) AS pickup_ts,
+  CAST(sum(CASE WHEN passenger_count IS NULL THEN 0 ELSE TRY_CAST(trunc(passenger_count) AS INTEGER) END) AS BIGINT)
+    AS passenger_count
+FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL"""
+
+ZONE_POPULARITY_STREAM = """WITH c AS (
+  SELECT TRY_CAST(trunc(PUlocationID) AS BIGINT) AS zone_id, count(*) AS trips
+  FROM fhv_trips WHERE PUlocationID IS NOT NULL GROUP BY ALL
+)
+SELECT zone_id, trips, CAST(rank() OVER (ORDER BY trips DESC) AS INTEGER) AS rank FROM c"""
+
+LATE_ARRIVAL_STREAM = """SELECT source_month, count(*) AS rows,
+  count(*) FILTER (WHERE strftime(tpep_pickup_datetime, '%Y-%m') < source_month) AS late
+FROM yellow_trips GROUP BY ALL"""
+
+LEGACY_ZONE_ASSIGN_STREAM = f"""WITH {TRIP_ENDS_CTE}
+SELECT Start_Lon, Start_Lat, pu_zone AS PULocationID, do_zone AS DOLocationID FROM legacy_zoned"""
+
+HEAT_MAP_UPSERT = HEAT_MAP_DAILY.replace(
+    "FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL",
+    "FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL"
+    " AND source_month NOT IN ('2019-01', '2019-02', '2019-03')",
+)
+
 BY_QUERY = {
     "heat_map_daily": HEAT_MAP_DAILY,
+    "heat_map_incremental": HEAT_MAP_DAILY,
+    "result_round_trip": HEAT_MAP_DAILY,
+    "heat_map_upsert": HEAT_MAP_UPSERT,
+    "heat_map_stream": HEAT_MAP_STREAM,
+    "zone_popularity_stream": ZONE_POPULARITY_STREAM,
+    "late_arrival_stream": LATE_ARRIVAL_STREAM,
+    "legacy_zone_assign_stream": LEGACY_ZONE_ASSIGN_STREAM,
+    "yellow_trips_clean": YELLOW_TRIPS_CLEAN,
+    "yellow_legacy_clean": YELLOW_LEGACY_CLEAN,
+    "green_trips_clean": GREEN_TRIPS_CLEAN,
+    "conform_schema": GREEN_TRIPS_CLEAN,
+    "conform_quarantine": CONFORM_QUARANTINE,
+    "fhv_trips_clean": FHV_TRIPS_CLEAN,
+    "trips_before": TRIPS_BEFORE,
+    "cast_or_zero": CAST_OR_ZERO,
+    "cast_nullable": CAST_NULLABLE,
+    "payment_recode": PAYMENT_RECODE,
+    "ensure_column": ENSURE_COLUMN,
+    "dedup_trips": DEDUP_TRIPS,
+    "monthly_scan": MONTHLY_SCAN,
+    "sample_trips": SAMPLE_TRIPS,
+    "green_pickups": GREEN_PICKUPS,
+    "fhv_pickups": FHV_PICKUPS,
+    "yellow_pickups": YELLOW_PICKUPS,
+    "bucket_pickups": BUCKET_PICKUPS,
+    "assign_pickup_zone": ASSIGN_PICKUP_ZONE,
+    "assign_dropoff_zone": ASSIGN_DROPOFF_ZONE,
+    "legacy_zone_coverage": LEGACY_ZONE_COVERAGE,
+    "upgrade_legacy": UPGRADE_LEGACY,
+    "yellow_all_years": YELLOW_ALL_YEARS,
+    "zone_trip_counts": ZONE_TRIP_COUNTS,
+    "zone_popularity": ZONE_POPULARITY,
+    "zone_popularity_top_k": ZONE_POPULARITY_TOP_K,
+    "zone_popularity_by_year": ZONE_POPULARITY_BY_YEAR,
+    "od_matrix": OD_MATRIX,
+    "service_share_by_zone": SERVICE_SHARE_BY_ZONE,
+    "with_zone_names": WITH_ZONE_NAMES,
+    "borough_daily_passengers": BOROUGH_DAILY_PASSENGERS,
+    "zone_hour_of_week_profile": ZONE_HOUR_OF_WEEK_PROFILE,
+    "monthly_trip_volume": MONTHLY_TRIP_VOLUME,
+    "revenue_by_zone_month": REVENUE_BY_ZONE_MONTH,
+    "trip_duration_stats": TRIP_DURATION_STATS,
+    "base_activity": BASE_ACTIVITY,
+    "shared_ride_share": SHARED_RIDE_SHARE,
+    "tip_share_by_zone": TIP_SHARE_BY_ZONE,
+    "airport_trips_monthly": AIRPORT_TRIPS_MONTHLY,
+    "late_row_report": LATE_ROW_REPORT,
+    "invalid_time_report": INVALID_TIME_REPORT,
+    "duplicate_trip_report": DUPLICATE_TRIP_REPORT,
+    "null_profile": NULL_PROFILE,
+    "unknown_zone_report": UNKNOWN_ZONE_REPORT,
+    "legacy_time_parse_report": LEGACY_TIME_PARSE_REPORT,
+    "geojson_zones": GEOJSON_ZONES,
+    "zone_dimension": ZONE_DIMENSION,
+    "density_grid": DENSITY_GRID,
+    "density_classes": DENSITY_CLASSES,
+    "zone_lookup_csv": ZONE_LOOKUP,
+    "read_with_schema": READ_WITH_SCHEMA,
+    "read_csv_mapped": READ_CSV_MAPPED,
     "heat_map_hourly": HEAT_MAP_HOURLY,
     "heat_map_half_day": HEAT_MAP_HALF_DAY,
     "heat_map_by_service": HEAT_MAP_BY_SERVICE,
