@@ -45,22 +45,33 @@ def green_clean(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def fhv_clean(raw: DataFrame, before: dt.datetime | str | None = None) -> DataFrame:
     """For-hire trips as the 7-field record, optionally only pickups before a cutoff."""
-    out = R.conform(raw, R.FHV)
     if before is not None:
-        out = trips_before(out, "pickup_datetime", before)
-    return out
-
+        raw = trips_before(raw, R.resolve(raw, "pickup_datetime"), before)
+    return R.conform(raw, R.FHV)
 
-def trips_before(df: DataFrame, ts_col: str, cutoff: dt.datetime | str) -> DataFrame:
-    """Rows whose time is strictly before ``cutoff`` (a UTC time); null times go.
 
-    The filter is a plain column comparison, so it reaches the Parquet scan.
-    """
+def _utc_cutoff(cutoff: dt.datetime | str) -> dt.datetime:
     if isinstance(cutoff, str):
         cutoff = dt.datetime.fromisoformat(cutoff)
     if cutoff.tzinfo is None:
         cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
-    us = int(cutoff.timestamp() * 1_000_000)
+    return cutoff.astimezone(dt.timezone.utc)
+
+
+def trips_before(df: DataFrame, ts_col: str, cutoff: dt.datetime | str) -> DataFrame:
+    """Rows whose time is strictly before ``cutoff`` (a UTC time); null times go.
+
+    On a raw wall-clock (``timestamp_ntz``) column the cutoff is compared as a
+    wall-clock literal, so the predicate reaches the Parquet scan and skips
+    row groups; reading wall clocks as UTC keeps the order, so the result is
+    the same as comparing instants.
+    """
+    c = _utc_cutoff(cutoff)
+    dtype = df.schema[ts_col].dataType
+    if dtype.typeName() == "timestamp_ntz":
+        wall = c.replace(tzinfo=None).isoformat(sep=" ")
+        return df.where(F.col(ts_col) < F.expr(f"TIMESTAMP_NTZ'{wall}'"))
+    us = int(c.timestamp() * 1_000_000)
     return df.where(F.col(ts_col) < F.timestamp_micros(F.lit(us)))
 
 

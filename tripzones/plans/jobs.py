@@ -133,7 +133,8 @@ def conform_schema(spark: SparkSession, root: str, strict: bool = False) -> Data
 
 
 def trips_before(spark: SparkSession, root: str, cutoff: str = PROJECT_FHV_CUTOFF) -> DataFrame:
-    return TR.trips_before(fhv_trips_clean(spark, root), "pickup_datetime", cutoff)
+    """For-hire trips picked up strictly before the cutoff (the project ran with 2015-01-02)."""
+    return fhv_trips_clean(spark, root, before=cutoff)
 
 
 def upgrade_legacy(spark: SparkSession, root: str) -> DataFrame:

@@ -632,3 +632,7 @@ BY_QUERY = {
 
 def all_sql() -> dict[str, str]:
     return dict(BY_QUERY)
+
+
+def sql_for(name: str) -> str:
+    return BY_QUERY[name]
