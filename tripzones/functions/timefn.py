@@ -25,8 +25,8 @@ BUCKET_UNITS = {
     "day": 86_400_000_000,
 }
 
-# Legacy text times: four-digit year and two-digit fields, 24-hour clock.
-_STRICT_TIME_RE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# Legacy text times: four-digit year and two-digit fields, seconds 00-59.
+_STRICT_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
 
 
 def bucket_width_micros(unit: str) -> int:
@@ -46,12 +46,15 @@ def parse_strict_time(col: Column) -> Column:
 
     The text must match the form exactly (no blanks, two-digit fields) and name
     a real calendar date and time; ``2009-02-30 25:61:00``, ``NULL`` and empty
-    text give null. Seconds are limited to 00-59.
+    text give null. One anchored match checks the form, one split yields the
+    six fields, and ``try_make_timestamp_ntz`` rejects impossible dates and
+    times; the fields are only cast once the form is known to be digits.
     """
-    ok = col.rlike(_STRICT_TIME_RE) & (F.regexp_extract(col, _STRICT_TIME_RE, 6).cast("int") < 60)
-    part = [F.regexp_extract(col, _STRICT_TIME_RE, i).cast("int") for i in range(1, 7)]
+    parts = F.split(col, "[- :]")
+    field = [F.get(parts, i).cast("int") for i in range(6)]
     return F.when(
-        ok, F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
+        col.rlike(_STRICT_TIME_RE),
+        F.try_make_timestamp_ntz(field[0], field[1], field[2], field[3], field[4], field[5]),
     )
 
 

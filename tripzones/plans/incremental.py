@@ -35,16 +35,11 @@ from tripzones.operators import pickups as P
 from tripzones.operators.pickups import bucket_pickups
 from tripzones.plans.context import TripData
 from tripzones.session import work_folder
+from tripzones.sources import fs
 
 KEYS = ["zone_id", "pickup_ts"]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 _FULL_SCHEMA = "zone_id bigint, pickup_ts timestamp, passenger_count bigint, pickups bigint"
 _EMPTY_STATE = {"months": [], "base": None, "deltas": [], "contrib": {}}
 
@@ -70,30 +65,16 @@ class HeatMapStore:
         return self._known
 
     def _list_latest(self) -> tuple[int, dict]:
-        fs, p = _fs(self.spark, self._manifest_dir())
-        if not fs.exists(p):
-            return 0, dict(_EMPTY_STATE)
-        names = sorted(
-            st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().endswith(".json")
-        )
+        names = sorted(n for n in fs.child_names(self.spark, self._manifest_dir()) if n.endswith(".json"))
         if not names:
             return 0, dict(_EMPTY_STATE)
         last = names[-1]
-        fs2, lp = _fs(self.spark, f"{self._manifest_dir()}/{last}")
-        stream = fs2.open(lp)
-        try:
-            data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-        finally:
-            stream.close()
-        return int(last.split(".")[0]), json.loads(data.decode("utf-8"))
+        text = fs.read_text(self.spark, f"{self._manifest_dir()}/{last}")
+        return int(last.split(".")[0]), json.loads(text)
 
     def _commit(self, version: int, state: dict) -> None:
-        fs, p = _fs(self.spark, f"{self._manifest_dir()}/{version:08d}.json")
-        out = fs.create(p, False)  # fails if another commit took this version
-        try:
-            out.write(bytearray(json.dumps(state, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
+        # Creating the file fails if another commit took this version.
+        fs.create_text(self.spark, f"{self._manifest_dir()}/{version:08d}.json", json.dumps(state, sort_keys=True))
         self._known = (version, state)
 
     def committed_months(self) -> list[str]:
@@ -101,10 +82,7 @@ class HeatMapStore:
 
     # Reading.
     def _read_part(self, path: str | None) -> DataFrame:
-        if path is None:
-            return self.spark.createDataFrame([], _FULL_SCHEMA)
-        fs, p = _fs(self.spark, path)
-        if not fs.exists(p):
+        if path is None or not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], _FULL_SCHEMA)
         return self.spark.read.schema(_FULL_SCHEMA).parquet(path)
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripzones.operators.records import resolve
+from tripzones.sources import fs
 
 
 def month_range(first: str, last: str) -> list[str]:
@@ -46,13 +47,6 @@ def monthly_paths(folder: str, service: str, first: str, last: str) -> list[str]
     return [f"{folder.rstrip('/')}/{service}_tripdata_{m}.parquet" for m in month_range(first, last)]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def conform_to(df: DataFrame, target: T.StructType) -> DataFrame:
     """Select the target fields by name ignoring case, cast with ``try_cast``; absent fields are null."""
     cols = []
@@ -79,7 +73,7 @@ def scan_monthly(
     """All rows of the monthly files in ``[first, last]`` as one table of ``target``'s shape."""
     paths = monthly_paths(folder, service, first, last)
     for p in paths:
-        if not _exists(spark, p):
+        if not fs.exists(spark, p):
             raise FileNotFoundError(f"monthly file missing: {p}")
 
     def schema_of(p: str) -> str:

@@ -7,9 +7,10 @@ has arrived, in several batches, and stops; run it on a schedule or use a
 processing-time trigger for a long-running job.
 
 Aggregating jobs write each batch's updated groups to
-``<sink>/batch_id=<n>`` with ``foreachBatch``. A rerun of a batch after a
-failure rewrites the same folder, so the sink is exactly-once; the current
-table is the last written value of each key (``read_latest``). No watermark
+``<sink>/batch_id=<n>`` with ``foreachBatch``. A batch replayed after a
+failure finds its folder committed and writes nothing, so the sink is
+exactly-once; the current table is the last written value of each key
+(``read_latest``). No watermark
 is set: late rows are never dropped, at the cost of state that grows with the
 number of keys (use the RocksDB state store provider at scale).
 """
@@ -20,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import uuid
+
 from tripzones.functions.timefn import month_text, to_utc_instant
 from tripzones.operators import records as R
 from tripzones.operators.popularity import rank_desc
 from tripzones.operators.trips import DROPOFF_FALLBACK, PICKUP_FALLBACK
 from tripzones.operators.zones import ZoneIndex, assign_zone
+from tripzones.sources import fs
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 12) -> DataFrame:
@@ -41,8 +45,21 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
 
 
 def _batch_writer(sink: str):
+    """Write each batch once: into a private folder, then moved into place.
+
+    A batch that is replayed after a restart finds its folder already in
+    place and writes nothing, so output is exactly-once without deleting
+    anything. An attempt cut short stays under ``_attempts`` (ignored by
+    readers, since names starting with ``_`` are hidden).
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        final = f"{sink}/batch_id={batch_id}"
+        if fs.exists(batch.sparkSession, final):
+            return
+        attempt = f"{sink}/_attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(attempt)
+        fs.rename(batch.sparkSession, attempt, final)
 
     return write
 
