@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripzones.operators import records as R
-from tripzones.operators.trips import legacy_clean, with_legacy_zones
+from tripzones.operators.trips import with_legacy_zones
 from tripzones.operators.zones import ZoneIndex
 from tripzones.functions.timefn import to_utc_instant
 

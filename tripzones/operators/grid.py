@@ -15,24 +15,34 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Raster:
+    """An extent cut into ``cols`` x ``rows`` cells.
+
+    ``cell_width`` and ``cell_height`` give the cell size exactly as stated;
+    when left out they are derived from the extent (which in floating point
+    can differ from the intended size in the last digits).
+    """
+
     xmin: float
     xmax: float
     ymin: float
     ymax: float
     cols: int
     rows: int
+    cell_width: float | None = None
+    cell_height: float | None = None
 
     @property
     def width(self) -> float:
-        return (self.xmax - self.xmin) / self.cols
+        return self.cell_width if self.cell_width is not None else (self.xmax - self.xmin) / self.cols
 
     @property
     def height(self) -> float:
-        return (self.ymax - self.ymin) / self.rows
+        return self.cell_height if self.cell_height is not None else (self.ymax - self.ymin) / self.rows
 
 
-# The city-centre raster: longitude -74.05 to -73.85, latitude 40.68 to 40.85, 100 x 100.
-CITY_CENTRE = Raster(-74.05, -73.85, 40.68, 40.85, 100, 100)
+# The city-centre raster: longitude -74.05 to -73.85, latitude 40.68 to 40.85,
+# 100 x 100 cells of 0.002 by 0.0017 degrees.
+CITY_CENTRE = Raster(-74.05, -73.85, 40.68, 40.85, 100, 100, 0.002, 0.0017)
 
 # Colour classes: the first break at or above a count wins; RGBA as unsigned 32-bit values.
 DENSITY_BREAKS = [(0, 0xFFFFFF00), (10, 0xFFDDDDFF), (50, 0xFF8888FF), (100, 0xFF0000FF)]

@@ -1,15 +1,17 @@
 """Point-in-polygon zone assignment as a grid-cell equi-join.
 
-Spark has no spatial join, so the zone shapes are turned into a grid index:
-
-1. Every MultiPolygon feature is flattened into edges and its bounding box
-   is cut into square cells of ``cell_size`` degrees.
-2. For each (feature, cell) pair the cell is *clean* when no edge comes within
-   a hair of it. A clean cell is either wholly inside the feature (decided
-   once, at build time, by testing the cell centre) or wholly outside
-   (dropped). Otherwise the pair keeps only the edges a point of the cell can
-   meet: those whose latitude band covers the cell row and that reach at
-   least as far east as the cell column.
+Spark has no spatial join, so the zone shapes are turned into a grid index
+of square cells of ``cell_size`` degrees:
+
+1. Every MultiPolygon feature is flattened into edges, and each edge goes to
+   the latitude bands (cell rows) its y-range covers.
+2. Within a band a feature can only contain points between its westmost and
+   eastmost band edge, so cells are generated from that x-range. For each
+   (feature, cell) pair the cell is *clean* when no edge comes within a hair
+   of it; a clean cell is wholly inside the feature (decided once, at build
+   time, by testing the cell centre) or wholly outside (dropped). Otherwise
+   the pair keeps only the band edges that reach the cell's column or further
+   east, which are all the edges an eastward ray from a point there can meet.
 3. The pairs are grouped into one row per cell, candidates sorted by
    ``feature_index`` and cut after the first wholly-inside candidate.
 
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tripzones.functions.geometry import multipolygon_edges, ray_crosses, strictly_inside
 
-DEFAULT_CELL_SIZE = 0.005
+DEFAULT_CELL_SIZE = 0.0025
 # Largest index that is broadcast to every task; bigger indexes are shuffled.
 DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Margin, in degrees, around a cell within which an edge makes the cell unclean.

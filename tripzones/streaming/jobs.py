@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 import uuid
 
+from tripzones.functions.casts import cast_or_zero
 from tripzones.functions.timefn import month_text, to_utc_instant
 from tripzones.operators import records as R
 from tripzones.operators.popularity import rank_desc
@@ -93,7 +94,7 @@ def heat_map_stream(spark: SparkSession, folder: str, schema: T.StructType, sink
     ts = to_utc_instant(F.col("tpep_pickup_datetime"), schema["tpep_pickup_datetime"].dataType)
     events = raw.select(
         F.col("PULocationID").cast("long").alias("zone_id"),
-        R.cast_or_zero(F.col("passenger_count"), R.INT).alias("passenger_count"),
+        cast_or_zero(F.col("passenger_count"), R.INT).alias("passenger_count"),
         ts.alias("ts"),
     ).where(F.col("ts").isNotNull())
     updates = events.groupBy("zone_id", F.window("ts", "1 hour").alias("w")).agg(
@@ -145,8 +146,8 @@ def legacy_zone_assign_stream(
     pts = raw.select(
         "Start_Lon",
         "Start_Lat",
-        R.cast_or_zero(F.col("End_Lon"), R.DOUBLE).alias("__end_lon"),
-        R.cast_or_zero(F.col("End_Lat"), R.DOUBLE).alias("__end_lat"),
+        cast_or_zero(F.col("End_Lon"), R.DOUBLE).alias("__end_lon"),
+        cast_or_zero(F.col("End_Lat"), R.DOUBLE).alias("__end_lat"),
     )
     zoned = assign_zone(pts, index, "Start_Lon", "Start_Lat", "PULocationID", PICKUP_FALLBACK)
     zoned = assign_zone(zoned, index, "__end_lon", "__end_lat", "DOLocationID", DROPOFF_FALLBACK)
