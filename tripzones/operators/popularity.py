@@ -82,3 +82,21 @@ def service_share_by_zone(ends: DataFrame) -> DataFrame:
     )
     total = F.col("yellow") + F.col("green") + F.col("fhv")
     return counts.withColumn("yellow_share", F.col("yellow") / total)
+
+
+def borough_flows(od: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Trips between pickup and drop-off boroughs, from the zone-to-zone counts.
+
+    The origin-destination table is aggregated first, so the two lookup joins
+    see at most one row per zone pair. Zones without a lookup row fall under a
+    null borough.
+    """
+    names = lookup.select(F.col("LocationID").cast("long").alias("zone"), F.col("Borough").alias("borough"))
+    pu = names.select(F.col("zone").alias("pu_zone"), F.col("borough").alias("pu_borough"))
+    do = names.select(F.col("zone").alias("do_zone"), F.col("borough").alias("do_borough"))
+    return (
+        od.join(pu, "pu_zone", "left")
+        .join(do, "do_zone", "left")
+        .groupBy("pu_borough", "do_borough")
+        .agg(F.sum("trips").cast("long").alias("trips"))
+    )

@@ -341,6 +341,12 @@ def od_matrix(spark: SparkSession, root: str) -> DataFrame:
     return POP.od_matrix(_ends(_data(spark, root)))
 
 
+def borough_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips from each pickup borough to each drop-off borough over all four services."""
+    d = _data(spark, root)
+    return POP.borough_flows(POP.od_matrix(_ends(d)), d.tables.zone_lookup)
+
+
 def service_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return POP.service_share_by_zone(_ends(_data(spark, root), dropoff=False))
 

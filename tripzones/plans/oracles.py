@@ -336,6 +336,14 @@ OD_MATRIX = f"""WITH {TRIP_ENDS_CTE}
 SELECT pu AS pu_zone, do_ AS do_zone, count(*) AS trips FROM ends
 WHERE pu IS NOT NULL AND do_ IS NOT NULL GROUP BY ALL"""
 
+BOROUGH_FLOWS = f"""WITH {TRIP_ENDS_CTE}
+SELECT p.Borough AS pu_borough, d.Borough AS do_borough, count(*) AS trips
+FROM ends e
+LEFT JOIN zone_lookup p ON e.pu = p.LocationID
+LEFT JOIN zone_lookup d ON e.do_ = d.LocationID
+WHERE e.pu IS NOT NULL AND e.do_ IS NOT NULL
+GROUP BY ALL"""
+
 SERVICE_SHARE_BY_ZONE = f"""WITH {TRIP_ENDS_CTE},
 c AS (
   SELECT pu AS zone_id,
@@ -598,6 +606,7 @@ BY_QUERY = {
     "zone_popularity_top_k": ZONE_POPULARITY_TOP_K,
     "zone_popularity_by_year": ZONE_POPULARITY_BY_YEAR,
     "od_matrix": OD_MATRIX,
+    "borough_flows": BOROUGH_FLOWS,
     "service_share_by_zone": SERVICE_SHARE_BY_ZONE,
     "with_zone_names": WITH_ZONE_NAMES,
     "borough_daily_passengers": BOROUGH_DAILY_PASSENGERS,
