@@ -43,7 +43,7 @@ _EPS = 1e-9
 class ZoneIndex:
     """A grid index over zone shapes, ready to join points against."""
 
-    cells: DataFrame  # cx bigint, cy bigint, cands array<struct<fi, zone, full, edges>>
+    cells: DataFrame  # cx, cy, cands array<struct<fi, zone, full, edges>>, direct zone or null
     cell_size: float
     broadcast: bool
     approx_bytes: int
@@ -151,13 +151,12 @@ def build_zone_index(
     grouped = pairs.groupBy("cx", "cy").agg(F.array_sort(F.collect_list("cand")).alias("cands"))
     # Candidates after the first wholly-inside one can never win.
     first_full = F.array_position(F.transform("cands", lambda c: c["full"]), True)
-    index = grouped.select(
-        "cx",
-        "cy",
-        F.when(first_full > 0, F.slice("cands", F.lit(1), first_full.cast("int")))
-        .otherwise(F.col("cands"))
-        .alias("cands"),
-    ).cache()
+    kept = F.when(first_full > 0, F.slice("cands", F.lit(1), first_full.cast("int"))).otherwise(
+        F.col("cands")
+    )
+    # When the first candidate is wholly inside, the cell's answer needs no test.
+    direct = F.when(first_full == 1, F.get(F.col("cands"), 0)["zone"])
+    index = grouped.select("cx", "cy", kept.alias("cands"), direct.alias("direct")).cache()
     stats = index.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(
@@ -199,6 +198,7 @@ def assign_zone(
         F.col("cx").alias(f"{tag}_cx"),
         F.col("cy").alias(f"{tag}_cy"),
         F.col("cands").alias(f"{tag}_cands"),
+        F.col("direct").alias(f"{tag}_direct"),
     )
     joined = keyed.join(side, [f"{tag}_cx", f"{tag}_cy"], "left")
     px, py = F.col(lon), F.col(lat)
@@ -208,7 +208,9 @@ def assign_zone(
             lambda c: c["full"] | strictly_inside(c["edges"], px, py),
         ),
         0,
-    )
-    return joined.withColumn(out, F.coalesce(hit["zone"], F.lit(default).cast("long"))).drop(
-        f"{tag}_cx", f"{tag}_cy", f"{tag}_cands"
+    )["zone"]
+    # Cells wholly inside their first zone answer directly; only border cells run the test.
+    zone = F.when(F.col(f"{tag}_direct").isNotNull(), F.col(f"{tag}_direct")).otherwise(hit)
+    return joined.withColumn(out, F.coalesce(zone, F.lit(default).cast("long"))).drop(
+        f"{tag}_cx", f"{tag}_cy", f"{tag}_cands", f"{tag}_direct"
     )
