@@ -76,6 +76,14 @@ def test_dropoff_fallback_and_row_count(spark, features):
     assert got == [9, 9, 265, 265]
 
 
+def test_shuffled_join_gives_the_same_zones(spark, features):
+    index = build_zone_index(features, 1.0, broadcast_limit_bytes=1)
+    assert not index.broadcast
+    pts = spark.createDataFrame([(i, p[0], p[1]) for i, (p, _) in enumerate(POINTS)], "i int, x double, y double")
+    got = {r["i"]: r["z"] for r in assign_zone(pts, index, "x", "y", "z", 264).collect()}
+    assert [got[i] for i in range(len(POINTS))] == [z for _, z in POINTS]
+
+
 def test_small_index_is_broadcast(features):
     index = build_zone_index(features, 1.0)
     assert index.broadcast and index.approx_bytes > 0

@@ -47,6 +47,8 @@ class ZoneIndex:
     cell_size: float
     broadcast: bool
     approx_bytes: int
+    # Range of cell keys present in the index: (min cx, max cx, min cy, max cy).
+    key_range: tuple[int, int, int, int] | None = None
 
     def lookup_side(self) -> DataFrame:
         return F.broadcast(self.cells) if self.broadcast else self.cells
@@ -163,18 +165,29 @@ def build_zone_index(
             F.sum(F.aggregate("cands", F.lit(0), lambda a, c: a + F.size(c["edges"]) + 1)),
             F.lit(0),
         ).alias("items"),
+        F.min("cx").alias("cx0"),
+        F.max("cx").alias("cx1"),
+        F.min("cy").alias("cy0"),
+        F.max("cy").alias("cy1"),
     ).first()
     approx_bytes = int(stats["rows"]) * 64 + int(stats["items"]) * 48
-    return ZoneIndex(index, s, approx_bytes <= broadcast_limit_bytes, approx_bytes)
+    key_range = None
+    if stats["rows"]:
+        key_range = (int(stats["cx0"]), int(stats["cx1"]), int(stats["cy0"]), int(stats["cy1"]))
+    return ZoneIndex(index, s, approx_bytes <= broadcast_limit_bytes, approx_bytes, key_range)
 
 
-def cell_key(lon: Column, lat: Column, cell_size: float) -> tuple[Column, Column]:
-    """Cell of a point; null for a null or NaN coordinate."""
+def cell_key(
+    lon: Column, lat: Column, cell_size: float, key_range: tuple[int, int, int, int] | None = None
+) -> tuple[Column, Column]:
+    """Cell of a point; null for a null or NaN coordinate or a cell outside ``key_range``."""
     ok = ~F.isnan(lon) & ~F.isnan(lat)
-    return (
-        F.when(ok, F.floor(lon / F.lit(cell_size))),
-        F.when(ok, F.floor(lat / F.lit(cell_size))),
-    )
+    cx = F.floor(lon / F.lit(cell_size))
+    cy = F.floor(lat / F.lit(cell_size))
+    if key_range is not None:
+        x0, x1, y0, y1 = key_range
+        ok = ok & cx.between(x0, x1) & cy.between(y0, y1)
+    return F.when(ok, cx), F.when(ok, cy)
 
 
 def assign_zone(
@@ -192,7 +205,7 @@ def assign_zone(
     one output row.
     """
     tag = f"__{out}"
-    cx, cy = cell_key(F.col(lon), F.col(lat), index.cell_size)
+    cx, cy = cell_key(F.col(lon), F.col(lat), index.cell_size, index.key_range)
     keyed = df.withColumn(f"{tag}_cx", cx).withColumn(f"{tag}_cy", cy)
     side = index.lookup_side().select(
         F.col("cx").alias(f"{tag}_cx"),
@@ -200,7 +213,20 @@ def assign_zone(
         F.col("cands").alias(f"{tag}_cands"),
         F.col("direct").alias(f"{tag}_direct"),
     )
-    joined = keyed.join(side, [f"{tag}_cx", f"{tag}_cy"], "left")
+    keys = [f"{tag}_cx", f"{tag}_cy"]
+    if index.broadcast:
+        joined = keyed.join(side, keys, "left")
+    else:
+        # A shuffled join would send every point without a cell (null, NaN, far
+        # away such as (0, 0)) to one partition; those points skip the join.
+        nokey = F.col(keys[0]).isNull() | F.col(keys[1]).isNull()
+        missed = keyed.where(nokey).select(
+            *keys,
+            *[c for c in keyed.columns if c not in keys],
+            F.lit(None).cast(side.schema[f"{tag}_cands"].dataType).alias(f"{tag}_cands"),
+            F.lit(None).cast("long").alias(f"{tag}_direct"),
+        )
+        joined = keyed.where(~nokey).join(side, keys, "left").unionByName(missed)
     px, py = F.col(lon), F.col(lat)
     hit = F.get(
         F.filter(
