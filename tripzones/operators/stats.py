@@ -72,6 +72,31 @@ def revenue_by_zone_month(yellow: DataFrame, green: DataFrame) -> DataFrame:
     )
 
 
+def fare_per_mile_by_month(yellow: DataFrame, green: DataFrame, max_miles: float = 100.0) -> DataFrame:
+    """Fare per mile per taxi service and UTC pickup month.
+
+    Trips count when the fare is positive and 0 < distance <= ``max_miles``
+    (voided trips and odometer outliers are left out). Columns: ``service``,
+    ``pickup_month``, ``trips``, ``fare``, ``miles``, ``fare_per_mile``.
+    """
+    def part(df, service, ts):
+        return df.select(
+            F.lit(service).alias("service"),
+            month_text(_ts(df, ts)).alias("pickup_month"),
+            _col(df, "fare_amount").try_cast("double").alias("fare"),
+            _col(df, "trip_distance").try_cast("double").alias("miles"),
+        )
+
+    rows = part(yellow, "yellow", "tpep_pickup_datetime").unionByName(
+        part(green, "green", "lpep_pickup_datetime")
+    )
+    ok = (F.col("fare") > 0) & (F.col("miles") > 0) & (F.col("miles") <= F.lit(max_miles))
+    out = rows.where(ok & F.col("pickup_month").isNotNull()).groupBy("service", "pickup_month").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("fare"), F.sum("miles").alias("miles")
+    )
+    return out.withColumn("fare_per_mile", F.col("fare") / F.col("miles"))
+
+
 def duration_seconds(df: DataFrame, pickup: str, dropoff: str):
     """Drop-off minus pickup in seconds (double), null when either time is missing."""
     pu, do = R.resolve(df, pickup), R.resolve(df, dropoff)
@@ -236,6 +261,7 @@ __all__ = [
     "airport_trips_monthly",
     "base_activity",
     "borough_daily_passengers",
+    "fare_per_mile_by_month",
     "monthly_trip_volume",
     "revenue_by_zone_month",
     "shared_ride_share",

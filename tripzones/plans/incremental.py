@@ -47,7 +47,7 @@ _EMPTY_STATE = {"months": [], "base": None, "deltas": [], "contrib": {}}
 class HeatMapStore:
     """A versioned daily heat map table in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 12):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 24):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.compact_every = compact_every

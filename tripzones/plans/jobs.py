@@ -7,14 +7,19 @@ collected; the caller decides how to run or write the result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripzones.functions import casts
 from tripzones.operators import ends as E
 from tripzones.operators import exports as X
+from tripzones.operators import graph as GR
 from tripzones.operators import grid as G
 from tripzones.operators import heatmap as H
+from tripzones.operators import models as M
 from tripzones.operators import pickups as P
 from tripzones.operators import popularity as POP
 from tripzones.operators import records as R
@@ -22,7 +27,9 @@ from tripzones.operators import reports as RP
 from tripzones.operators import sketches as SK
 from tripzones.operators import stats as S
 from tripzones.operators import trips as TR
-from tripzones.operators.zones import assign_zone
+from tripzones.operators.columns import ensure_columns
+from tripzones.operators.zones import assign_zone, feature_edges
+from tripzones.plans import incremental as INC
 from tripzones.functions.timefn import utc_date
 from tripzones.plans.context import TripData
 from tripzones.session import work_folder
@@ -60,10 +67,12 @@ def heat_map_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heat_map_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers per pickup zone and UTC hour over all four trip layouts."""
     return heat_map_job(spark, root, "hour")
 
 
 def heat_map_half_day(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers per pickup zone and UTC half-day (00:00 and 12:00 buckets)."""
     return heat_map_job(spark, root, "half-day")
 
 
@@ -73,6 +82,7 @@ def heat_map_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heat_map_by_service(spark: SparkSession, root: str) -> DataFrame:
+    """Daily passengers per pickup zone, split by service (green, yellow, fhv)."""
     heat = H.heat_map(_data(spark, root).combined_pickups(), "day", by=["service"])
     return heat.select("service", "zone_id", "pickup_ts", "passenger_count")
 
@@ -88,23 +98,28 @@ def print_main_preview(spark: SparkSession, root: str, n: int = 100) -> DataFram
 
 
 def green_pickups(spark: SparkSession, root: str) -> DataFrame:
+    """Green pickup events; trips without a passenger count or time are dropped."""
     return P.green_pickups(TB.read_table(spark, root, TB.GREEN))
 
 
 def yellow_pickups(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup events of modern and legacy yellow trips; a missing count is 0."""
     d = _data(spark, root)
     return P.yellow_pickups(d.tables.yellow, d.tables.yellow_legacy, d.zone_index)
 
 
 def fhv_pickups(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire pickup events, one passenger each; trips without a zone are dropped."""
     return P.fhv_pickups(TB.read_table(spark, root, TB.FHV))
 
 
 def combined_pickups(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup events of all services with a ``service`` column."""
     return _data(spark, root).combined_pickups()
 
 
 def bucket_pickups(spark: SparkSession, root: str, unit: str = "day") -> DataFrame:
+    """Pickup events with their time floored to a UTC bucket (default: day)."""
     return P.bucket_pickups(_data(spark, root).combined_pickups(), unit)
 
 
@@ -112,18 +127,22 @@ def bucket_pickups(spark: SparkSession, root: str, unit: str = "day") -> DataFra
 
 
 def yellow_trips_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Modern yellow trips in the 19-field yellow record."""
     return TR.yellow_clean(TB.read_table(spark, root, TB.YELLOW))
 
 
 def yellow_legacy_clean(spark: SparkSession, root: str) -> DataFrame:
+    """2009-2010 yellow trips in the 18-field legacy record."""
     return TR.legacy_clean(TB.read_table(spark, root, TB.YELLOW_LEGACY))
 
 
 def green_trips_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Green trips in the 20-field green record."""
     return TR.green_clean(TB.read_table(spark, root, TB.GREEN))
 
 
 def fhv_trips_clean(spark: SparkSession, root: str, before=None) -> DataFrame:
+    """For-hire trips in the 7-field record, optionally only pickups before ``before``."""
     return TR.fhv_clean(TB.read_table(spark, root, TB.FHV), before=before)
 
 
@@ -138,18 +157,18 @@ def trips_before(spark: SparkSession, root: str, cutoff: str = PROJECT_FHV_CUTOF
 
 
 def upgrade_legacy(spark: SparkSession, root: str) -> DataFrame:
+    """2009-2010 yellow trips in the modern record, zoned from the shapes."""
     d = _data(spark, root)
     return TR.upgrade_legacy(d.legacy_clean(), d.zone_index)
 
 
 def yellow_all_years(spark: SparkSession, root: str) -> DataFrame:
+    """All yellow trips, 2009 on, in the modern 19-field record."""
     return _data(spark, root).yellow_all_years()
 
 
 def ensure_column(spark: SparkSession, root: str) -> DataFrame:
     """Yellow trips with ``airport_fee`` and ``ehail_fee`` ensured (names matched ignoring case)."""
-    from tripzones.operators.columns import ensure_columns
-
     return ensure_columns(
         TB.read_table(spark, root, TB.YELLOW), [("airport_fee", "double"), ("ehail_fee", "double")]
     )
@@ -157,8 +176,7 @@ def ensure_column(spark: SparkSession, root: str) -> DataFrame:
 
 def cast_or_zero(spark: SparkSession, root: str) -> DataFrame:
     """Legacy columns cast with null as zero: vendor, passengers, rate code, drop-off point."""
-    from tripzones.functions.casts import cast_or_zero as coz
-
+    coz = casts.cast_or_zero
     raw = TB.read_table(spark, root, TB.YELLOW_LEGACY)
 
     def c(name):
@@ -176,8 +194,7 @@ def cast_or_zero(spark: SparkSession, root: str) -> DataFrame:
 
 def cast_nullable(spark: SparkSession, root: str) -> DataFrame:
     """Green code columns cast with nulls kept."""
-    from tripzones.functions.casts import cast_nullable as cn
-
+    cn = casts.cast_nullable
     raw = TB.read_table(spark, root, TB.GREEN)
 
     def c(name):
@@ -193,16 +210,19 @@ def cast_nullable(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_recode(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy payment labels with their recoded payment type."""
     raw = TB.read_table(spark, root, TB.YELLOW_LEGACY)
     src = F.col(f"`{R.resolve(raw, 'Payment_Type')}`")
     return raw.select(src.alias("Payment_Type"), R.payment_recode(src).alias("payment_type"))
 
 
 def sample_trips(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A repeatable md5-bucket sample of modern yellow trips."""
     return TR.sample_trips(TB.read_table(spark, root, TB.YELLOW), fraction, seed)
 
 
 def dedup_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Modern yellow trips with exact repeated rows collapsed to one."""
     return TR.dedup_rows(TB.read_table(spark, root, TB.YELLOW))
 
 
@@ -225,8 +245,6 @@ def write_quarantine(split: DataFrame, folder: str) -> tuple[str, str]:
 
 def conform_quarantine(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Split green trips into clean and quarantined tables, then read both back."""
-    import uuid
-
     folder = folder or f"{work_folder(spark)}/green-quarantine-{uuid.uuid4().hex[:12]}"
     split = quarantine_split(TB.read_table(spark, root, TB.GREEN))
     write_quarantine(split, folder)
@@ -255,8 +273,6 @@ HEAT_MAP_TABLE_SCHEMA = "zone_id bigint, pickup_ts timestamp, passenger_count bi
 
 def result_round_trip(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the daily heat map partitioned by day, replacing the folder, and read it back."""
-    import uuid
-
     folder = folder or f"{work_folder(spark)}/heat-map-result-{uuid.uuid4().hex[:12]}"
     write_heat_map(heat_map_daily(spark, root), folder, mode="overwrite")
     back = read_result(spark, folder, HEAT_MAP_TABLE_SCHEMA)
@@ -267,6 +283,7 @@ def result_round_trip(spark: SparkSession, root: str, folder: str | None = None)
 
 
 def assign_pickup_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy pickup points with their zone (fallback 264)."""
     d = _data(spark, root)
     raw = d.tables.yellow_legacy
     out = assign_zone(raw.select("Start_Lon", "Start_Lat"), d.zone_index, "Start_Lon", "Start_Lat",
@@ -275,6 +292,7 @@ def assign_pickup_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_dropoff_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy drop-off points (null as 0.0) with their zone (fallback 265)."""
     d = _data(spark, root)
     clean = d.legacy_clean().select("dropoff_longitude", "dropoff_latitude")
     return assign_zone(clean, d.zone_index, "dropoff_longitude", "dropoff_latitude",
@@ -282,39 +300,48 @@ def assign_dropoff_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_zone_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How legacy pickups spread over zones, with each zone's share."""
     return S.zone_share(assign_pickup_zone(spark, root), "PULocationID")
 
 
 def geojson_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The MultiPolygon features of the zone GeoJSON with typed properties."""
     return _data(spark, root).zone_features
 
 
 def zone_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Zone lookup rows with the count and area of their shape features."""
     d = _data(spark, root)
     return S.zone_dimension(d.tables.zone_lookup, d.zone_features)
 
 
 def with_zone_names(spark: SparkSession, root: str) -> DataFrame:
+    """The daily heat map with borough, zone and service zone names."""
     return S.with_zone_names(heat_map_daily(spark, root), TB.read_table(spark, root, TB.ZONE_LOOKUP))
 
 
 def borough_daily_passengers(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers and distinct zones per borough and UTC day."""
     return S.borough_daily_passengers(heat_map_daily(spark, root), TB.read_table(spark, root, TB.ZONE_LOOKUP))
 
 
 def points_to_geojson(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy pickup points as GeoJSON Point texts."""
     return X.points_to_geojson(TB.read_table(spark, root, TB.YELLOW_LEGACY), "Start_Lon", "Start_Lat")
 
 
 def zones_to_wkt(spark: SparkSession, root: str) -> DataFrame:
+    """Zone features with their geometry as WKT."""
     return X.zones_to_wkt(_data(spark, root).zone_features)
 
 
 def density_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy pickups on the 100 x 100 city-centre raster, empty cells included."""
     return G.density_grid(spark, TB.read_table(spark, root, TB.YELLOW_LEGACY), "Start_Lon", "Start_Lat")
 
 
 def density_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Density grid cells with their colour class."""
     return G.density_classes(density_grid(spark, root))
 
 
@@ -322,22 +349,27 @@ def density_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_trip_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Trips starting and ending in each zone over all services."""
     return POP.zone_trip_counts(_ends(_data(spark, root)))
 
 
 def zone_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Zone ranks by trips starting and by trips ending there; ties share a rank."""
     return POP.zone_popularity(_ends(_data(spark, root)))
 
 
 def zone_popularity_top_k(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The top ``k`` zones per direction, ties at the boundary kept."""
     return POP.zone_popularity(_ends(_data(spark, root)), top=k)
 
 
 def zone_popularity_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Zone popularity ranks per UTC pickup year and direction."""
     return POP.zone_popularity_by_year(_ends(_data(spark, root)))
 
 
 def od_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per (pickup zone, drop-off zone) pair over all services."""
     return POP.od_matrix(_ends(_data(spark, root)))
 
 
@@ -348,40 +380,55 @@ def borough_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def service_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup zone: trips by service and the yellow share."""
     return POP.service_share_by_zone(_ends(_data(spark, root), dropoff=False))
 
 
 def zone_hour_of_week_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup events and passengers per zone, UTC weekday and hour."""
     return S.zone_hour_of_week_profile(_data(spark, root).combined_pickups())
 
 
 def monthly_trip_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and passengers per service and UTC pickup month."""
     t = TB.Tables(spark, root)
     return S.monthly_trip_volume(t.yellow, t.yellow_legacy, t.green, t.fhv)
 
 
+def fare_per_mile_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Fare per mile per taxi service and UTC pickup month."""
+    t = TB.Tables(spark, root)
+    return S.fare_per_mile_by_month(t.yellow, t.green)
+
+
 def revenue_by_zone_month(spark: SparkSession, root: str) -> DataFrame:
+    """Fare, tip and total sums per taxi service, pickup zone and source month."""
     t = TB.Tables(spark, root)
     return S.revenue_by_zone_month(t.yellow, t.green)
 
 
 def trip_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Duration statistics per pickup zone for plausible modern yellow trips."""
     return S.trip_duration_stats(TB.read_table(spark, root, TB.YELLOW))
 
 
 def base_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips, shared rides and zones per for-hire dispatching base."""
     return S.base_activity(TB.read_table(spark, root, TB.FHV))
 
 
 def shared_ride_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of for-hire trips flagged as shared rides per pickup month."""
     return S.shared_ride_share(TB.read_table(spark, root, TB.FHV))
 
 
 def tip_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Tip over fare for card-paid modern yellow trips per pickup zone."""
     return S.tip_share_by_zone(TB.read_table(spark, root, TB.YELLOW))
 
 
 def airport_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Trips starting and ending at airport zones per service and source month."""
     t = TB.Tables(spark, root)
     return S.airport_trips_monthly(t.yellow, t.green, t.fhv, t.zone_lookup)
 
@@ -390,27 +437,33 @@ def airport_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows picked up before or after their file's month, per table and month."""
     return RP.late_row_report(_trip_tables(_data(spark, root), TB.TRIP_TABLES))
 
 
 def invalid_time_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, reversed, zero-length and overlong trips per table and month."""
     return RP.invalid_time_report(_trip_tables(_data(spark, root), TB.TRIP_TABLES))
 
 
 def duplicate_trip_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated rows per table and source month."""
     return RP.duplicate_trip_report(_trip_tables(_data(spark, root), TB.TRIP_TABLES))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts per table, source month and column."""
     return RP.null_profile(_trip_tables(_data(spark, root), TB.TRIP_TABLES))
 
 
 def unknown_zone_report(spark: SparkSession, root: str) -> DataFrame:
+    """Zone ids with no lookup row, per table and end."""
     d = _data(spark, root)
     return RP.unknown_zone_report(_trip_tables(d, [TB.YELLOW, TB.GREEN, TB.FHV]), d.tables.zone_lookup)
 
 
 def legacy_time_parse_report(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct legacy time texts that do not parse, with their counts."""
     return RP.legacy_time_parse_report(TB.read_table(spark, root, TB.YELLOW_LEGACY))
 
 
@@ -418,14 +471,17 @@ def legacy_time_parse_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_fare_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile fare per pickup zone."""
     return SK.approx_fare_quantiles(TB.read_table(spark, root, TB.YELLOW))
 
 
 def approx_distinct_bases_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct dispatching bases per for-hire pickup zone."""
     return SK.approx_distinct_bases_by_zone(TB.read_table(spark, root, TB.FHV))
 
 
 def approx_top_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup zones holding at least 1 % of modern yellow trips."""
     return SK.heavy_hitter_zones(TB.read_table(spark, root, TB.YELLOW), "PULocationID", 0.01)
 
 
@@ -434,24 +490,17 @@ def approx_top_zones(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     """Weighted PageRank of zones over trips flowing from pickup to drop-off zone."""
-    from tripzones.operators.graph import flow_graph, pagerank
-
-    nodes, edges = flow_graph(_ends(_data(spark, root)))
-    return pagerank(nodes, edges)
+    nodes, edges = GR.flow_graph(_ends(_data(spark, root)))
+    return GR.pagerank(nodes, edges)
 
 
 def zone_adjacency_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected land areas of zones whose shapes share a border segment."""
-    from tripzones.operators.graph import zone_adjacency_components as components
-
-    return components(_data(spark, root).zone_features)
+    return GR.zone_adjacency_components(_data(spark, root).zone_features)
 
 
 def pickup_hotspot_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """k-means hotspots of legacy pickup coordinates inside the zones' bounding box."""
-    from tripzones.operators.models import pickup_hotspots
-    from tripzones.operators.zones import feature_edges
-
     d = _data(spark, root)
     bounds = feature_edges(d.zone_features).agg(
         F.least(F.min("x1"), F.min("x2")).alias("xmin"),
@@ -459,34 +508,27 @@ def pickup_hotspot_clusters(spark: SparkSession, root: str, k: int = 8) -> DataF
         F.least(F.min("y1"), F.min("y2")).alias("ymin"),
         F.greatest(F.max("y1"), F.max("y2")).alias("ymax"),
     )
-    return pickup_hotspots(d.tables.yellow_legacy, "Start_Lon", "Start_Lat", bounds, k)
+    return M.pickup_hotspots(d.tables.yellow_legacy, "Start_Lon", "Start_Lat", bounds, k)
 
 
 def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
-    from tripzones.operators.models import trip_duration_model as model
-
-    return model(TB.read_table(spark, root, TB.YELLOW))
+    """Held-out error of a boosted-tree trip duration model and of the median."""
+    return M.trip_duration_model(TB.read_table(spark, root, TB.YELLOW))
 
 
 def fare_model(spark: SparkSession, root: str) -> DataFrame:
-    from tripzones.operators.models import fare_model as model
-
-    return model(TB.read_table(spark, root, TB.YELLOW))
+    """Held-out error of a boosted-tree fare model and of the median."""
+    return M.fare_model(TB.read_table(spark, root, TB.YELLOW))
 
 
 def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-day pickups per zone after the last source month, from the daily history."""
-    from tripzones.operators.models import zone_demand_forecast as forecast
-    from tripzones.plans.incremental import source_months
-
     d = _data(spark, root)
     t = d.tables
-    months = source_months(t.yellow, t.yellow_legacy, t.green, t.fhv)
-    return forecast(d.combined_pickups(), (months[0], months[-1]))
+    months = INC.source_months(t.yellow, t.yellow_legacy, t.green, t.fhv)
+    return M.zone_demand_forecast(d.combined_pickups(), (months[0], months[-1]))
 
 
 def heat_map_incremental(spark: SparkSession, root: str) -> DataFrame:
     """The daily heat map maintained month by month in a versioned store."""
-    from tripzones.plans.incremental import heat_map_incremental as run
-
-    return run(spark, root)
+    return INC.heat_map_incremental(spark, root)

@@ -392,6 +392,16 @@ FROM (
   SELECT 'green', PULocationID, source_month, fare_amount, tip_amount, total_amount FROM green_trips
 ) GROUP BY ALL"""
 
+FARE_PER_MILE_BY_MONTH = """SELECT service, m AS pickup_month, count(*) AS trips, sum(fare_amount) AS fare,
+  sum(trip_distance) AS miles, sum(fare_amount) / sum(trip_distance) AS fare_per_mile
+FROM (
+  SELECT 'yellow' AS service, strftime(tpep_pickup_datetime, '%Y-%m') AS m, fare_amount, trip_distance FROM yellow_trips
+  UNION ALL
+  SELECT 'green', strftime(lpep_pickup_datetime, '%Y-%m'), fare_amount, trip_distance FROM green_trips
+)
+WHERE fare_amount > 0 AND trip_distance > 0 AND trip_distance <= 100 AND m IS NOT NULL
+GROUP BY ALL"""
+
 TRIP_DURATION_STATS = """WITH d AS (
   SELECT PULocationID AS zone_id,
     epoch_us(tpep_dropoff_datetime) / 1e6 - epoch_us(tpep_pickup_datetime) / 1e6 AS s
@@ -613,6 +623,7 @@ BY_QUERY = {
     "zone_hour_of_week_profile": ZONE_HOUR_OF_WEEK_PROFILE,
     "monthly_trip_volume": MONTHLY_TRIP_VOLUME,
     "revenue_by_zone_month": REVENUE_BY_ZONE_MONTH,
+    "fare_per_mile_by_month": FARE_PER_MILE_BY_MONTH,
     "trip_duration_stats": TRIP_DURATION_STATS,
     "base_activity": BASE_ACTIVITY,
     "shared_ride_share": SHARED_RIDE_SHARE,
