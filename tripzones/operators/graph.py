@@ -2,9 +2,9 @@
 
 Both are iterative DataFrame jobs over tables bounded by the number of zones
 and zone pairs, never by trips. Each round is a join and a grouped aggregate;
-the current vector is cached, and every few rounds it is checkpointed to the
-session's reliable checkpoint folder so lineage stays short and a lost
-executor never forces a replay from the first round.
+the current vector is checkpointed to the session's reliable checkpoint
+folder every few rounds (every round for components), so lineage stays short
+and a lost executor never forces a replay from the first round.
 """
 
 from __future__ import annotations
@@ -40,14 +40,18 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_rounds: int = 400,
-    check_every: int = 10,
+    check_every: int = 5,
 ) -> DataFrame:
     """Weighted PageRank: ``zone_id, score`` with scores summing to 1.
 
     A node passes ``damping`` of its score to its targets in proportion to
     edge weight; a node without outgoing edges spreads it evenly over all
-    nodes. Rounds stop when the L1 change over ``check_every`` rounds is
-    below ``tol`` or after ``max_rounds``.
+    nodes. That spread is uniform, like the teleport term, so the stationary
+    vector is proportional to the one obtained without it: rounds iterate
+    ``y = (1 - d) / n + d * inflow(y)`` and the result is ``y`` divided by its
+    sum. Rounds need no per-round scalar, so ``check_every`` of them are
+    planned together, then checkpointed and compared with the previous
+    checkpoint; they stop when the L1 change is below ``tol``.
     """
     # The inputs carry the whole trip pipeline in their plans; checkpoint them
     # once so every round plans over small stored tables.
@@ -62,12 +66,7 @@ def pagerank(
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
         .checkpoint(eager=True)
     )
-    dangling = nodes.join(out_w.select(F.col("src").alias("zone_id")), "zone_id", "left_anti").checkpoint(
-        eager=True
-    )
     rank = nodes.select("zone_id", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    # One number per round: the score held by nodes without outgoing edges.
-    dangling_mass = rank.join(dangling, "zone_id").select(F.sum("score")).first()[0] or 0.0
     last_check = rank
     for r in range(1, max_rounds + 1):
         flow = (
@@ -75,23 +74,12 @@ def pagerank(
             .groupBy(F.col("dst").alias("zone_id"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         )
-        new_rank = nodes.join(flow, "zone_id", "left").select(
+        rank = nodes.join(flow, "zone_id", "left").select(
             "zone_id",
-            (
-                F.lit((1.0 - damping) / n + damping * dangling_mass / n)
-                + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))
-            ).alias("score"),
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
         )
-        if r % check_every == 0:
-            new_rank = new_rank.checkpoint(eager=True)
-        else:
-            new_rank = new_rank.cache()
-        # This job also fills the cache of the new vector.
-        dangling_mass = new_rank.join(dangling, "zone_id").select(F.sum("score")).first()[0] or 0.0
-        if rank is not last_check:
-            rank.unpersist()
-        rank = new_rank
-        if r % check_every == 0:
+        if r % check_every == 0 or r == max_rounds:
+            rank = rank.checkpoint(eager=True)
             delta = (
                 rank.alias("a")
                 .join(last_check.alias("b"), "zone_id")
@@ -101,7 +89,8 @@ def pagerank(
             last_check = rank
             if delta is not None and delta < tol:
                 break
-    return rank
+    total = rank.select(F.sum("score")).first()[0]
+    return rank.select("zone_id", (F.col("score") / F.lit(total)).alias("score"))
 
 
 def shared_segments(features: DataFrame) -> DataFrame:
