@@ -166,6 +166,22 @@ def resolve(df: DataFrame, name: str) -> str | None:
     return None
 
 
+def raw_col(df: DataFrame, name: str) -> Column:
+    """The column of ``df`` named ``name`` ignoring case; an error naming it when absent."""
+    src = resolve(df, name)
+    if src is None:
+        raise KeyError(f"column {name!r} not found among {df.columns}")
+    return F.col(f"`{src}`")
+
+
+def raw_time(df: DataFrame, name: str) -> Column:
+    """A raw time column (wall clock or text) as a UTC instant."""
+    src = resolve(df, name)
+    if src is None:
+        raise KeyError(f"column {name!r} not found among {df.columns}")
+    return to_utc_instant(F.col(f"`{src}`"), df.schema[src].dataType)
+
+
 def field_expr(df: DataFrame, f: Field, payment_labels: dict[str, int] | None = None) -> Column:
     """The expression that fills one record field from a raw frame."""
     src = resolve(df, f.raw)

@@ -15,18 +15,14 @@ from tripzones.operators import records as R
 from tripzones.operators.stats import base_key
 
 
-def _col(df: DataFrame, name: str):
-    return F.col(f"`{R.resolve(df, name)}`")
-
-
 def approx_fare_quantiles(yellow: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact trip counts and approximate median and 90th percentile fare per pickup zone.
 
     The rank error of the quantile summary is at most ``1 / accuracy`` of a
     group's rows (0.01 % by default).
     """
-    q = F.percentile_approx(_col(yellow, "fare_amount"), [0.5, 0.9], accuracy)
-    out = yellow.groupBy(_col(yellow, "PULocationID").try_cast("long").alias("zone_id")).agg(
+    q = F.percentile_approx(R.raw_col(yellow, "fare_amount"), [0.5, 0.9], accuracy)
+    out = yellow.groupBy(R.raw_col(yellow, "PULocationID").try_cast("long").alias("zone_id")).agg(
         F.count(F.lit(1)).alias("trips"), q.alias("q")
     )
     return out.select("zone_id", "trips", F.get("q", 0).alias("fare_p50"), F.get("q", 1).alias("fare_p90"))
@@ -35,8 +31,8 @@ def approx_fare_quantiles(yellow: DataFrame, accuracy: int = 10_000) -> DataFram
 def approx_distinct_bases_by_zone(fhv: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact trips and an estimated count of distinct bases per for-hire pickup zone."""
     rows = fhv.select(
-        _col(fhv, "PUlocationID").try_cast("long").alias("zone_id"),
-        base_key(_col(fhv, "dispatching_base_num")).alias("base"),
+        R.raw_col(fhv, "PUlocationID").try_cast("long").alias("zone_id"),
+        base_key(R.raw_col(fhv, "dispatching_base_num")).alias("base"),
     ).where(F.col("zone_id").isNotNull())
     return rows.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("trips"), F.approx_count_distinct("base", rsd).alias("bases")
@@ -51,7 +47,7 @@ def heavy_hitter_zones(df: DataFrame, zone_col: str, min_share: float = 0.01) ->
     needed for keys with millions of values. The total is a scalar subquery.
     """
     total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.groupBy(_col(df, zone_col).try_cast("long").alias("zone_id")).agg(
+    counts = df.groupBy(R.raw_col(df, zone_col).try_cast("long").alias("zone_id")).agg(
         F.count(F.lit(1)).alias("trips")
     )
     return counts.where(F.col("trips") >= total * F.lit(float(min_share)))

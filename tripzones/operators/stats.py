@@ -12,29 +12,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripzones.functions.timefn import month_text, to_utc_instant, utc_date, utc_hour, utc_micros
+from tripzones.functions.timefn import month_text, utc_date, utc_hour, utc_micros
 from tripzones.operators import records as R
 
 # Zone lookup service zones that mark airports.
 AIRPORT_SERVICE_ZONES = ["Airports", "Airfield"]
 
 
-def _col(df: DataFrame, name: str):
-    return F.col(f"`{R.resolve(df, name)}`")
-
-
-def _ts(df: DataFrame, name: str):
-    c = R.resolve(df, name)
-    return to_utc_instant(F.col(f"`{c}`"), df.schema[c].dataType)
-
-
 def monthly_trip_volume(yellow: DataFrame, legacy: DataFrame, green: DataFrame, fhv: DataFrame) -> DataFrame:
     """Trips and passengers per service and UTC pickup month (null month kept)."""
     def part(df, service, ts, passengers):
         return df.select(
             F.lit(service).alias("service"),
-            month_text(_ts(df, ts)).alias("pickup_month"),
-            (_col(df, passengers).try_cast("int") if passengers else F.lit(None).cast("int")).alias("p"),
+            month_text(R.raw_time(df, ts)).alias("pickup_month"),
+            (R.raw_col(df, passengers).try_cast("int") if passengers else F.lit(None).cast("int")).alias("p"),
         )
 
     events = reduce(
@@ -56,11 +47,11 @@ def revenue_by_zone_month(yellow: DataFrame, green: DataFrame) -> DataFrame:
     def part(df, service):
         return df.select(
             F.lit(service).alias("service"),
-            _col(df, "PULocationID").try_cast("long").alias("zone_id"),
-            _col(df, "source_month").alias("source_month"),
-            _col(df, "fare_amount").try_cast("double").alias("fare_amount"),
-            _col(df, "tip_amount").try_cast("double").alias("tip_amount"),
-            _col(df, "total_amount").try_cast("double").alias("total_amount"),
+            R.raw_col(df, "PULocationID").try_cast("long").alias("zone_id"),
+            R.raw_col(df, "source_month").alias("source_month"),
+            R.raw_col(df, "fare_amount").try_cast("double").alias("fare_amount"),
+            R.raw_col(df, "tip_amount").try_cast("double").alias("tip_amount"),
+            R.raw_col(df, "total_amount").try_cast("double").alias("total_amount"),
         )
 
     rows = part(yellow, "yellow").unionByName(part(green, "green"))
@@ -82,9 +73,9 @@ def fare_per_mile_by_month(yellow: DataFrame, green: DataFrame, max_miles: float
     def part(df, service, ts):
         return df.select(
             F.lit(service).alias("service"),
-            month_text(_ts(df, ts)).alias("pickup_month"),
-            _col(df, "fare_amount").try_cast("double").alias("fare"),
-            _col(df, "trip_distance").try_cast("double").alias("miles"),
+            month_text(R.raw_time(df, ts)).alias("pickup_month"),
+            R.raw_col(df, "fare_amount").try_cast("double").alias("fare"),
+            R.raw_col(df, "trip_distance").try_cast("double").alias("miles"),
         )
 
     rows = part(yellow, "yellow", "tpep_pickup_datetime").unionByName(
@@ -109,7 +100,7 @@ def duration_seconds(df: DataFrame, pickup: str, dropoff: str):
 def trip_duration_stats(yellow: DataFrame, max_seconds: int = 86_400) -> DataFrame:
     """Per pickup zone: all trips, plausible trips and their mean and maximum duration."""
     d = duration_seconds(yellow, "tpep_pickup_datetime", "tpep_dropoff_datetime")
-    rows = yellow.select(_col(yellow, "PULocationID").try_cast("long").alias("zone_id"), d.alias("d"))
+    rows = yellow.select(R.raw_col(yellow, "PULocationID").try_cast("long").alias("zone_id"), d.alias("d"))
     ok = F.col("d").isNotNull() & (F.col("d") > 0) & (F.col("d") <= F.lit(float(max_seconds)))
     return rows.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -127,10 +118,10 @@ def base_key(col):
 def base_activity(fhv: DataFrame) -> DataFrame:
     """Per base and source month: trips, shared rides, distinct pickup zones, trips without a zone."""
     rows = fhv.select(
-        base_key(_col(fhv, "dispatching_base_num")).alias("base"),
-        _col(fhv, "source_month").alias("source_month"),
-        _col(fhv, "PUlocationID").try_cast("long").alias("zone"),
-        _col(fhv, "SR_Flag").alias("sr"),
+        base_key(R.raw_col(fhv, "dispatching_base_num")).alias("base"),
+        R.raw_col(fhv, "source_month").alias("source_month"),
+        R.raw_col(fhv, "PUlocationID").try_cast("long").alias("zone"),
+        R.raw_col(fhv, "SR_Flag").alias("sr"),
     )
     return rows.groupBy("base", "source_month").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -143,7 +134,7 @@ def base_activity(fhv: DataFrame) -> DataFrame:
 def shared_ride_share(fhv: DataFrame) -> DataFrame:
     """Share of for-hire trips flagged as shared rides, per UTC pickup month."""
     rows = fhv.select(
-        month_text(_ts(fhv, "pickup_datetime")).alias("pickup_month"), _col(fhv, "SR_Flag").alias("sr")
+        month_text(R.raw_time(fhv, "pickup_datetime")).alias("pickup_month"), R.raw_col(fhv, "SR_Flag").alias("sr")
     )
     out = rows.groupBy("pickup_month").agg(
         F.count(F.lit(1)).alias("trips"), F.count_if(F.col("sr") == 1).alias("shared")
@@ -153,11 +144,11 @@ def shared_ride_share(fhv: DataFrame) -> DataFrame:
 
 def tip_share_by_zone(yellow: DataFrame) -> DataFrame:
     """Tip over fare for card-paid trips with a positive fare, per pickup zone."""
-    rows = yellow.where((_col(yellow, "payment_type") == 1) & (_col(yellow, "fare_amount") > 0))
-    out = rows.groupBy(_col(yellow, "PULocationID").try_cast("long").alias("zone_id")).agg(
+    rows = yellow.where((R.raw_col(yellow, "payment_type") == 1) & (R.raw_col(yellow, "fare_amount") > 0))
+    out = rows.groupBy(R.raw_col(yellow, "PULocationID").try_cast("long").alias("zone_id")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(_col(yellow, "fare_amount")).alias("fare"),
-        F.sum(_col(yellow, "tip_amount")).alias("tips"),
+        F.sum(R.raw_col(yellow, "fare_amount")).alias("fare"),
+        F.sum(R.raw_col(yellow, "tip_amount")).alias("tips"),
     )
     return out.withColumn("tip_share", F.col("tips") / F.col("fare"))
 
@@ -174,11 +165,11 @@ def airport_trips_monthly(yellow: DataFrame, green: DataFrame, fhv: DataFrame, l
     def part(df, service, pu, do):
         return df.select(
             F.lit(service).alias("service"),
-            _col(df, "source_month").alias("source_month"),
+            R.raw_col(df, "source_month").alias("source_month"),
             F.inline(
                 F.array(
-                    F.struct(F.lit(True).alias("is_pickup"), _col(df, pu).try_cast("long").alias("zone_id")),
-                    F.struct(F.lit(False).alias("is_pickup"), _col(df, do).try_cast("long").alias("zone_id")),
+                    F.struct(F.lit(True).alias("is_pickup"), R.raw_col(df, pu).try_cast("long").alias("zone_id")),
+                    F.struct(F.lit(False).alias("is_pickup"), R.raw_col(df, do).try_cast("long").alias("zone_id")),
                 )
             ),
         )

@@ -180,7 +180,7 @@ def cast_or_zero(spark: SparkSession, root: str) -> DataFrame:
     raw = TB.read_table(spark, root, TB.YELLOW_LEGACY)
 
     def c(name):
-        return F.col(f"`{R.resolve(raw, name)}`")
+        return R.raw_col(raw, name)
 
     return raw.select(
         coz(c("vendor_name"), R.INT).alias("vendor_id"),
@@ -198,7 +198,7 @@ def cast_nullable(spark: SparkSession, root: str) -> DataFrame:
     raw = TB.read_table(spark, root, TB.GREEN)
 
     def c(name):
-        return F.col(f"`{R.resolve(raw, name)}`")
+        return R.raw_col(raw, name)
 
     return raw.select(
         cn(c("RatecodeID"), R.LONG).alias("RatecodeID"),
@@ -212,7 +212,7 @@ def cast_nullable(spark: SparkSession, root: str) -> DataFrame:
 def payment_recode(spark: SparkSession, root: str) -> DataFrame:
     """Legacy payment labels with their recoded payment type."""
     raw = TB.read_table(spark, root, TB.YELLOW_LEGACY)
-    src = F.col(f"`{R.resolve(raw, 'Payment_Type')}`")
+    src = R.raw_col(raw, "Payment_Type")
     return raw.select(src.alias("Payment_Type"), R.payment_recode(src).alias("payment_type"))
 
 
