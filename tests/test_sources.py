@@ -92,3 +92,28 @@ def test_result_table_refuses_to_replace_by_default(spark, scratch):
     write_result(df, out, ["p"], mode="overwrite")
     back = read_result(spark, out, T.StructType([T.StructField("v", T.IntegerType()), T.StructField("p", T.StringType())]))
     assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_heat_map_result_table_is_the_same_after_writing_twice(spark, sf0001, scratch):
+    import os
+
+    from tripzones.plans import jobs
+
+    heat = jobs.heat_map_daily(spark, sf0001).cache()
+    folder = f"{scratch}/heat"
+
+    def content():
+        parts = sorted(
+            os.path.relpath(root, folder)
+            for root, _, files in os.walk(folder)
+            if any(f.endswith(".parquet") for f in files)
+        )
+        rows = sorted(tuple(r) for r in read_result(spark, folder, jobs.HEAT_MAP_TABLE_SCHEMA).collect())
+        return parts, rows
+
+    jobs.write_heat_map(heat, folder, mode="overwrite")
+    first = content()
+    jobs.write_heat_map(heat, folder, mode="overwrite")
+    assert content() == first
+    assert len(first[1]) == heat.count()
+    assert all(p.startswith("pickup_day=") for p in first[0])
