@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripzones.llm import chat, packing, quality, search, tables, toxicity, warc
+from tripzones.llm import chat, near_dedup, packing, quality, search, tables, toxicity, warc
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +90,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     formatted = chat.format_conversations(turns)
     schema = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     return formatted.mapInArrow(digest, schema)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents say nearly the same: the group of each, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(tables.read(spark, root, "documents")).withColumn("kept", F.expr("doc_id = component_id"))
