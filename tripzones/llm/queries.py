@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripzones.llm import chat, near_dedup, packing, quality, search, tables, toxicity, warc
+from tripzones.llm import chat, line_dedup, near_dedup, packing, quality, search, tables, toxicity, warc
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +95,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Which documents say nearly the same: the group of each, and whether it is the one to keep."""
     return near_dedup.near_duplicates(tables.read(spark, root, "documents")).withColumn("kept", F.expr("doc_id = component_id"))
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without passages that occur in an earlier one, and how much each lost."""
+    docs = tables.read(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
