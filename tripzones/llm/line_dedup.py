@@ -17,8 +17,8 @@ from tripzones.llm import tables
 
 # After a line break, or after one blank that follows punctuation.
 LINE_END = r"(?<=\n)|(?<=[.,;:!?][ \t])"
-WINDOW = 2
-"""A run of three lines always holds a fingerprint: the smaller of two hashes of two lines each."""
+WINDOW = 3
+"""A run of four lines always holds a fingerprint: the smallest of three hashes of two lines each."""
 REACH = WINDOW + 1
 """Lines compared on either side: as far as the next fingerprint can be."""
 

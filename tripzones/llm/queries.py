@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripzones.llm import chat, line_dedup, near_dedup, packing, quality, search, tables, toxicity, warc
+from tripzones.llm import chat, decontaminate, line_dedup, near_dedup, packing, quality, search, tables, toxicity, warc
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -101,3 +101,8 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
     """All documents without passages that occur in an earlier one, and how much each lost."""
     docs = tables.read(spark, root, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def leaked_items(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold which benchmark items, copied or rewritten."""
+    return decontaminate.find_items(tables.read(spark, root, "documents"), tables.read(spark, root, "benchmark"))
