@@ -35,8 +35,10 @@ class Index:
     vocabulary: np.ndarray
     vectors: np.ndarray
     """The latent vector of each word, times the word's weight."""
+    outside: np.ndarray
+    """The squared weight of each word that has no latent vector, else 0; last that of words not in the benchmark."""
     passages: np.ndarray
-    """Unit latent vectors of the items' passages."""
+    """Latent vectors of the items' passages, scaled so that a passage's product with its own copy is the copy's norm."""
     part: np.ndarray
     begins: np.ndarray
     """The part that each passage is from and the passage's first word there."""
@@ -110,15 +112,18 @@ def build_index(docs: DataFrame, items: list[tuple], rank: int, text_column: str
         kept[ids[np.argsort(-weight[ids], kind="stable")[:rarest]]] = True
     matrix = np.zeros((len(passages), len(vocabulary)))
     for row, ids in enumerate(passages):
-        np.add.at(matrix[row], ids, weight[ids] * kept[ids])
+        np.add.at(matrix[row], ids, weight[ids])
     vectors = randomised_svd(docs.sparkSession, matrix[:, kept], rank) if len(matrix) else np.zeros((0, 1))
     latent = matrix[:, kept] @ vectors
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    # An exact copy reaches 1 even where most of the passage's words are too common to have a latent vector.
+    latent *= np.linalg.norm(matrix, axis=1, keepdims=True) / np.maximum((latent**2).sum(1, keepdims=True), 1e-9)
+    table = np.zeros((len(vocabulary), vectors.shape[1]), np.float32)
+    table[kept] = vectors * weight[kept][:, None]
     padded = np.zeros((len(parts), PART), np.uint64)
     for row, words in enumerate(parts):
         padded[row, : len(words)] = words
     return Index(
-        vocabulary[kept], (vectors * weight[kept][:, None]).astype(np.float32), latent.astype(np.float32),
+        vocabulary, table, np.append(np.where(kept, 0, weight), weight[kept].mean() if kept.any() else 1) ** 2, latent.astype(np.float32),
         np.array([p for p, _ in begins], np.int64), np.array([s for _, s in begins], np.int64),
         padded, np.array([len(p) for p in parts], np.int64), np.array(owner, object), np.array(last, bool),
     )
@@ -137,11 +142,13 @@ def common_words(one: np.ndarray, sizes: np.ndarray, other: np.ndarray) -> np.nd
 def candidates(index: Index, words: np.ndarray, rows: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, part and expected first word of the part, for document passages whose cosine with one of the part's is at least ``least``."""
     at = lookup(index.vocabulary, words)
-    active = np.flatnonzero(at >= 0)
-    owner = np.searchsorted(rows, active, "right") - 1
+    owner = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     blocks = np.diff(rows) // BLOCK + 2  # an empty block between rows keeps passages apart
     first = np.cumsum(blocks) - blocks
-    block = first[owner] + (active - rows[owner]) // BLOCK
+    block = first[owner] + (np.arange(len(words)) - rows[owner]) // BLOCK
+    outside = np.bincount(block, index.outside[at], int(blocks.sum()) + 1)
+    active = np.flatnonzero(index.outside[at] == 0)
+    block = block[active]
     found = [np.empty((0, 3), np.int64)]
     for a in range(0, len(active), 40_000):
         # One more block than this slice owns, so that its last passage is whole.
@@ -161,7 +168,7 @@ def candidates(index: Index, words: np.ndarray, rows: np.ndarray, least: float)
         padded = np.vstack([sums, np.zeros((1, sums.shape[1]), np.float32)])
         place = lambda b: np.where((k := np.minimum(np.searchsorted(held, b), len(held) - 1)) >= 0, np.where(held[k] == b, k, len(held)), 0)
         passage = padded[place(starts)] + padded[place(starts + 1)]
-        norm = np.linalg.norm(passage, axis=1)
+        norm = np.sqrt((passage**2).sum(1) + np.where(starts < 0, 0, outside[starts]) + outside[starts + 1])
         near, which = np.nonzero(passage @ index.passages.T >= least * np.maximum(norm, 1e-6)[:, None])
         row = np.searchsorted(first, np.maximum(starts[near], 0), "right") - 1
         begins = rows[row] + (starts[near] - first[row]) * BLOCK - index.begins[which]
@@ -176,7 +183,7 @@ def find_items(
     text_column: str = "text",
     item_column: str = "item_id",
     rank: int = 128,
-    cosine: float = 0.5,
+    cosine: float = 0.4,
     copied: float = 0.8,
     rewritten: float = 0.5,
     answer_words: int = 6,
