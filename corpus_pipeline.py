@@ -1,10 +1,15 @@
-"""Cleans a document table for training: drops poor and repeated text, then packs what stays into sequences."""
+"""Cleans a document table for training and packs it into sequences.
+
+Each stage takes what the one before it kept: poor texts go, then passages that
+occur earlier, near-duplicates, and documents that hold benchmark items.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripzones.llm import packing, quality, tables
+from tripzones.llm import decontaminate, line_dedup, near_dedup, packing, quality, tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -13,17 +18,43 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.where(quality.quality_score(model)("text") >= 0.5)
 
 
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents without passages that occur earlier; those with nothing left go."""
+    cut = line_dedup.drop_repeated_lines(docs)
+    changed = F.col("removed_chars") > 0
+    kept = cut.where(~changed | F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+
+
+def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates."""
+    copies = near_dedup.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    leaked = decontaminate.find_items(docs, tables.read(spark, root, "benchmark")).select("doc_id").distinct()
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents' token ids in sequences of at most 1024."""
     return packing.pack_documents(docs)
 
 
-STAGES = [("quality", keep_good), ("packing", pack_sequences)]
+STAGES = [
+    ("quality", keep_good),
+    ("repeated passages", drop_repeated_passages),
+    ("near-duplicates", keep_first_copies),
+    ("benchmark items", drop_leaked),
+    ("packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over ``documents``, each written and read back before the next."""
     docs = tables.read(spark, root, "documents")
     for name, stage in STAGES:
-        docs = tables.store(stage(spark, docs, root), name)
+        docs = tables.store(stage(spark, docs, root), name.replace(" ", "-"))
     return docs

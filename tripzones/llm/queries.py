@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripzones.llm import chat, decontaminate, line_dedup, near_dedup, packing, quality, search, tables, toxicity, warc
+from tripzones.llm import chat, decontaminate, line_dedup, near_dedup, packing, personal_data, quality, search, tables, toxicity, warc
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -106,3 +106,15 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold which benchmark items, copied or rewritten."""
     return decontaminate.find_items(tables.read(spark, root, "documents"), tables.read(spark, root, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: well-formed mentions by kind, their digest, and all spans."""
+    docs = tables.read(spark, root, "documents")
+    found = docs.select("doc_id", personal_data.personal_data(personal_data.fit_mentions(docs))("text").alias("all"))
+    order = F.create_map(*[x for n, k in enumerate(personal_data.KINDS) for x in (F.lit(k), F.lit(n))])
+    ordered = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(order[s["kind"]].alias("n"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    text = lambda spans: F.array_join(F.transform(ordered(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("all", lambda s: s["known"])
+    count = lambda kind: F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(text(known), 256).alias("base_sha256"), text("all").alias("spans"))
