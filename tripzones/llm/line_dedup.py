@@ -17,16 +17,14 @@ from tripzones.llm import tables
 
 # After a line break, or after one blank that follows punctuation.
 LINE_END = r"(?<=\n)|(?<=[.,;:!?][ \t])"
-WINDOW = 3
-"""A run of four lines always holds a fingerprint: the smallest of three hashes of two lines each."""
+BREAK = r"\n|[.,;:!?][ \t]"
+"""The same places, taking the break out of the lines, which is quicker."""
+WINDOW = 4
+"""A run of five lines always holds a fingerprint: the smallest of four hashes of two lines each."""
 REACH = WINDOW + 1
 """Lines compared on either side: as far as the next fingerprint can be."""
 
 
-def _lines(text: str) -> Column:
-    return F.split(text, LINE_END)
-
-
 def _equal_ahead(one: str, other: str) -> Column:
     """How many elements two arrays have in common before the first difference."""
     different = F.array_position(F.zip_with(one, other, lambda x, y: ~F.coalesce(x == y, F.lit(False))), True)
@@ -38,32 +36,39 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``key`` and ``text``. Places count from 1. A text of one line has that line as its fingerprint.
     """
-    hashed = docs.select("key", F.transform(_lines("text"), lambda x: F.xxhash64(F.trim(F.translate(x, "\n\t", "  ")))).alias("lines"))
+    hashed = docs.select("key", F.transform(F.split("text", BREAK), lambda x: F.xxhash64(x)).alias("lines"))
     count = F.greatest(F.size("lines") - 1, F.lit(1))
-    pairs = F.transform(F.sequence(F.lit(1), count), lambda i: F.struct(F.xxhash64(F.slice("lines", i, 2)).alias("hash"), i.alias("place")))
-    paired = hashed.where(F.size("lines") > 0).select("key", "lines", pairs.alias("pairs"), F.greatest(count - WINDOW + 1, F.lit(1)).alias("windows"))
-    smallest = F.transform(F.sequence(F.lit(1), "windows"), lambda i: F.array_min(F.slice("pairs", i, WINDOW))["place"])
+    pairs = F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.get("lines", i - 1), F.get("lines", i)))
+    paired = hashed.select("key", "lines", pairs.alias("pairs"), F.greatest(count - WINDOW + 1, F.lit(1)).alias("windows"))
+    near = lambda i: F.slice("pairs", i, WINDOW)
+    smallest = F.transform(F.sequence(F.lit(1), "windows"), lambda i: (F.array_position(near(i), F.array_min(near(i))) + i - 1).cast("int"))
     chosen = paired.select("key", "lines", "pairs", F.explode(F.array_distinct(smallest)).alias("place"))
     first = F.greatest(F.col("place") - REACH, F.lit(1))
+    short = lambda lines: F.transform(lines, lambda x: x.bitwiseAND(0x7FFFFFFF).cast("int"))
     return chosen.select(
         "key",
         "place",
-        F.expr("pairs[place - 1].hash").alias("hash"),
-        F.reverse(F.slice("lines", first, F.col("place") - first)).alias("before"),
-        F.slice("lines", F.col("place") + 2, REACH).alias("after"),
+        F.expr("pairs[place - 1]").alias("hash"),
+        short(F.reverse(F.slice("lines", first, F.col("place") - first))).alias("before"),
+        short(F.slice("lines", F.col("place") + 2, REACH)).alias("after"),
     )
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``key, runs``: for each text the runs of lines (``start``, ``end``) that occur before, in order and apart."""
-    found = tables.store(fingerprints(docs), "fingerprints")
+    """``key, runs``: for each text the runs of lines (``start``, ``end``) that occur before, in order and apart.
+
+    Most fingerprints occur once, so their first places are found without the
+    lines around them, which only travel for the others.
+    """
     here = F.struct("key", "place")
-    first = found.groupBy("hash").agg(F.min(F.struct(here.alias("at"), "before", "after")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matched = found.join(first, "hash").where(F.col("first.at") < here)
-    spans = matched.select(
+    found = fingerprints(docs)
+    first = found.groupBy("hash").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    matched = tables.store(found.join(first, "hash"), "matched-lines")
+    source = matched.where(F.col("first") == here).select("hash", F.col("before").alias("_before"), F.col("after").alias("_after"))
+    spans = matched.where(F.col("first") < here).join(source, "hash").select(
         "key",
-        (F.col("place") - _equal_ahead("before", "first.before")).alias("start"),
-        (F.col("place") + 1 + _equal_ahead("after", "first.after")).alias("end"),
+        (F.col("place") - _equal_ahead("before", "_before")).alias("start"),
+        (F.col("place") + 1 + _equal_ahead("after", "_after")).alias("end"),
     ).distinct()
     before = W.partitionBy("key").orderBy("start", "end")
     apart = F.col("start") > F.coalesce(F.max("end").over(before.rowsBetween(W.unboundedPreceding, -1)), F.lit(-1)) + 1
@@ -85,7 +90,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 30, id_column: str = "
     runs = repeated_runs(docs.where(F.length(text_column) > 0).select(key.alias("key"), F.col(text_column).alias("text")))
     runs = runs.select(F.col("key.id").alias("_id"), F.col("key.text").alias("_hash"), F.col("runs").alias("_runs"))
     own = docs.drop("removed_runs", "removed_chars").withColumns({"_id": F.col(id_column), "_hash": F.xxhash64(text_column)})
-    joined = own.join(runs, ["_id", "_hash"], "left").withColumn("_lines", F.when(F.col("_runs").isNotNull(), _lines(text_column)))
+    joined = own.join(runs, ["_id", "_hash"], "left").withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split(text_column, LINE_END)))
 
     words = lambda r: F.size(F.filter(F.split(F.array_join(F.slice("_lines", r["start"], r["end"] - r["start"] + 1), ""), r"\s+"), lambda w: w != ""))
     long = joined.withColumn("_runs", F.filter("_runs", lambda r: words(r) >= min_words))
