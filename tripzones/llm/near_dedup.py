@@ -23,9 +23,10 @@ from tripzones.llm.words import shingle_sets
 from tripzones.operators.graph import connected_components
 
 KEPT = 64
-# Of 64 retained hashes, similar documents share 48 on average and 27 or more but for one pair in a
-# billion. So they still meet in a list when each document leaves out its 26 most common hashes.
-LEFT_OUT = 26
+# Of their 24 smallest hashes, similar documents share 18 on average and 7 or more but for one pair in a
+# million. So they still meet in a list when each document leaves out its 6 most common ones.
+LISTED, LEFT_OUT = 24, 6
+LEADERS = 3
 # Estimates from 64 hashes stay within this of the true similarity but for one pair in ten million.
 MARGIN = 0.3
 
@@ -65,7 +66,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     their links.
 
     Equal sets are one class from the start. In each list every class is
-    compared with one leader, then classes not yet joined with the list's
+    compared with a few leaders, then classes not yet joined with the list's
     largest component are compared with all others outside their own, so large
     groups of copies never become all their pairs.
     """
@@ -80,24 +81,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = tables.store(texts.join(lists.select("id").distinct(), "id", "left_semi"), "candidate-texts")
 
     nodes = lists.select(F.col("id").alias("node")).distinct()
-    tested, links, labels = [], [], nodes.withColumn("component", F.col("node"))
-    for step in range(8):
-        members = lists.join(labels.withColumnRenamed("node", "id"), "id")
-        members = tables.store(members, "members")
-        rest = _outside_largest(members)
-        work = rest.agg(F.coalesce(F.sum("members"), F.lit(0)), F.count("*")).first()
-        if not work[1]:
-            break
-        last = step and (work[0] <= 4_000_000 or step == 7)
-        pairs = _all_pairs(rest, members) if last else _leader_pairs(members, step)
-        for earlier in tested:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        pairs = tables.store(pairs, "pairs")
-        tested.append(pairs)
-        links.append(tables.store(_confirm(pairs, classes, texts, width, percent), "links"))
-        labels = connected_components(nodes, reduce(DataFrame.unionByName, links))
-        if last:
-            break
+    pairs = tables.store(_leader_pairs(lists), "leader-pairs")
+    links = tables.store(_confirm(pairs, classes, texts, width, percent), "leader-links")
+    members = tables.store(lists.join(connected_components(nodes, links).withColumnRenamed("node", "id"), "id"), "members")
+    others = tables.store(_open_pairs(members).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
+    links = links.unionByName(_confirm(others, classes, texts, width, percent))
+    labels = connected_components(nodes, tables.store(links, "links"))
     return (
         described.join(classes.select("mark", F.col("id").alias("first")), "mark", "left")
         .join(labels.withColumnRenamed("node", "first"), "first", "left")
@@ -106,34 +95,40 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def _lists(classes: DataFrame) -> DataFrame:
-    """``value, id``: who retains each hash, without each class's most common ones and hashes that only one retains."""
-    entries = classes.select("id", F.floor(F.size("sketch") * LEFT_OUT / KEPT).alias("out"), F.explode("sketch").alias("value"))
+    """``value, id, held``: who retains each hash, and all hashes under which a class is listed.
+
+    Left out are each class's most common hashes, and those that only one class retains.
+    """
+    listed = F.slice("sketch", 1, LISTED)
+    entries = classes.select("id", F.floor(F.size(listed) * LEFT_OUT / LISTED).alias("out"), F.explode(listed).alias("value"))
     shared = entries.groupBy("value").count().where("count > 1")
     common = W.partitionBy("id").orderBy(F.desc("count"), "value")
-    return entries.join(shared, "value").withColumn("place", F.row_number().over(common)).where("place > out").select("value", "id")
-
-
-def _outside_largest(members: DataFrame) -> DataFrame:
-    """The members of each list outside its largest component, with that component and the size of the list."""
-    sizes = members.groupBy("value", "component").count()
-    largest = sizes.groupBy("value").agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("members"), F.count("*").alias("components"))
-    largest = largest.where("components > 1").select("value", F.col("top.component").alias("largest"), "members")
-    return members.join(largest, "value").where("component != largest")
+    kept = entries.join(shared, "value").withColumn("place", F.row_number().over(common)).where("place > out")
+    return kept.withColumn("held", F.collect_list("value").over(W.partitionBy("id"))).select("value", "id", "held")
 
 
-def _leader_pairs(members: DataFrame, step: int) -> DataFrame:
-    """Each member of a list with the list's leader, another one at each step, unless they are joined already."""
-    leader = members.groupBy("value").agg(F.min(F.struct(F.xxhash64("id", F.lit(step)), F.col("id").alias("leader"), F.col("component").alias("own"))).alias("l"))
-    pairs = members.join(leader.select("value", "l.leader", "l.own"), "value").where("component != own")
+def _leader_pairs(lists: DataFrame) -> DataFrame:
+    """Each class with the leaders of its lists: few pairs, which join most of a large group of copies."""
+    draws = [F.min(F.struct(F.xxhash64("id", F.lit(k)), "id")).alias(f"l{k}") for k in range(LEADERS)]
+    leaders = lists.groupBy("value").agg(*draws).select("value", F.array(*(f"l{k}.id" for k in range(LEADERS))).alias("leaders"))
+    led = lists.join(leaders, "value").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
+    pairs = led.select("id", F.explode("leaders").alias("leader")).where("id != leader")
     return pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
-def _all_pairs(rest: DataFrame, members: DataFrame) -> DataFrame:
-    """Every pair of different components within a list that isn't known to be joined."""
-    one, other = rest.alias("r"), members.alias("m")
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """Every pair of a list that isn't joined yet, made only in the list of the smallest hash that both are under.
+
+    Members of a list's largest component are only paired with those outside it.
+    """
+    sizes = members.groupBy("value", "component").count()
+    largest = sizes.groupBy("value").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
+    largest = largest.where("components > 1").select("value", F.col("top.component").alias("largest"))
+    one, other = members.join(largest, "value").where("component != largest").alias("r"), members.alias("m")
     apart = (F.col("r.value") == F.col("m.value")) & (F.col("r.component") != F.col("m.component"))
     once = (F.col("m.component") == F.col("r.largest")) | (F.col("r.id") < F.col("m.id"))
-    return one.join(other, apart & once).select(F.least("r.id", "m.id").alias("a"), F.greatest("r.id", "m.id").alias("b")).distinct()
+    here = F.array_min(F.array_intersect("r.held", "m.held")) == F.col("r.value")
+    return one.join(other, apart & once & here).select(F.least("r.id", "m.id").alias("a"), F.greatest("r.id", "m.id").alias("b")).distinct()
 
 
 def _confirm(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
