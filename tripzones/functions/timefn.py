@@ -26,7 +26,7 @@ BUCKET_UNITS = {
 }
 
 # Legacy text times: four-digit year and two-digit fields, seconds 00-59.
-_STRICT_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
+_STRICT_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 
 def bucket_width_micros(unit: str) -> int:
@@ -61,9 +61,9 @@ def parse_strict_time(col: Column) -> Column:
 def utc_micros(col: Column, dtype: T.DataType) -> Column:
     """Microseconds since 1970-01-01 00:00:00 UTC, reading wall clocks as UTC."""
     if isinstance(dtype, T.TimestampNTZType):
-        return F.timestamp_diff(
-            "MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), col
-        )
+        # Field by field: differences of timestamps would pass through the session zone.
+        minutes = (F.unix_date(col.cast("date")).cast("long") * 24 + F.hour(col)) * 60 + F.minute(col)
+        return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("long")
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(col)
     if isinstance(dtype, T.StringType):

@@ -89,6 +89,8 @@ def pagerank(
             last_check = rank
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"the scores still changed by more than {tol} after {max_rounds} rounds")
     total = rank.select(F.sum("score")).first()[0]
     return rank.select("zone_id", (F.col("score") / F.lit(total)).alias("score"))
 
@@ -152,6 +154,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         label = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still changed after {max_rounds} rounds")
     return label.withColumnRenamed("label", "component")
 
 

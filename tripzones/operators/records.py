@@ -221,19 +221,18 @@ def conform(
     a null in a ``required`` field fails the job with an error naming it.
     """
     required_set = {r.lower() for r in (required or [])}
-    cols = []
+    cols, complete = [], F.lit(True)
     for f in fields:
         expr = field_expr(df, f, payment_labels)
         if strict and f.name.lower() in required_set:
-            expr = F.when(
-                expr.isNull(),
-                F.raise_error(F.lit(f"null value in non-optional field {f.name}")),
-            ).otherwise(expr)
+            error = F.raise_error(F.lit(f"null value in non-optional field {f.name}")).cast("boolean")
+            complete = F.when(expr.isNull(), error).otherwise(complete)
         cols.append(expr.alias(f.name))
     for k in keep or []:
         src = resolve(df, k)
         cols.append(F.col(f"`{src}`").alias(k) if src else F.lit(None).cast("string").alias(k))
-    return df.select(*cols)
+    # A filter runs whatever columns are read later, so a count fails as well.
+    return (df.where(complete) if strict and required_set else df).select(*cols)
 
 
 def first_null_reason(fields: list[str]) -> Column:

@@ -208,7 +208,7 @@ def borough_daily_passengers(heat: DataFrame, lookup: DataFrame) -> DataFrame:
     named = with_zone_names(heat, lookup)
     return named.groupBy("borough", "pickup_ts").agg(
         F.sum("passenger_count").cast("long").alias("passenger_count"),
-        F.count_distinct("zone_id").alias("zones"),
+        F.count("zone_id").alias("zones"),
     )
 
 

@@ -133,7 +133,7 @@ def sample_key() -> Column:
     pickup = F.col("tpep_pickup_datetime").cast("timestamp_ntz")
     parts = [
         F.col("VendorID").cast("string"),
-        F.date_format(pickup, "yyyy-MM-dd HH:mm:ss"),
+        F.substring(pickup.cast("string"), 1, 19),
         F.col("PULocationID").cast("string"),
         F.col("DOLocationID").cast("string"),
     ]

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tripzones.operators import pickups as P
 from tripzones.operators import trips as TR
 from tripzones.operators.zones import DEFAULT_CELL_SIZE, ZoneIndex, build_zone_index
+from tripzones.sources import fs
 from tripzones.sources.geojson import parse_zone_features
-from tripzones.sources.tables import Tables
+from tripzones.sources.tables import ZONE_GEOJSON, Tables, table_path
 
 
-# Zone indexes already built in this process, by (session, shapes path, cell size).
+# Zone indexes already built in this process, by (session, root, cell size, version of the shapes).
 # The index depends only on the shapes, so jobs in one session share it.
 _INDEX_CACHE: dict[tuple, ZoneIndex] = {}
 
@@ -33,7 +34,8 @@ class TripData:
 
     @cached_property
     def zone_index(self) -> ZoneIndex:
-        key = (self.spark.sparkContext.applicationId, self.root, self.cell_size)
+        shapes = fs.version(self.spark, table_path(self.root, ZONE_GEOJSON))
+        key = (self.spark.sparkContext.applicationId, self.root, self.cell_size, shapes)
         index = _INDEX_CACHE.get(key)
         if index is None:
             index = build_zone_index(self.zone_features, self.cell_size)

@@ -66,15 +66,21 @@ class HeatMapStore:
 
     def _list_latest(self) -> tuple[int, dict]:
         names = sorted(n for n in fs.child_names(self.spark, self._manifest_dir()) if n.endswith(".json"))
-        if not names:
-            return 0, dict(_EMPTY_STATE)
-        last = names[-1]
-        text = fs.read_text(self.spark, f"{self._manifest_dir()}/{last}")
-        return int(last.split(".")[0]), json.loads(text)
+        version = int(names[-1].split(".")[0]) if names else 0
+        for name in reversed(names):
+            try:
+                return version, json.loads(fs.read_text(self.spark, f"{self._manifest_dir()}/{name}"))
+            except json.JSONDecodeError:
+                continue  # a stop cut this commit short, so the one before it holds
+        return version, dict(_EMPTY_STATE)
 
     def _commit(self, version: int, state: dict) -> None:
-        # Creating the file fails if another commit took this version.
-        fs.create_text(self.spark, f"{self._manifest_dir()}/{version:08d}.json", json.dumps(state, sort_keys=True))
+        # The rename makes the whole text appear at once, and fails if another commit took this version.
+        final = f"{self._manifest_dir()}/{version:08d}.json"
+        draft = f"{self._manifest_dir()}/_{version:08d}-{uuid.uuid4().hex}"
+        fs.create_text(self.spark, draft, json.dumps(state, sort_keys=True))
+        if not fs.rename(self.spark, draft, final):
+            raise FileExistsError(f"could not commit {final}")
         self._known = (version, state)
 
     def committed_months(self) -> list[str]:
@@ -82,7 +88,7 @@ class HeatMapStore:
 
     # Reading.
     def _read_part(self, path: str | None) -> DataFrame:
-        if path is None or not fs.exists(self.spark, path):
+        if path is None:
             return self.spark.createDataFrame([], _FULL_SCHEMA)
         return self.spark.read.schema(_FULL_SCHEMA).parquet(path)
 

@@ -213,7 +213,7 @@ def payment_recode(spark: SparkSession, root: str) -> DataFrame:
     """Legacy payment labels with their recoded payment type."""
     raw = TB.read_table(spark, root, TB.YELLOW_LEGACY)
     src = R.raw_col(raw, "Payment_Type")
-    return raw.select(src.alias("Payment_Type"), R.payment_recode(src).alias("payment_type"))
+    return raw.select(src.alias("Payment_Type"), R.payment_recode(src).alias("payment_code"))
 
 
 def sample_trips(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -240,7 +240,7 @@ CAST_NULLABLE = """SELECT
 FROM green_trips"""
 
 PAYMENT_RECODE = """SELECT Payment_Type,
-  CAST(CASE WHEN Payment_Type IS NULL OR Payment_Type = 'N' THEN 5 END AS BIGINT) AS payment_type
+  CAST(CASE WHEN Payment_Type IS NULL OR Payment_Type = 'N' THEN 5 END AS BIGINT) AS payment_code
 FROM yellow_legacy_trips"""
 
 ENSURE_COLUMN = "SELECT *, CAST(0.0 AS DOUBLE) AS ehail_fee FROM yellow_trips"

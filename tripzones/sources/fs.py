@@ -52,3 +52,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The size of a file or folder and when it last changed, to tell whether its content is still the same."""
+    fs, p = _fs(spark, path)
+    changed = [st.getModificationTime() for st in [fs.getFileStatus(p), *fs.listStatus(p)]]
+    return fs.getContentSummary(p).getLength(), max(changed)

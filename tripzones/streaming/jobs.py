@@ -60,7 +60,8 @@ def _batch_writer(sink: str):
             return
         attempt = f"{sink}/_attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
         batch.write.parquet(attempt)
-        fs.rename(batch.sparkSession, attempt, final)
+        if not fs.rename(batch.sparkSession, attempt, final) and not fs.exists(batch.sparkSession, final):
+            raise OSError(f"could not move {attempt} to {final}")
 
     return write
 
