@@ -100,8 +100,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = 20_000, label:
             yield pa.record_batch([found, batch.column("label").cast(pa.int64())], ["features", "label"])
 
     rows = sample.mapInArrow(features, "features array<double>, label bigint").toPandas()
-    x = np.array(rows["features"].tolist(), float).reshape(len(rows), -1)
-    return fit_preferences(x if len(x) else np.empty((0, _WIDTH + 5)), rows["label"].to_numpy())
+    x = np.array(rows["features"].tolist(), float).reshape(len(rows), _WIDTH + 5)
+    return fit_preferences(x, rows["label"].to_numpy())
 
 
 def quality_score(model: QualityModel):
