@@ -117,3 +117,35 @@ def test_heat_map_result_table_is_the_same_after_writing_twice(spark, sf0001, sc
     assert content() == first
     assert len(first[1]) == heat.count()
     assert all(p.startswith("pickup_day=") for p in first[0])
+
+
+def test_heat_map_is_the_same_from_drifting_monthly_files(spark, sf0001, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tripzones.plans import jobs
+    from tripzones.sources import tables
+
+    whole, split = f"{scratch}/whole", f"{scratch}/split"
+    for root in (whole, split):
+        tables.read_table(spark, sf0001, tables.ZONE_GEOJSON).write.parquet(tables.table_path(root, tables.ZONE_GEOJSON))
+    for name in tables.TRIP_TABLES:
+        trips = tables.read_table(spark, sf0001, name)
+        trips = trips.where(F.col("source_month").isin("2009-03", "2010-04", "2019-01", "2019-02", "2023-05", "2023-06"))
+        trips.write.parquet(tables.table_path(whole, name))
+        # Every other month has its numbers as doubles, its names in lower case and its columns reversed.
+        drifted = trips.select(
+            *(F.col(f.name).cast("double" if isinstance(f.dataType, T.NumericType) else f.dataType).alias(f.name.lower()) for f in reversed(trips.schema.fields))
+        )
+        even = F.substring("source_month", 7, 1).cast("int") % 2 == 0
+        for kind, part in (("plain", trips.where(~even)), ("drifted", drifted.where(even))):
+            part.write.partitionBy("source_month").parquet(f"{scratch}/{kind}-{name}")
+            os.makedirs(tables.table_path(split, name), exist_ok=True)
+            for d in os.listdir(f"{scratch}/{kind}-{name}"):
+                if d.startswith("source_month="):
+                    os.rename(f"{scratch}/{kind}-{name}/{d}", f"{tables.table_path(split, name)}/any_tripdata_{d[13:]}.parquet")
+        months = lambda root: sorted(map(tuple, tables.read_table(spark, root, name).groupBy("source_month").count().collect()))
+        assert months(split) == months(whole) and len(months(whole)) >= 2
+    heat = lambda root: sorted(map(tuple, jobs.heat_map_daily(spark, root).collect()))
+    assert heat(split) == heat(whole) != []

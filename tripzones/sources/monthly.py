@@ -13,12 +13,16 @@ together, so the scan:
    ``try_cast``, dropping columns the target does not have;
 5. stacks the groups by name.
 
+Files without a ``source_month`` column take it from their name.
+
 Each group is a normal Parquet scan, so column pruning and filter pushdown
 still reach the files.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -29,6 +33,11 @@ from pyspark.sql import types as T
 from tripzones.operators.records import resolve
 from tripzones.sources import fs
 
+MONTH_FILE = r"_tripdata_(\d{4}-\d{2})\.parquet"
+
+# From narrow to wide: a column takes the widest type that any file gives it.
+WIDTHS = ["void", "boolean", "byte", "short", "integer", "long", "float", "double", "date", "timestamp_ntz", "timestamp", "string"]
+
 
 def month_range(first: str, last: str) -> list[str]:
     """Months ``yyyy-MM`` from ``first`` to ``last`` inclusive."""
@@ -56,6 +65,9 @@ def conform_to(df: DataFrame, target: T.StructType) -> DataFrame:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         elif df.schema[src].dataType == f.dataType:
             cols.append(F.col(f"`{src}`").alias(f.name))
+        elif isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)) and isinstance(df.schema[src].dataType, T.NumericType):
+            # An all-null column written as numbers; numbers can't be cast to times directly.
+            cols.append(F.col(f"`{src}`").cast("string").try_cast(f.dataType).alias(f.name))
         else:
             cols.append(F.col(f"`{src}`").try_cast(f.dataType).alias(f.name))
     return df.select(*cols)
@@ -76,6 +88,29 @@ def scan_monthly(
         if not fs.exists(spark, p):
             raise FileNotFoundError(f"monthly file missing: {p}")
 
+    return scan_files(spark, paths, target, max_threads)
+
+
+def month_files(spark: SparkSession, folder: str) -> list[str]:
+    """The monthly files in ``folder``, by name; none if it isn't such a folder."""
+    names = (n for n in fs.child_names(spark, folder) if re.search(f"{MONTH_FILE}$", n))
+    return [f"{folder.rstrip('/')}/{n}" for n in sorted(names)]
+
+
+def common_schema(schemas: list[T.StructType]) -> T.StructType:
+    """Every column that any of the files has, ignoring case, in the widest of its types, and ``source_month``."""
+    found: dict[str, T.StructField] = {}
+    for f in (f for schema in schemas for f in schema.fields):
+        held = found.setdefault(f.name.lower(), f)
+        if f.dataType != held.dataType and WIDTHS.index(f.dataType.typeName()) > WIDTHS.index(held.dataType.typeName()):
+            found[f.name.lower()] = T.StructField(held.name, f.dataType)
+    found.setdefault("source_month", T.StructField("source_month", T.StringType()))
+    return T.StructType(list(found.values()))
+
+
+def scan_files(spark: SparkSession, paths: list[str], target: T.StructType | None = None, max_threads: int = 16) -> DataFrame:
+    """All rows of monthly files as one table of ``target``'s shape (default: their common schema)."""
+
     def schema_of(p: str) -> str:
         return spark.read.parquet(p).schema.json()
 
@@ -84,5 +119,12 @@ def scan_monthly(
     groups: dict[str, list[str]] = {}
     for p, s in zip(paths, schemas):
         groups.setdefault(s, []).append(p)
-    frames = [conform_to(spark.read.parquet(*ps), target) for ps in groups.values()]
-    return reduce(DataFrame.unionByName, frames)
+    target = target or common_schema([T.StructType.fromJson(json.loads(s)) for s in groups])
+
+    def rows(files: list[str]) -> DataFrame:
+        df = spark.read.parquet(*files)
+        if resolve(df, "source_month") is None:
+            df = df.select("*", F.regexp_extract("_metadata.file_path", MONTH_FILE, 1).alias("source_month"))
+        return conform_to(df, target)
+
+    return reduce(DataFrame.unionByName, map(rows, groups.values()))

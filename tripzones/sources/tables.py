@@ -1,7 +1,8 @@
 """Access to a dataset root: one Parquet table (file or folder) per name.
 
 A root holds the four trip tables, the zone lookup and the zone GeoJSON
-documents. Paths may be local, HDFS or object-store URIs; the caller sets any
+documents. A trip table may also be a folder of monthly files
+``<service>_tripdata_<yyyy-MM>.parquet`` whose schemas drift. Paths may be local, HDFS or object-store URIs; the caller sets any
 filesystem credentials on the session.
 """
 
@@ -9,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripzones.sources import monthly
+
 YELLOW = "yellow_trips"
 YELLOW_LEGACY = "yellow_legacy_trips"
 GREEN = "green_trips"
@@ -24,8 +27,10 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` under ``root`` as Parquet."""
-    return spark.read.parquet(table_path(root, name))
+    """Read table ``name`` under ``root``: a Parquet table, or monthly trip files brought to one schema."""
+    path = table_path(root, name)
+    files = monthly.month_files(spark, path) if name in TRIP_TABLES else []
+    return monthly.scan_files(spark, files) if files else spark.read.parquet(path)
 
 
 class Tables:
