@@ -75,6 +75,24 @@ def trips_before(df: DataFrame, ts_col: str, cutoff: dt.datetime | str) -> DataF
     return df.where(F.col(ts_col) < F.timestamp_micros(F.lit(us)))
 
 
+def trips_between(df: DataFrame, ts_col: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows whose raw time lies on a UTC day from ``first`` to ``last``; null times go.
+
+    The column is compared with literals of its own type, so the predicate
+    reaches the Parquet scan. Well-formed text times sort like the times.
+    """
+
+    def midnight(day: dt.date) -> Column:
+        kind = df.schema[ts_col].dataType.typeName()
+        if kind == "string":
+            return F.lit(day.isoformat())
+        if kind == "timestamp_ntz":
+            return F.expr(f"TIMESTAMP_NTZ'{day} 00:00:00'")
+        return F.timestamp_micros(F.lit((day - dt.date(1970, 1, 1)).days * 86_400_000_000))
+
+    return df.where((F.col(ts_col) >= midnight(first)) & (F.col(ts_col) < midnight(last + dt.timedelta(days=1))))
+
+
 def with_legacy_zones(
     legacy: DataFrame, index: ZoneIndex, pickup: bool = True, dropoff: bool = True
 ) -> DataFrame:

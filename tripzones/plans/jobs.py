@@ -7,7 +7,9 @@ collected; the caller decides how to run or write the result.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from calendar import monthrange
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -522,11 +524,25 @@ def fare_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Next-day pickups per zone after the last source month, from the daily history."""
+    """Next-day pickups per zone after the last source month; only the days that count are read."""
     d = _data(spark, root)
     t = d.tables
     months = INC.source_months(t.yellow, t.yellow_legacy, t.green, t.fhv)
-    return M.zone_demand_forecast(d.combined_pickups(), (months[0], months[-1]))
+    year, month = map(int, months[-1].split("-"))
+    end = dt.date(year, month, monthrange(year, month)[1])
+
+    def recent(trips: DataFrame, time: str) -> DataFrame:
+        return TR.trips_between(trips, R.resolve(trips, time), end - dt.timedelta(days=M.FORECAST_DAYS - 1), end)
+
+    events = P.combined_pickups(
+        recent(t.yellow, "tpep_pickup_datetime"),
+        recent(t.yellow_legacy, "Trip_Pickup_DateTime"),
+        recent(t.green, "lpep_pickup_datetime"),
+        recent(t.fhv, "pickup_datetime"),
+        d.zone_index,
+    )
+    zones = t.zone_lookup.select(F.col("LocationID").alias("zone_id")).where("zone_id IS NOT NULL")
+    return M.zone_demand_forecast(events, (months[0], months[-1]), zones)
 
 
 def heat_map_incremental(spark: SparkSession, root: str) -> DataFrame:
