@@ -221,17 +221,18 @@ def conform(
     a null in a ``required`` field fails the job with an error naming it.
     """
     required_set = {r.lower() for r in (required or [])}
-    cols, complete = [], F.lit(True)
+    cols, checks = [], []
     for f in fields:
         expr = field_expr(df, f, payment_labels)
         if strict and f.name.lower() in required_set:
             error = F.raise_error(F.lit(f"null value in non-optional field {f.name}")).cast("boolean")
-            complete = F.when(expr.isNull(), error).otherwise(complete)
+            checks.append((expr.isNull(), error))
         cols.append(expr.alias(f.name))
     for k in keep or []:
         src = resolve(df, k)
         cols.append(F.col(f"`{src}`").alias(k) if src else F.lit(None).cast("string").alias(k))
-    # A filter runs whatever columns are read later, so a count fails as well.
+    # The first null field in record order is named. A filter runs whatever columns are read later, so a count fails as well.
+    complete = reduce(lambda rest, check: F.when(*check).otherwise(rest), reversed(checks), F.lit(True))
     return (df.where(complete) if strict and required_set else df).select(*cols)
 
 
