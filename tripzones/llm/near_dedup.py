@@ -29,6 +29,8 @@ LISTED, LEFT_OUT = 24, 6
 LEADERS = 3
 # Estimates from 64 hashes stay within this of the true similarity but for one pair in ten million.
 MARGIN = 0.3
+# Shingles of a block of texts that are compared with another block in one task; a short text counts as 100.
+BLOCK_SHINGLES = 150_000
 
 
 def sketch_column(width: int):
@@ -73,7 +75,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     described = docs.select(F.col(id_column).alias("id"), sketch_column(width)(text_column).alias("s"))
     described = tables.store(described.select("id", "s.*"), "sketches")
     classes = (
-        described.where("shingles > 0 AND id IS NOT NULL").groupBy("mark").agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch"))
+        described.where("shingles > 0 AND id IS NOT NULL").groupBy("mark").agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch"), F.any_value("shingles").alias("shingles"))
     )
     classes = tables.store(classes, "classes")
     lists = tables.store(_lists(classes), "lists")
@@ -83,9 +85,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     nodes = lists.select(F.col("id").alias("node")).distinct()
     pairs = tables.store(_leader_pairs(lists), "leader-pairs")
     links = tables.store(_confirm(pairs, classes, texts, width, percent), "leader-links")
-    members = tables.store(lists.join(connected_components(nodes, links).withColumnRenamed("node", "id"), "id"), "members")
-    others = tables.store(_open_pairs(members).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
-    links = links.unionByName(_confirm(others, classes, texts, width, percent))
+    joined = connected_components(nodes, links).withColumnRenamed("node", "id")
+    members = tables.store(_unfinished(lists).join(joined, "id").join(classes.select("id", F.greatest("shingles", F.lit(100)).alias("shingles")), "id"), "members")
+    links = links.unionByName(_open_links(members, texts, width, percent))
     labels = connected_components(nodes, tables.store(links, "links"))
     return (
         described.join(classes.select("mark", F.col("id").alias("first")), "mark", "left")
@@ -107,28 +109,104 @@ def _lists(classes: DataFrame) -> DataFrame:
     return kept.withColumn("held", F.collect_list("value").over(W.partitionBy("id"))).select("value", "id", "held")
 
 
+def _leaders(lists: DataFrame) -> DataFrame:
+    """``value, leaders, members``: a few members of each list, drawn by hash, and how many it has."""
+    draws = [F.min(F.struct(F.xxhash64("id", F.lit(k)), "id")).alias(f"l{k}") for k in range(LEADERS)]
+    drawn = lists.groupBy("value").agg(F.count("*").alias("members"), *draws)
+    return drawn.select("value", F.array_distinct(F.array(*(f"l{k}.id" for k in range(LEADERS)))).alias("leaders"), "members")
+
+
+def _unfinished(lists: DataFrame) -> DataFrame:
+    """The lists in which two or more members were no leaders, so that not all pairs are compared yet."""
+    return lists.join(_leaders(lists).where(F.col("members") - F.size("leaders") > 1).select("value"), "value", "left_semi")
+
+
 def _leader_pairs(lists: DataFrame) -> DataFrame:
     """Each class with the leaders of its lists: few pairs, which join most of a large group of copies."""
-    draws = [F.min(F.struct(F.xxhash64("id", F.lit(k)), "id")).alias(f"l{k}") for k in range(LEADERS)]
-    leaders = lists.groupBy("value").agg(*draws).select("value", F.array(*(f"l{k}.id" for k in range(LEADERS))).alias("leaders"))
-    led = lists.join(leaders, "value").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
+    led = lists.join(_leaders(lists), "value").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("leaders"))).alias("leaders"))
     pairs = led.select("id", F.explode("leaders").alias("leader")).where("id != leader")
     return pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """Every pair of a list that isn't joined yet, made only in the list of the smallest hash that both are under.
+def _open_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between a list's components: all members outside its largest one are compared with the rest.
 
-    Members of a list's largest component are only paired with those outside it.
+    A list is cut into blocks of bounded text, and each pair of blocks is a task of its own, so every
+    text travels once for a block and not once for a pair.
     """
-    sizes = members.groupBy("value", "component").count()
-    largest = sizes.groupBy("value").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
-    largest = largest.where("components > 1").select("value", F.col("top.component").alias("largest"))
-    one, other = members.join(largest, "value").where("component != largest").alias("r"), members.alias("m")
-    apart = (F.col("r.value") == F.col("m.value")) & (F.col("r.component") != F.col("m.component"))
-    once = (F.col("m.component") == F.col("r.largest")) | (F.col("r.id") < F.col("m.id"))
-    here = F.array_min(F.array_intersect("r.held", "m.held")) == F.col("r.value")
-    return one.join(other, apart & once & here).select(F.least("r.id", "m.id").alias("a"), F.greatest("r.id", "m.id").alias("b")).distinct()
+    sizes = members.groupBy("value", "component").agg(F.count("*").alias("count"), F.sum("shingles").alias("total"))
+    top = F.max(F.struct("count", "component", "total"))
+    lists = sizes.groupBy("value").agg(top.alias("top"), F.count("*").alias("components"), F.sum("total").alias("total"))
+    blocks = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
+    lists = lists.where("components > 1").select(
+        "value", F.col("top.component").alias("largest"), blocks(F.col("total") - F.col("top.total")).alias("rows"), blocks(F.col("total")).alias("columns")
+    )
+    parts = members.join(lists, "value").withColumn("outside", F.expr("component != largest")).join(texts, "id")
+    place = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    carried = ["id", "component", "outside", "held", "text"]
+    rows = parts.where("outside").select("value", place("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("left"), *carried)
+    columns = parts.select("value", every("rows").alias("row"), place("columns").alias("column"), F.lit(False).alias("left"), *carried)
+    compare = lambda block: _block_links(block, width, percent)
+    # A fixed number of partitions, for the work of a block is more than its size tells.
+    count = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = rows.unionByName(columns).repartition(count, "value", "row", "column").groupBy("value", "row", "column")
+    return pairs.applyInArrow(compare, "a bigint, b bigint")
+
+
+def _block_links(block: pa.Table, width: int, percent: int) -> pa.Table:
+    """One link for each member on the left and each other component that it is similar to."""
+    block = block.combine_chunks()
+    value, left = block["value"][0].as_py(), block["left"].to_numpy()
+    ids, components, outside = (block[name].to_numpy() for name in ("id", "component", "outside"))
+    sets = [found for chunk in block["text"].chunks for found in shingle_sets(chunk, width)]
+    held = block["held"].combine_chunks()
+    earlier = [h[h < value] for h in np.split(held.flatten().to_numpy(), np.cumsum(held.value_lengths().to_numpy())[:-1])]
+    right = np.flatnonzero(~left)
+    if not len(right):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    lengths = np.array([len(sets[k]) for k in right])
+    starts = np.cumsum(lengths) - lengths
+    shingles = np.concatenate([sets[k] for k in right])
+    sketches = np.full((len(right), KEPT), np.iinfo(np.uint64).max)
+    for n, k in enumerate(right):
+        sketches[n, : len(sets[k])] = sets[k][:KEPT]
+    met, owner = np.concatenate([earlier[k] for k in right]), np.repeat(np.arange(len(right)), [len(earlier[k]) for k in right])
+    order = np.argsort(met, kind="stable")
+    met, owner = met[order], owner[order]
+    links = []
+    for k in np.flatnonzero(left):
+        open_ = (components[right] != components[k]) & (~outside[right] | (ids[right] > ids[k]))
+        # A pair that shares a smaller hash is compared in that hash's list.
+        for first, last in zip(np.searchsorted(met, earlier[k]), np.searchsorted(met, earlier[k], "right")):
+            open_[owner[first:last]] = False
+        rest = np.flatnonzero(open_)
+        rest = rest[_estimates(sets[k][:KEPT], len(sets[k]), sketches[rest], lengths[rest]) >= percent / 100 - MARGIN]
+        if not len(rest):
+            continue
+        if len(rest) * 4 > len(right):
+            common = np.add.reduceat(_within(shingles, sets[k]), starts)[rest]
+        else:
+            common = np.array([_within(sets[right[n]], sets[k]).sum() for n in rest])
+        alike = rest[100 * common >= percent * (len(sets[k]) + lengths[rest] - common)]
+        for n in alike[np.unique(components[right[alike]], return_index=True)[1]]:
+            links.append(sorted((int(ids[k]), int(ids[right[n]]))))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """1 for each value that the ordered array holds, else 0."""
+    return (ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values).astype(np.int64)
+
+
+def _estimates(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The share of common values among the ``KEPT`` smallest of each union; ``others`` has a sketch in each row."""
+    before = np.searchsorted(one, others)
+    common = one[np.minimum(before, len(one) - 1)] == others
+    common &= np.arange(KEPT) < sizes[:, None]
+    rank = np.arange(KEPT) + before - (np.cumsum(common, axis=1) - common)
+    union = np.minimum(KEPT, np.minimum(size, KEPT) + np.minimum(sizes, KEPT) - common.sum(axis=1))
+    return (common & (rank < KEPT)).sum(axis=1) / union
 
 
 def _confirm(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
