@@ -26,6 +26,16 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def linked(sets):
+    """The smallest id that each set reaches over links of at least three quarters."""
+    group = {i: i for i in sets}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            old, new = max(group[a], group[b]), min(group[a], group[b])
+            group = {i: new if g == old else g for i, g in group.items()}
+    return group
+
+
 def test_near_duplicates_match_brute_force(table):
     rng = random.Random(3)
     rows = [*ODD[:-1]]
@@ -35,17 +45,25 @@ def test_near_duplicates_match_brute_force(table):
             changed = [w if rng.random() > 0.02 * k else "changed" for w in words]
             rows.append((10 * i + k, " ".join(changed)))
     sets = {i: shingles(t) for i, t in rows}
-    group = {i: i for i in sets}
-    for a, b in itertools.combinations(sorted(sets), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-            old, new = max(group[a], group[b]), min(group[a], group[b])
-            group = {i: new if g == old else g for i, g in group.items()}
+    group = linked(sets)
     got = near_dedup.near_duplicates(table(rows + rows[:2] + ODD[-1:], DOCS)).collect()
     assert len(got) == len(rows) + 3
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == {i: (len(s), group[i]) for i, s in sets.items()}
     assert near_dedup.near_duplicates(table([], DOCS)).count() == 0
 
 
+def test_loosely_related_texts_match_brute_force(table, monkeypatch):
+    """One text with more and more words changed: some copies are linked, others only share passages with them."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+    rng = random.Random(5)
+    words = sentences(rng, 12).split()
+    rows = [(i, " ".join(w if rng.random() > i % 12 / 200 else f"changed{rng.random()}" for w in words)) for i in range(80)]
+    expected = linked({i: shingles(t) for i, t in rows})
+    assert 5 < len(set(expected.values())) < 75
+    got = near_dedup.near_duplicates(table(rows, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected
+
+
 def test_repeated_passages_stay_once(table):
     rng = random.Random(4)
     passage = sentences(rng, 8)

@@ -75,7 +75,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     described = docs.select(F.col(id_column).alias("id"), sketch_column(width)(text_column).alias("s"))
     described = tables.store(described.select("id", "s.*"), "sketches")
     classes = (
-        described.where("shingles > 0 AND id IS NOT NULL").groupBy("mark").agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch"), F.any_value("shingles").alias("shingles"))
+        described.where("shingles > 0 AND id IS NOT NULL")
+        .groupBy("mark")
+        .agg(F.min("id").alias("id"), F.any_value("sketch").alias("sketch"), F.any_value("shingles").alias("shingles"))
     )
     classes = tables.store(classes, "classes")
     lists = tables.store(_lists(classes), "lists")
@@ -86,7 +88,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pairs = tables.store(_leader_pairs(lists), "leader-pairs")
     links = tables.store(_confirm(pairs, classes, texts, width, percent), "leader-links")
     joined = connected_components(nodes, links).withColumnRenamed("node", "id")
-    members = tables.store(_unfinished(lists).join(joined, "id").join(classes.select("id", F.greatest("shingles", F.lit(100)).alias("shingles")), "id"), "members")
+    weights = classes.groupBy("id").agg(F.greatest(F.max("shingles"), F.lit(100)).alias("shingles"))
+    members = tables.store(_unfinished(lists).join(joined, "id").join(weights, "id"), "members")
     links = links.unionByName(_open_links(members, texts, width, percent))
     labels = connected_components(nodes, tables.store(links, "links"))
     return (
@@ -151,7 +154,8 @@ def _open_links(members: DataFrame, texts: DataFrame, width: int, percent: int)
     # A fixed number of partitions, for the work of a block is more than its size tells.
     count = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = rows.unionByName(columns).repartition(count, "value", "row", "column").groupBy("value", "row", "column")
-    return pairs.applyInArrow(compare, "a bigint, b bigint")
+    kind = members.schema["id"].dataType.simpleString()
+    return pairs.applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def _block_links(block: pa.Table, width: int, percent: int) -> pa.Table:
@@ -159,12 +163,13 @@ def _block_links(block: pa.Table, width: int, percent: int) -> pa.Table:
     block = block.combine_chunks()
     value, left = block["value"][0].as_py(), block["left"].to_numpy()
     ids, components, outside = (block[name].to_numpy() for name in ("id", "component", "outside"))
-    sets = [found for chunk in block["text"].chunks for found in shingle_sets(chunk, width)]
+    sets = [shingles for chunk in block["text"].chunks for shingles in shingle_sets(chunk, width)]
     held = block["held"].combine_chunks()
     earlier = [h[h < value] for h in np.split(held.flatten().to_numpy(), np.cumsum(held.value_lengths().to_numpy())[:-1])]
+    found = lambda links: pa.table({name: pa.array([link[n] for link in links], block["id"].type) for n, name in enumerate("ab")})
     right = np.flatnonzero(~left)
     if not len(right):
-        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        return found([])
     lengths = np.array([len(sets[k]) for k in right])
     starts = np.cumsum(lengths) - lengths
     shingles = np.concatenate([sets[k] for k in right])
@@ -190,8 +195,8 @@ def _block_links(block: pa.Table, width: int, percent: int) -> pa.Table:
             common = np.array([_within(sets[right[n]], sets[k]).sum() for n in rest])
         alike = rest[100 * common >= percent * (len(sets[k]) + lengths[rest] - common)]
         for n in alike[np.unique(components[right[alike]], return_index=True)[1]]:
-            links.append(sorted((int(ids[k]), int(ids[right[n]]))))
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+            links.append(sorted((ids[k], ids[right[n]])))
+    return found(links)
 
 
 def _within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
