@@ -20,7 +20,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages that occur earlier; those with nothing left go."""
-    cut = line_dedup.drop_repeated_lines(docs)
+    # Stored, so that each text is cut once and not again for every use below.
+    cut = tables.store(line_dedup.drop_repeated_lines(docs), "cut-texts")
     changed = F.col("removed_chars") > 0
     kept = cut.where(~changed | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
