@@ -80,6 +80,18 @@ def test_repeated_passages_stay_once(table):
     assert line_dedup.drop_repeated_lines(table([], DOCS)).count() == 0
 
 
+def test_passages_go_whatever_stands_around_earlier_lines(table):
+    rng = random.Random(14)
+    lines = [sentences(rng, 1) for _ in range(10)]
+    # Every two neighbouring lines also stand in an older text, between other lines.
+    older = [(i, " ".join([sentences(rng, 3), *lines[i : i + 2], sentences(rng, 3)])) for i in range(9)]
+    ends = [(sentences(rng, 2), sentences(rng, 2)) for _ in range(3)]
+    rows = older + [(20 + i, " ".join([a, *lines, b])) for i, (a, b) in enumerate(ends)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table(rows, DOCS)).collect()}
+    assert all(got[i] == text for i, text in rows[:10])
+    assert all(got[i].split() == " ".join(ends[i - 20]).split() for i in (21, 22))
+
+
 def test_benchmark_items_are_found(table, spark):
     rng = random.Random(5)
     items = [(i, sentences(rng, 3)) for i in range(12)] + [(50, None), (51, "")]

@@ -1,10 +1,10 @@
-"""Removing passages that occur earlier in the corpus, by winnowing over line hashes.
+"""Removing passages that occur earlier in the corpus, by hashes of short runs of lines.
 
 Texts are cut into lines: at line breaks and after punctuation, so a passage
-pasted into the middle of a paragraph still has lines of its own. Two lines in
-a row are hashed together, and of every few such hashes in a row the smallest
-is a fingerprint. Where a fingerprint has an earlier occurrence, the lines
-around both are compared to see how far the match goes.
+pasted into the middle of a paragraph still has lines of its own. From every
+line on, the shortest run with enough words is hashed, and the same up to every
+line. Any longer run is made up of these, so a passage occurs earlier just when
+they do, wherever that is and whatever stands around it there.
 """
 
 from __future__ import annotations
@@ -13,63 +13,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tripzones.llm import tables
-
 # After a line break, or after one blank that follows punctuation.
-LINE_END = r"(?<=\n)|(?<=[.,;:!?][ \t])"
-BREAK = r"\n|[.,;:!?][ \t]"
+LINE_END = r"(?<=\n)|(?<=[.,;:!?]\s)"
+BREAK = r"\n|[.,;:!?]\s"
 """The same places, taking the break out of the lines, which is quicker."""
-WINDOW = 4
-"""A run of five lines always holds a fingerprint: the smallest of four hashes of two lines each."""
-REACH = WINDOW + 1
-"""Lines compared on either side: as far as the next fingerprint can be."""
-
-
-def _equal_ahead(one: str, other: str) -> Column:
-    """How many elements two arrays have in common before the first difference."""
-    different = F.array_position(F.zip_with(one, other, lambda x, y: ~F.coalesce(x == y, F.lit(False))), True)
-    return F.when(different > 0, different - 1).otherwise(F.size(one)).cast("int")
+FEW = 8
+"""Lines in which most runs have enough words; only the others look further."""
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """``key, place, hash, before, after``: each fingerprint of a text and the line hashes next to it, nearest first.
+def short_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """``key, hash, start, end``: the runs of lines that have ``min_words`` words but not without their first or last line.
 
-    ``docs`` has ``key`` and ``text``. Places count from 1. A text of one line has that line as its fingerprint.
+    ``docs`` has ``key`` and ``text``. Lines count from 1. Blank lines and the kind and number of blanks between words
+    make no difference to the hash.
     """
-    hashed = docs.select("key", F.transform(F.split("text", BREAK), lambda x: F.xxhash64(x)).alias("lines"))
-    count = F.greatest(F.size("lines") - 1, F.lit(1))
-    pairs = F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.get("lines", i - 1), F.get("lines", i)))
-    paired = hashed.select("key", "lines", pairs.alias("pairs"), F.greatest(count - WINDOW + 1, F.lit(1)).alias("windows"))
-    near = lambda i: F.slice("pairs", i, WINDOW)
-    smallest = F.transform(F.sequence(F.lit(1), "windows"), lambda i: (F.array_position(near(i), F.array_min(near(i))) + i - 1).cast("int"))
-    chosen = paired.select("key", "lines", "pairs", F.explode(F.array_distinct(smallest)).alias("place"))
-    first = F.greatest(F.col("place") - REACH, F.lit(1))
-    short = lambda lines: F.transform(lines, lambda x: x.bitwiseAND(0x7FFFFFFF).cast("int"))
-    return chosen.select(
-        "key",
-        "place",
-        F.expr("pairs[place - 1]").alias("hash"),
-        short(F.reverse(F.slice("lines", first, F.col("place") - first))).alias("before"),
-        short(F.slice("lines", F.col("place") + 2, REACH)).alias("after"),
+    words = docs.select("key", F.transform(F.split("text", BREAK), lambda x: F.array_remove(F.split(x, r"\s+"), "")).alias("words"))
+    hashed = words.select("key", F.transform("words", lambda w: F.xxhash64(w)).alias("all_hashes"), F.transform("words", lambda w: F.size(w)).alias("all_sizes"))
+    filled = lambda values: F.filter(values, lambda _, i: F.get("all_sizes", i) > 0)
+    places = F.sequence(F.lit(1), F.size("all_sizes"))
+    lines = hashed.select("key", filled("all_hashes").alias("hashes"), filled("all_sizes").alias("sizes"), filled(places).alias("places"))
+
+    # Lines taken in the upper half of a number, their words in the lower one.
+    total = lambda taken: taken.bitwiseAND(0xFFFFFFFF)
+    take = lambda i, most: F.aggregate(
+        F.slice("sizes", i + 1, most), F.lit(0).cast("long"), lambda taken, n: F.when(total(taken) < min_words, taken + n + (1 << 32)).otherwise(taken)
     )
+    lines = lines.withColumn("taken", F.transform("sizes", lambda _, i: take(i, FEW)))
+    lines = lines.withColumn("taken", F.transform("taken", lambda t, i: F.when(total(t) < min_words, take(i, max(min_words, 1))).otherwise(t)))
+    enough = F.filter("taken", lambda t: total(t) >= min_words)
+    lines = lines.withColumn("last", F.transform(enough, lambda t, i: i + F.shiftright(t, 32).cast("int")))
 
+    def runs(last: Column, i: Column) -> Column:
+        """From line ``i`` to the first with enough words, and on to where the next line's run ends."""
+        until = F.greatest(last, F.coalesce(F.get("last", i + 1) - 1, F.size("sizes")))
+        run = lambda j: F.struct(F.xxhash64(F.slice("hashes", i + 1, j - i)).alias("hash"), F.get("places", i).alias("start"), F.get("places", j - 1).alias("end"))
+        return F.transform(F.sequence(last, until), run)
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``key, runs``: for each text the runs of lines (``start``, ``end``) that occur before, in order and apart.
+    return lines.select("key", F.inline(F.flatten(F.transform("last", runs))))
 
-    Most fingerprints occur once, so their first places are found without the
-    lines around them, which only travel for the others.
-    """
-    here = F.struct("key", "place")
-    found = fingerprints(docs)
-    first = found.groupBy("hash").agg(F.min(here).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    matched = tables.store(found.join(first, "hash"), "matched-lines")
-    source = matched.where(F.col("first") == here).select("hash", F.col("before").alias("_before"), F.col("after").alias("_after"))
-    spans = matched.where(F.col("first") < here).join(source, "hash").select(
-        "key",
-        (F.col("place") - _equal_ahead("before", "_before")).alias("start"),
-        (F.col("place") + 1 + _equal_ahead("after", "_after")).alias("end"),
-    ).distinct()
+
+def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """``key, runs``: for each text the runs of lines (``start``, ``end``) that occur before, in order and apart."""
+    # Rows that repeat a key have equal ranks, so a document isn't its own copy.
+    earlier = F.rank().over(W.partitionBy("hash").orderBy("key", "start", "end"))
+    spans = short_runs(docs, min_words).withColumn("rank", earlier).where("rank > 1").select("key", "start", "end")
     before = W.partitionBy("key").orderBy("start", "end")
     apart = F.col("start") > F.coalesce(F.max("end").over(before.rowsBetween(W.unboundedPreceding, -1)), F.lit(-1)) + 1
     runs = spans.withColumn("new", apart.cast("int")).withColumn("run", F.sum("new").over(before))
@@ -80,26 +67,25 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_words: int = 30, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the runs of lines that occur earlier, and ``removed_runs`` and ``removed_chars`` for each row.
 
-    Earlier means in a text with a smaller id, or before in the same text. Only
-    runs of ``min_words`` words or more go; every removed line has an equal one
-    that stays. All rows and columns stay, a text may become empty. Null texts
-    stay null, texts with a null id stay whole, and rows that repeat both id
-    and text count as one document.
+    Earlier means in a text with a smaller id, or before in the same text. All
+    runs of ``min_words`` words or more go, and no shorter ones; every removed
+    line has an equal one that stays, up to blanks and the mark at its end. All
+    rows and columns stay, a text may become empty. Null texts stay null, texts
+    with a null id stay whole, and rows that repeat both id and text count as
+    one document.
     """
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
-    runs = repeated_runs(docs.where(F.length(text_column) > 0).select(key.alias("key"), F.col(text_column).alias("text")))
+    runs = repeated_runs(docs.where(F.length(text_column) > 0).select(key.alias("key"), F.col(text_column).alias("text")), min_words)
     runs = runs.select(F.col("key.id").alias("_id"), F.col("key.text").alias("_hash"), F.col("runs").alias("_runs"))
     own = docs.drop("removed_runs", "removed_chars").withColumns({"_id": F.col(id_column), "_hash": F.xxhash64(text_column)})
     joined = own.join(runs, ["_id", "_hash"], "left").withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split(text_column, LINE_END)))
 
-    words = lambda r: F.size(F.filter(F.split(F.array_join(F.slice("_lines", r["start"], r["end"] - r["start"] + 1), ""), r"\s+"), lambda w: w != ""))
-    long = joined.withColumn("_runs", F.filter("_runs", lambda r: words(r) >= min_words))
     after = lambda i: F.when(i == 0, 1).otherwise(F.get("_runs", i - 1)["end"] + 1)
     until = lambda i: F.coalesce(F.get("_runs", i)["start"], F.size("_lines") + 1)
     kept = F.transform(F.sequence(F.lit(0), F.size("_runs")), lambda i: F.array_join(F.slice("_lines", after(i), F.greatest(until(i) - after(i), F.lit(0))), ""))
     text = F.when(F.size("_runs") > 0, F.array_join(kept, "")).otherwise(F.col(text_column))
     size = F.length(text_column)
-    cut = long.withColumn("_text", text).select(
+    cut = joined.withColumn("_text", text).select(
         *[F.col("_text").alias(c) if c == text_column else F.col(c) for c in docs.drop("removed_runs", "removed_chars").columns],
         F.coalesce(F.greatest(F.size("_runs"), F.lit(0)), F.lit(0)).alias("removed_runs"),
         F.coalesce(size - F.length("_text"), F.lit(0)).alias("removed_chars"),
