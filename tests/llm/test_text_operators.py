@@ -92,6 +92,17 @@ def test_passages_go_whatever_stands_around_earlier_lines(table):
     assert all(got[i].split() == " ".join(ends[i - 20]).split() for i in (21, 22))
 
 
+def test_passages_of_few_lines_or_other_blanks_go(table):
+    rng = random.Random(15)
+    long, lines = [[sentences(rng, 1, words) for _ in range(n)] for words, n in ((25, 2), (12, 6))]
+    spaced = "\r\n\r\n  ".join(line.replace(" ", "  ") for line in lines)
+    ends = [(sentences(rng, 2), sentences(rng, 2)) for _ in range(4)]
+    rows = [(i, f"{a} {m} {b}") for i, ((a, b), m) in enumerate(zip(ends, [" ".join(long), " ".join(lines), " ".join(long), spaced]))]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table(rows, DOCS)).collect()}
+    assert all(got[i] == text for i, text in rows[:2])
+    assert all(got[i].split() == " ".join(ends[i]).split() for i in (2, 3))
+
+
 def test_benchmark_items_are_found(table, spark):
     rng = random.Random(5)
     items = [(i, sentences(rng, 3)) for i in range(12)] + [(50, None), (51, "")]
