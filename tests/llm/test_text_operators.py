@@ -218,6 +218,17 @@ def test_loose_mentions_follow_well_formed_ones(table):
     assert not any(v for k, v in got.items() if k != 1)
 
 
+def test_all_repeats_of_a_loose_mention_are_found(table):
+    # Made-up numbers.
+    filler = " and then nothing else was said about it for quite a long while in the whole of that office"
+    texts = {n: f"Call +1 555 010 2485{filler}" + f", 555 010 2485{filler}" * n for n in (1, 2, 3, 40)}
+    texts[50] = f"555 010 2485{filler}, " * 5 + "+1 555 010 2485"
+    docs = table([*texts.items(), *((100 + i, f"Order 555 01{i} 2000 is late.") for i in range(10, 90))], DOCS)
+    found = docs.select("doc_id", personal_data.personal_data(personal_data.fit_mentions(docs))("text").alias("s"))
+    got = {r.doc_id: [s.kind for s in r.s if not s.known] for r in found.collect()}
+    assert {i: kinds for i, kinds in got.items() if kinds} == {i: ["phone"] * (5 if i == 50 else i) for i in texts}
+
+
 def test_queries_cover_whole_tables(spark, data_dir):
     docs = tables.read(spark, f"{data_dir}/odd", "documents").count()
     for query in (queries.quality_scores, queries.toxicity_scores, queries.personal_data_spans, queries.unrepeated_texts):

@@ -4,8 +4,9 @@ Patterns find well-formed e-mail addresses, IP addresses, card and phone
 numbers. The same address or number often returns in a looser form that no
 pattern admits, such as a phone number without its plus sign. In the field every
 possible mention is a node: neighbours in the text share a potential, and so do
-mentions with the same digits or letters anywhere in the document. Loopy message
-passing then carries the label of a well-formed mention to its other forms.
+mentions with the same digits or letters anywhere in the document: each with the
+one before it, and loose ones also with a well-formed one. Loopy message passing
+then carries the label of a well-formed mention to its other forms.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
+CERTAIN = -1e9
+"""Log potential of the labels that a well-formed mention doesn't have; no number of loose ones outweighs it."""
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -111,7 +114,7 @@ class MentionField:
 
     def label(self, nodes: list[tuple[str, int]], edges: list[tuple[int, int, bool]], rounds: int = 10) -> np.ndarray:
         """The chances of each node's labels; nodes are ``shape, known kind or -1``, edges join two of them, true if alike."""
-        own = np.array([self.shapes.get(s, np.zeros(NONE + 1)) if k < 0 else np.where(np.arange(NONE + 1) == k, 0.0, -50.0) for s, k in nodes])
+        own = np.array([self.shapes.get(s, np.zeros(NONE + 1)) if k < 0 else np.where(np.arange(NONE + 1) == k, 0.0, CERTAIN) for s, k in nodes])
         if not edges:
             return np.exp(own - np.logaddexp.reduce(own, 1)[:, None])
         one, other, similar = map(np.array, zip(*edges))
@@ -185,17 +188,25 @@ def personal_data(model: MentionField, near: int = 60, least: float = 0.8):
             out.append([{"kind": KINDS[k], "start": a, "end": b, "known": True} for k, a, b in known])
             if len(known) == len(every) or not known:
                 continue  # nothing to decide, or nothing to learn it from
+            likes = [likeness(text[a:b]) for _, a, b in every]
+            formed = {like: len(nodes) + n for n, ((k, _, _), like) in enumerate(zip(every, likes)) if k >= 0}
             seen: dict[str, int] = {}
-            for n, (k, a, b) in enumerate(every):
-                node, like = len(nodes), likeness(text[a:b])
+            alike: set[tuple[int, int]] = set()
+            for n, ((k, a, b), like) in enumerate(zip(every, likes)):
+                node = len(nodes)
                 if n and a - every[n - 1][2] <= near:
                     edges.append((node - 1, node, False))
-                if len(like) >= 7 and like in seen:
-                    edges.append((seen[like], node, True))
+                if len(like) >= 7:
+                    if like in seen:
+                        alike.add((seen[like], node))
+                    if k < 0 and like in formed:
+                        # Directly too, for a chain of loose mentions loses the label on its way.
+                        alike.add((min(node, formed[like]), max(node, formed[like])))
                 seen[like] = node
                 nodes.append((shape(text[a:b]), k))
                 if k < 0:
                     loose.append((row, node, a, b))
+            edges += [(one, other, True) for one, other in sorted(alike)]
         if loose:
             chances = model.label(nodes, edges)
             for row, node, a, b in loose:
