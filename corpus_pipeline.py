@@ -28,9 +28,18 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    copies = near_dedup.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest id, or one without an id where none has any.
+
+    Rows that repeat an id are copies only if their texts are alike too. Of
+    texts without words, one stays for each id.
+    """
+    # Numbers of their own tell rows apart that share an id or have none; stored, so that they stay the same.
+    rows = tables.store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    groups = near_dedup.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id", F.xxhash64("text").alias("hash")), "_row")
+    wordless = F.col("n_shingles") == 0
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "hash", "_row")).alias("first")
+    kept = groups.groupBy(F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id"))).agg(first)
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tripzones.llm import chat, decontaminate, line_dedup, near_dedup, packing, personal_data, quality, queries, search, tables, toxicity, warc
 
 DOCS = "doc_id long, text string"
@@ -64,6 +65,20 @@ def test_loosely_related_texts_match_brute_force(table, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == expected
 
 
+def test_one_row_of_each_group_of_copies_stays(table, spark):
+    rng = random.Random(16)
+    a, b, c, d, e = (sentences(rng, 6) for _ in range(5))
+    near = lambda text: f"{text} More."
+    # Rows that repeat everything, copies without an id, and one id with two texts.
+    rows = [(1, a), (1, a), (2, near(a)), (None, a), (3, b), (None, near(b)), (None, c), (None, c), (None, near(c))]
+    rows += [(4, d), (2, e), (5, None), (5, None), (6, " "), (7, "")]
+    got = corpus_pipeline.keep_first_copies(spark, table(rows, DOCS), "")
+    kept = collections.Counter((r.doc_id, r.text) for r in got.collect())
+    copies = [kept.pop((None, text), 0) for text in (c, near(c))]
+    assert sum(copies) == 1
+    assert kept == collections.Counter([(1, a), (3, b), (4, d), (2, e), (5, None), (6, " "), (7, "")])
+
+
 def test_repeated_passages_stay_once(table):
     rng = random.Random(4)
     passage = sentences(rng, 8)
