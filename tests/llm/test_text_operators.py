@@ -244,6 +244,19 @@ def test_all_repeats_of_a_loose_mention_are_found(table):
     assert {i: kinds for i, kinds in got.items() if kinds} == {i: ["phone"] * (5 if i == 50 else i) for i in texts}
 
 
+def test_close_repeats_and_other_numbers_lose_no_mention(table):
+    # Made-up numbers; each of the others stands only once.
+    other = (f"{n % 900 + 100} {n}" for n in itertools.count(2000))
+    texts = {n: "Call +1 555 010 2485" + ", 555 010 2485" * n for n in (5, 60)}
+    texts |= {100 + n: f"+1 555 010 2485, 555 {next(other)}" + "".join(f", 555 010 2485, 555 {next(other)}" for _ in range(n)) for n in (1, 5, 60)}
+    # Elsewhere numbers of either kind stand among their like, which speaks against a mention among other numbers.
+    lists = [", ".join(f"{sign}555 {next(other)}" for _ in range(9)) for sign in ("", "+1 ") for _ in range(200)]
+    docs = table([*texts.items(), *enumerate(lists, 1000)], DOCS)
+    found = docs.select("doc_id", personal_data.personal_data(personal_data.fit_mentions(docs))("text").alias("s"))
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.s if not s.known] for r in found.where("doc_id < 1000").collect()}
+    assert got == {i: ["555 010 2485"] * (i % 100) for i in texts}
+
+
 def test_queries_cover_whole_tables(spark, data_dir):
     docs = tables.read(spark, f"{data_dir}/odd", "documents").count()
     for query in (queries.quality_scores, queries.toxicity_scores, queries.personal_data_spans, queries.unrepeated_texts):

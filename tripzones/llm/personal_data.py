@@ -4,9 +4,9 @@ Patterns find well-formed e-mail addresses, IP addresses, card and phone
 numbers. The same address or number often returns in a looser form that no
 pattern admits, such as a phone number without its plus sign. In the field every
 possible mention is a node: neighbours in the text share a potential, and so do
-mentions with the same digits or letters anywhere in the document: each with the
-one before it, and loose ones also with a well-formed one. Loopy message passing
-then carries the label of a well-formed mention to its other forms.
+mentions with the same digits or letters anywhere in the document: each loose one
+with a well-formed one, or with the one before it where none is well-formed. Loopy
+message passing then carries the label of a well-formed mention to its other forms.
 """
 
 from __future__ import annotations
@@ -170,7 +170,8 @@ def fit_mentions(docs: DataFrame, text_column: str = "text", near: int = 60) ->
     logs = {s: np.clip(np.log(n / n.sum()), -3, 0) for s, n in shapes.items()}
     share = follows / follows.sum()
     follows = np.clip(np.log(share / np.outer(share.sum(1), share.sum(0))), -1, 1)
-    return MentionField(logs, follows, np.where(np.eye(NONE + 1, dtype=bool), 6.0, 0.0))
+    # A mention's shape weighs up to 3 against a label and each of two neighbours up to 2, which is less.
+    return MentionField(logs, follows, np.where(np.eye(NONE + 1, dtype=bool), 9.0, 0.0))
 
 
 def personal_data(model: MentionField, near: int = 60, least: float = 0.8):
@@ -191,22 +192,18 @@ def personal_data(model: MentionField, near: int = 60, least: float = 0.8):
             likes = [likeness(text[a:b]) for _, a, b in every]
             formed = {like: len(nodes) + n for n, ((k, _, _), like) in enumerate(zip(every, likes)) if k >= 0}
             seen: dict[str, int] = {}
-            alike: set[tuple[int, int]] = set()
             for n, ((k, a, b), like) in enumerate(zip(every, likes)):
                 node = len(nodes)
                 if n and a - every[n - 1][2] <= near:
                     edges.append((node - 1, node, False))
-                if len(like) >= 7:
-                    if like in seen:
-                        alike.add((seen[like], node))
-                    if k < 0 and like in formed:
-                        # Directly too, for a chain of loose mentions loses the label on its way.
-                        alike.add((min(node, formed[like]), max(node, formed[like])))
+                # Not from one loose mention to the next if it can be helped, for many of them outweigh the well-formed one.
+                similar = formed.get(like, seen.get(like))
+                if k < 0 and len(like) >= 7 and similar is not None:
+                    edges.append((similar, node, True))
                 seen[like] = node
                 nodes.append((shape(text[a:b]), k))
                 if k < 0:
                     loose.append((row, node, a, b))
-            edges += [(one, other, True) for one, other in sorted(alike)]
         if loose:
             chances = model.label(nodes, edges)
             for row, node, a, b in loose:
