@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -130,6 +131,17 @@ def test_benchmark_items_are_found(table, spark):
     assert decontaminate.find_items(table(docs, DOCS), bench.limit(0)).count() == 0
 
 
+def test_many_benchmark_items_need_little_memory(table):
+    rng = random.Random(17)
+    items = [(i, sentences(rng, 4)) for i in range(1500)]
+    docs = table([(i, text) for i, text in items[:20]], DOCS)
+    tracemalloc.start()
+    index = decontaminate.build_index(docs, items, 8, "text")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(index.passages) * len(index.vocabulary) * 8 > 200e6 > 2 * peak
+
+
 def test_sequences_hold_every_id_once(table):
     rng = random.Random(6)
     rows = [(i, sentences(rng, rng.randint(1, 90))) for i in range(60)]

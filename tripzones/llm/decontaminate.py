@@ -79,14 +79,29 @@ def document_counts(docs: DataFrame, vocabulary: np.ndarray, text_column: str) -
     return total
 
 
-def randomised_svd(spark, matrix: np.ndarray, rank: int) -> np.ndarray:
-    """The ``rank`` leading right singular vectors, one column each, from products that partitions sum up."""
-    rank = min(rank, *matrix.shape)
-    rows = spark.sparkContext.parallelize(np.array_split(matrix, max(1, len(matrix) // 256)))
-    basis = np.random.default_rng(11).standard_normal((matrix.shape[1], min(rank + 16, matrix.shape[1])))
+def latent_rows(words: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Products of sparse rows with a basis; each row has its words' positions and their weights, padded with weight 0."""
+    return np.einsum("nk,nkr->nr", weights, basis[words])
+
+
+def randomised_svd(spark, chunks: list[tuple[np.ndarray, np.ndarray]], width: int, rank: int) -> np.ndarray:
+    """The ``rank`` leading right singular vectors, one column each, from products that partitions sum up.
+
+    The matrix has ``width`` columns and comes in chunks of sparse rows.
+    """
+    rank = min(rank, width, sum(len(words) for words, _ in chunks))
+    rows = spark.sparkContext.parallelize(chunks)
+
+    def squared(parts: Iterator[tuple[np.ndarray, np.ndarray]], basis: np.ndarray) -> Iterator[np.ndarray]:
+        total = np.zeros(basis.shape)
+        for words, weights in parts:
+            np.add.at(total, words, weights[:, :, None] * latent_rows(words, weights, basis)[:, None])
+        yield total
+
+    basis = np.random.default_rng(11).standard_normal((width, min(rank + 16, width)))
     for _ in range(3):
-        basis, _ = np.linalg.qr(rows.map(lambda a, q=basis: a.T @ (a @ q)).treeReduce(np.add))
-    small = rows.map(lambda a, q=basis: (a @ q).T @ (a @ q)).treeReduce(np.add)
+        basis, _ = np.linalg.qr(rows.mapPartitions(lambda parts, q=basis: squared(parts, q)).treeReduce(np.add))
+    small = rows.map(lambda chunk, q=basis: (y := latent_rows(*chunk, q)).T @ y).treeReduce(np.add)
     values, turn = np.linalg.eigh(small)
     return basis @ turn[:, np.argsort(-values)[:rank]]
 
@@ -110,13 +125,19 @@ def build_index(docs: DataFrame, items: list[tuple], rank: int, text_column: str
     passages = [lookup(vocabulary, parts[p][s : s + 2 * BLOCK]) for p, s in begins]
     for ids in passages:
         kept[ids[np.argsort(-weight[ids], kind="stable")[:rarest]]] = True
-    matrix = np.zeros((len(passages), len(vocabulary)))
+    # Sparse rows, for passages times vocabulary would be far larger than the items.
+    words, weights = np.zeros((len(passages), 2 * BLOCK), np.int64), np.zeros((len(passages), 2 * BLOCK))
     for row, ids in enumerate(passages):
-        np.add.at(matrix[row], ids, weight[ids])
-    vectors = randomised_svd(docs.sparkSession, matrix[:, kept], rank) if len(matrix) else np.zeros((0, 1))
-    latent = matrix[:, kept] @ vectors
+        held, times = np.unique(ids, return_counts=True)
+        words[row, : len(held)], weights[row, : len(held)] = held, times * weight[held]
+    norms = np.linalg.norm(weights, axis=1, keepdims=True)
+    weights *= kept[words]
+    words = np.where(kept[words], np.cumsum(kept)[words] - 1, 0)
+    chunks = [(words[a : a + 256], weights[a : a + 256]) for a in range(0, len(passages), 256)]
+    vectors = randomised_svd(docs.sparkSession, chunks, int(kept.sum()), rank) if chunks else np.zeros((0, 1))
+    latent = np.concatenate([np.zeros((0, vectors.shape[1])), *(latent_rows(*chunk, vectors) for chunk in chunks)])
     # An exact copy reaches 1 even where most of the passage's words are too common to have a latent vector.
-    latent *= np.linalg.norm(matrix, axis=1, keepdims=True) / np.maximum((latent**2).sum(1, keepdims=True), 1e-9)
+    latent *= norms / np.maximum((latent**2).sum(1, keepdims=True), 1e-9)
     table = np.zeros((len(vocabulary), vectors.shape[1]), np.float32)
     table[kept] = vectors * weight[kept][:, None]
     padded = np.zeros((len(parts), PART), np.uint64)
