@@ -149,3 +149,17 @@ def test_heat_map_is_the_same_from_drifting_monthly_files(spark, sf0001, scratch
         assert months(split) == months(whole) and len(months(whole)) >= 2
     heat = lambda root: sorted(map(tuple, jobs.heat_map_daily(spark, root).collect()))
     assert heat(split) == heat(whole) != []
+
+
+def test_files_of_any_name_are_read_beside_monthly_ones(spark, scratch):
+    from tripzones.sources import tables
+
+    folder = tables.table_path(scratch, tables.YELLOW)
+    write_month(spark, folder, "2023-01", "SELECT 1L AS VendorID")
+    write_month(spark, folder, "2023-02_fixed", "SELECT 2.0D AS vendorid")
+    spark.sql("SELECT 3L AS VendorID, '2023-03' AS source_month").write.parquet(f"{folder}/part-00000.parquet")
+    spark.sql("SELECT 4L AS VendorID").write.parquet(f"{folder}/source_month=2023-04")
+    spark.sql("SELECT 5L AS VendorID").write.parquet(f"{folder}/more.parquet")
+    spark.sql("SELECT 6L AS VendorID").write.parquet(f"{folder}/_temporary")
+    got = tables.read_table(spark, scratch, tables.YELLOW).select("VendorID", "source_month").collect()
+    assert sorted(map(tuple, got)) == [(1, "2023-01"), (2, "2023-02"), (3, "2023-03"), (4, "2023-04"), (5, None)]

@@ -13,7 +13,8 @@ together, so the scan:
    ``try_cast``, dropping columns the target does not have;
 5. stacks the groups by name.
 
-Files without a ``source_month`` column take it from their name.
+Files without a ``source_month`` column take it from their name; it is null
+where the name has no month.
 
 Each group is a normal Parquet scan, so column pruning and filter pushdown
 still reach the files.
@@ -33,7 +34,9 @@ from pyspark.sql import types as T
 from tripzones.operators.records import resolve
 from tripzones.sources import fs
 
-MONTH_FILE = r"_tripdata_(\d{4}-\d{2})\.parquet"
+MONTH_FILE = r"_tripdata_\d{4}-\d{2}\.parquet$"
+MONTH = r"(?:_tripdata_|source_month=)(\d{4}-\d{2})"
+"""The month in a path, also where more follows it."""
 
 # From narrow to wide: a column takes the widest type that any file gives it.
 WIDTHS = ["void", "boolean", "byte", "short", "integer", "long", "float", "double", "date", "timestamp_ntz", "timestamp", "string"]
@@ -92,9 +95,9 @@ def scan_monthly(
 
 
 def month_files(spark: SparkSession, folder: str) -> list[str]:
-    """The monthly files in ``folder``, by name; none if it isn't such a folder."""
-    names = (n for n in fs.child_names(spark, folder) if re.search(f"{MONTH_FILE}$", n))
-    return [f"{folder.rstrip('/')}/{n}" for n in sorted(names)]
+    """All files in a folder that holds monthly ones, whatever the others are called; none if it isn't such a folder."""
+    names = [n for n in sorted(fs.child_names(spark, folder)) if not n.startswith((".", "_"))]
+    return [f"{folder.rstrip('/')}/{n}" for n in names] if any(re.search(MONTH_FILE, n) for n in names) else []
 
 
 def common_schema(schemas: list[T.StructType]) -> T.StructType:
@@ -124,7 +127,7 @@ def scan_files(spark: SparkSession, paths: list[str], target: T.StructType | Non
     def rows(files: list[str]) -> DataFrame:
         df = spark.read.parquet(*files)
         if resolve(df, "source_month") is None:
-            df = df.select("*", F.regexp_extract("_metadata.file_path", MONTH_FILE, 1).alias("source_month"))
+            df = df.select("*", F.nullif(F.regexp_extract("_metadata.file_path", MONTH, 1), F.lit("")).alias("source_month"))
         return conform_to(df, target)
 
     return reduce(DataFrame.unionByName, map(rows, groups.values()))

@@ -2,7 +2,8 @@
 
 A root holds the four trip tables, the zone lookup and the zone GeoJSON
 documents. A trip table may also be a folder of monthly files
-``<service>_tripdata_<yyyy-MM>.parquet`` whose schemas drift. Paths may be local, HDFS or object-store URIs; the caller sets any
+``<service>_tripdata_<yyyy-MM>.parquet`` whose schemas drift; other files there
+are read with them. Paths may be local, HDFS or object-store URIs; the caller sets any
 filesystem credentials on the session.
 """
 
