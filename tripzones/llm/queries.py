@@ -9,7 +9,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripzones.llm import chat, decontaminate, line_dedup, near_dedup, packing, personal_data, quality, search, tables, toxicity, warc
+from tripzones.llm import (
+    chat,
+    decontaminate,
+    line_dedup,
+    near_dedup,
+    packing,
+    personal_data,
+    quality,
+    ranking,
+    search,
+    tables,
+    toxicity,
+    urls,
+    warc,
+    whitening,
+)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -118,3 +133,44 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     known = F.filter("all", lambda s: s["known"])
     count = lambda kind: F.size(F.filter(known, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(text(known), 256).alias("base_sha256"), text("all").alias("spans"))
+
+
+# Which sites to read: none under net/ but English ones of example.net, and French ones of org/.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to keep each page by its address, and the rule that says so."""
+    pages = tables.read(spark, root, "pages")
+    return pages.select("page_id", urls.judge_url(SITE_RULES)("url").alias("_judged")).select("page_id", "_judged.*")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings along the four directions in which they vary most, one row per vector and component.
+
+    ``deviation`` is the exact squared distance from the mean, times the
+    squared number of different vectors; null if it doesn't fit in 64 bits.
+    """
+    rows = tables.read(spark, root, "embeddings").where(search.usable("embedding"))
+    whitened, model, error = whitening.whiten_vectors(rows.select("vec_id", search.quantise("embedding", 256).alias("vector")))
+    # (n * x - S)^2 summed as n^2 * x.x - 2n * x.S + S.S: only three steps need wide numbers.
+    exact = lambda number: F.lit(str(number)).cast("decimal(38,0)")
+    dot = lambda other: F.aggregate(F.zip_with("vector", other, F.try_multiply), F.lit(0).cast("long"), F.try_add).cast("decimal(20,0)")
+    sums = F.array(*[F.lit(str(s)).try_cast("long") for s in model.sums])
+    wide = dot(F.col("vector")) * exact(model.count**2) - dot(sums) * exact(2 * model.count) + exact(sum(s * s for s in model.sums))
+    shares = F.array(*[F.lit(x) for x in model.explained]).cast("array<double>")
+    rows = whitened.select("vec_id", wide.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("_place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("_place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "_place").alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return ranking.rank_documents(tables.read(spark, root, "benchmark"), tables.read(spark, root, "documents"))
