@@ -12,6 +12,7 @@ from tripzones.functions.timefn import parse_strict_time, utc_micros
 from tripzones.operators import records as R
 from tripzones.operators.graph import connected_components
 from tripzones.plans.incremental import HeatMapStore
+from tripzones.sources.commits import CommitLog
 
 
 def test_components_that_have_not_settled_are_an_error(spark):
@@ -48,11 +49,20 @@ def test_strict_records_fail_whatever_is_read(spark):
 
 
 def test_commit_cut_short_leaves_the_one_before(spark, scratch):
-    store = HeatMapStore(spark, scratch)
-    store._commit(1, {"base": None, "deltas": [], "months": ["2020-01"], "contrib": {}})
-    with open(f"{scratch}/{store._manifest_dir().rstrip('/').rpartition('/')[2]}/00000002.json", "w"):
-        pass
+    months = lambda *m: {"base": None, "deltas": [], "months": list(m), "contrib": {}}
+    HeatMapStore(spark, scratch).log.commit(months("2020-01"))
+    with open(f"{scratch}/_manifest/00000002.json", "w") as f:
+        f.write('{"base": nu')
     again = HeatMapStore(spark, scratch)
     assert again.committed_months() == ["2020-01"]
-    again._commit(again.latest()[0] + 1, {**again.latest()[1], "months": ["2020-01", "2020-02"]})
+    again.log.commit(months("2020-01", "2020-02"))
     assert HeatMapStore(spark, scratch).committed_months() == ["2020-01", "2020-02"]
+
+
+def test_second_writer_of_a_state_fails(spark, scratch):
+    one, other = CommitLog(spark, scratch, {}), CommitLog(spark, scratch, {})
+    assert one.latest() == other.latest() == (0, {})
+    one.commit({"a": 1})
+    with pytest.raises(FileExistsError, match="00000001.json"):
+        other.commit({"a": 2})
+    assert CommitLog(spark, scratch, {}).latest() == (1, {"a": 1})

@@ -15,17 +15,14 @@ commit it equals the heat map over the committed months. Every
 new base table. Keys left without pickups are deleted, keys whose passengers
 sum to zero stay.
 
-New data folders are written before the next manifest file is created, and a
-manifest file is never replaced, so the manifest is the only commit point: a
-job stopped mid-way leaves uncommitted folders that are ignored, a restart
-skips committed months and redoes the rest. All merges are grouped
+New data folders are written before the manifest file that names them, which is
+the only commit point: a job stopped mid-way leaves uncommitted folders that
+are ignored, a restart skips committed months and redoes the rest. All merges are grouped
 aggregates over tables bounded by zones x days, never by trips.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +32,7 @@ from tripzones.operators import pickups as P
 from tripzones.operators.pickups import bucket_pickups
 from tripzones.plans.context import TripData
 from tripzones.session import work_folder
-from tripzones.sources import fs
+from tripzones.sources.commits import CommitLog, new_part
 
 KEYS = ["zone_id", "pickup_ts"]
 
@@ -51,40 +48,10 @@ class HeatMapStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.compact_every = compact_every
-        self._known: tuple[int, dict] | None = None
-
-    # Manifest log.
-    def _manifest_dir(self) -> str:
-        return f"{self.folder}/_manifest"
-
-    def latest(self) -> tuple[int, dict]:
-        """The newest committed version and state (listed once, then tracked)."""
-        if self._known is not None:
-            return self._known
-        self._known = self._list_latest()
-        return self._known
-
-    def _list_latest(self) -> tuple[int, dict]:
-        names = sorted(n for n in fs.child_names(self.spark, self._manifest_dir()) if n.endswith(".json"))
-        version = int(names[-1].split(".")[0]) if names else 0
-        for name in reversed(names):
-            try:
-                return version, json.loads(fs.read_text(self.spark, f"{self._manifest_dir()}/{name}"))
-            except json.JSONDecodeError:
-                continue  # a stop cut this commit short, so the one before it holds
-        return version, dict(_EMPTY_STATE)
-
-    def _commit(self, version: int, state: dict) -> None:
-        # The rename makes the whole text appear at once, and fails if another commit took this version.
-        final = f"{self._manifest_dir()}/{version:08d}.json"
-        draft = f"{self._manifest_dir()}/_{version:08d}-{uuid.uuid4().hex}"
-        fs.create_text(self.spark, draft, json.dumps(state, sort_keys=True))
-        if not fs.rename(self.spark, draft, final):
-            raise FileExistsError(f"could not commit {final}")
-        self._known = (version, state)
+        self.log = CommitLog(spark, f"{self.folder}/_manifest", _EMPTY_STATE)
 
     def committed_months(self) -> list[str]:
-        return self.latest()[1]["months"]
+        return self.log.latest()[1]["months"]
 
     # Reading.
     def _read_part(self, path: str | None) -> DataFrame:
@@ -110,17 +77,17 @@ class HeatMapStore:
 
     def read(self) -> DataFrame:
         """The current table: ``zone_id, pickup_ts, passenger_count``."""
-        return self._merged(self.latest()[1]).select(*KEYS, "passenger_count")
+        return self._merged(self.log.latest()[1]).select(*KEYS, "passenger_count")
 
     # Updates.
     def compact(self) -> None:
         """Fold the committed deltas into a new base table."""
-        version, state = self.latest()
+        state = self.log.latest()[1]
         if not state["deltas"]:
             return
-        table = f"{self.folder}/table-{uuid.uuid4().hex[:12]}"
+        table = new_part(self.folder, "table-")
         self._merged(state).write.parquet(table)
-        self._commit(version + 1, {**state, "base": table, "deltas": []})
+        self.log.commit({**state, "base": table, "deltas": []})
 
     def replace_months(self, partial_paths: dict[str, str], compact: bool | None = None) -> None:
         """Commit new contributions, one folder of partial sums per source month.
@@ -128,7 +95,7 @@ class HeatMapStore:
         A month already stored is replaced: its old contribution is
         subtracted and the new one added.
         """
-        version, state = self.latest()
+        state = self.log.latest()[1]
         deltas = list(state["deltas"])
         contrib = dict(state["contrib"])
         for m in sorted(partial_paths):
@@ -142,7 +109,7 @@ class HeatMapStore:
             "deltas": deltas,
             "contrib": contrib,
         }
-        self._commit(version + 1, new_state)
+        self.log.commit(new_state)
         if compact or (compact is None and len(deltas) >= self.compact_every):
             self.compact()
 
@@ -158,7 +125,7 @@ def monthly_partials(events: DataFrame, unit: str = "day") -> DataFrame:
 
 def stage_partials(events: DataFrame, folder: str, months: list[str], unit: str = "day") -> dict[str, str]:
     """Write per-month partial sums of ``events`` in one job; returns each month's folder."""
-    staged = f"{folder.rstrip('/')}/contrib-{uuid.uuid4().hex[:12]}"
+    staged = new_part(folder, "contrib-")
     # One task per month writes that month's folder: a month's partial sums are
     # bounded by zones x days, so no task gets more than that.
     partials = monthly_partials(events.where(F.col("source_month").isin(months)), unit)
@@ -222,7 +189,7 @@ def build_store(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 def heat_map_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the daily heat map in a new store under the session's work folder."""
-    folder = f"{work_folder(spark)}/heat-map-store-{uuid.uuid4().hex[:12]}"
+    folder = new_part(work_folder(spark), "heat-map-store-")
     return maintain_heat_map(spark, root, folder)
 
 

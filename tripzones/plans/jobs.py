@@ -18,9 +18,11 @@ from pyspark.sql import types as T
 from tripzones.functions import casts
 from tripzones.operators import ends as E
 from tripzones.operators import exports as X
+from tripzones.operators import fleet
 from tripzones.operators import graph as GR
 from tripzones.operators import grid as G
 from tripzones.operators import heatmap as H
+from tripzones.operators import map_layers
 from tripzones.operators import models as M
 from tripzones.operators import pickups as P
 from tripzones.operators import popularity as POP
@@ -30,12 +32,15 @@ from tripzones.operators import sketches as SK
 from tripzones.operators import stats as S
 from tripzones.operators import trips as TR
 from tripzones.operators.columns import ensure_columns
+from tripzones.operators.uniform import uniform_trips
 from tripzones.operators.zones import assign_zone, feature_edges
 from tripzones.plans import incremental as INC
 from tripzones.functions.timefn import utc_date
 from tripzones.plans.context import TripData
 from tripzones.session import work_folder
 from tripzones.sources import tables as TB
+from tripzones.sources.commits import new_part
+from tripzones.sources.geojson import parse_zone_features
 from tripzones.sources.sinks import read_result, write_result
 
 # The pickup cutoff the project's own for-hire run used.
@@ -301,6 +306,18 @@ def assign_dropoff_zone(spark: SparkSession, root: str) -> DataFrame:
                        "DOLocationID", TR.DROPOFF_FALLBACK)
 
 
+def zone_map_layer(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The heat map as one GeoJSON document per year under ``<folder>/layers/year=<year>``, and its features as rows."""
+    folder = folder or new_part(work_folder(spark), "zone-map-")
+    # Stored, so that the trips are read once for the years, the documents and the rows.
+    write_result(map_layers.yearly_passengers(heat_map_daily(spark, root)), f"{folder}/passengers")
+    passengers = read_result(spark, f"{folder}/passengers")
+    features = parse_zone_features(TB.read_table(spark, root, TB.ZONE_GEOJSON), as_text=True)
+    layers = map_layers.map_layers(features, passengers)
+    map_layers.write_layers(layers, f"{folder}/layers")
+    return layers
+
+
 def legacy_zone_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How legacy pickups spread over zones, with each zone's share."""
     return S.zone_share(assign_pickup_zone(spark, root), "PULocationID")
@@ -435,6 +452,25 @@ def airport_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
     return S.airport_trips_monthly(t.yellow, t.green, t.fhv, t.zone_lookup)
 
 
+# Vehicles -------------------------------------------------------------------
+
+
+def trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """The most trips under way at once, per service and UTC day."""
+    t = TB.Tables(spark, root)
+    return fleet.trips_in_progress(uniform_trips(t.yellow, t.yellow_legacy, t.green, t.fhv))
+
+
+def shareable_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that started within five minutes of another one between the same zones, per service and month.
+
+    Rows of one table that are equal in every column are one trip.
+    """
+    d = _data(spark, root)
+    raw = [TR.dedup_rows(d.tables.read(name)) for name in TB.TRIP_TABLES]
+    return fleet.shareable_trips(uniform_trips(*raw, index=d.zone_index))
+
+
 # Quality reports ------------------------------------------------------------
 
 

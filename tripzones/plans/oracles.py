@@ -157,6 +157,73 @@ unpivoted AS (
   SELECT 'dropoff', do_, ts FROM ends WHERE do_ IS NOT NULL
 )"""
 
+# All trips in one shape: the raw text of a legacy time that doesn't parse becomes null.
+UNIFORM_TRIPS_CTE = f"""
+{TRIP_ENDS_CTE},
+uniform AS (
+  SELECT 'yellow' AS service, source_month, tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts,
+    PULocationID AS pu_zone, DOLocationID AS do_zone,
+    CASE WHEN passenger_count IS NULL THEN 0 ELSE TRY_CAST(trunc(passenger_count) AS INTEGER) END AS passenger_count,
+    trip_distance, total_amount
+  FROM yellow_trips
+  UNION ALL
+  SELECT 'yellow', source_month, {legacy_ts('Trip_Pickup_DateTime')}, {legacy_ts('Trip_Dropoff_DateTime')}, pu_zone, do_zone,
+    CASE WHEN Passenger_Count IS NULL THEN 0 ELSE TRY_CAST(Passenger_Count AS INTEGER) END, Trip_Distance, Total_Amt
+  FROM legacy_zoned
+  UNION ALL
+  SELECT 'green', source_month, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID,
+    TRY_CAST(trunc(passenger_count) AS INTEGER), trip_distance, total_amount
+  FROM green_trips
+  UNION ALL
+  SELECT 'fhv', source_month, pickup_datetime, dropOff_datetime, TRY_CAST(trunc(PUlocationID) AS BIGINT),
+    TRY_CAST(trunc(DOlocationID) AS BIGINT), NULL, NULL, NULL
+  FROM fhv_trips
+)"""
+
+TRIP_ARCHIVE = f"WITH {UNIFORM_TRIPS_CTE} SELECT * FROM uniform"
+
+# At every start, and at every midnight during a trip, all trips under way are counted anew.
+TRIPS_IN_PROGRESS = f"""WITH {UNIFORM_TRIPS_CTE},
+timed AS (
+  SELECT service, pickup_ts AS s, dropoff_ts AS e FROM uniform
+  WHERE dropoff_ts > pickup_ts AND dropoff_ts <= pickup_ts + INTERVAL 24 HOUR
+),
+instants AS (
+  SELECT service, s AS moment FROM timed UNION SELECT service, date_trunc('day', e) FROM timed WHERE date_trunc('day', e) BETWEEN s AND e
+),
+counts AS (
+  SELECT i.service, i.moment, count(*) AS n FROM instants i JOIN timed t ON i.service = t.service AND t.s <= i.moment AND i.moment < t.e GROUP BY ALL
+)
+SELECT service, CAST(moment AS DATE) AS day, max(n) AS peak, min_by(moment, (-n, moment)) AS peak_ts FROM counts GROUP BY ALL"""
+
+# Each different row of a table is a trip; all pairs of trips between the same zones are compared.
+SHAREABLE_TRIPS = f"""WITH {ZONE_EDGES_CTE},
+y AS (SELECT DISTINCT * FROM yellow_trips),
+l AS (SELECT DISTINCT * FROM yellow_legacy_trips),
+g AS (SELECT DISTINCT * FROM green_trips),
+f AS (SELECT DISTINCT * FROM fhv_trips),
+{zone_of_points_cte('pz', 'SELECT Start_Lon AS x, Start_Lat AS y FROM l')},
+{zone_of_points_cte('dz', 'SELECT coalesce(End_Lon, 0.0) AS x, coalesce(End_Lat, 0.0) AS y FROM l')},
+trips AS (
+  SELECT row_number() OVER () AS id, * FROM (
+    SELECT 'yellow' AS service, PULocationID AS pu, DOLocationID AS do_, tpep_pickup_datetime AS ts FROM y
+    UNION ALL
+    SELECT 'yellow', coalesce(pz.zone, 264), coalesce(dz.zone, 265), {legacy_ts('Trip_Pickup_DateTime')}
+    FROM l LEFT JOIN pz ON Start_Lon = pz.x AND Start_Lat = pz.y LEFT JOIN dz ON coalesce(End_Lon, 0.0) = dz.x AND coalesce(End_Lat, 0.0) = dz.y
+    UNION ALL
+    SELECT 'green', PULocationID, DOLocationID, lpep_pickup_datetime FROM g
+    UNION ALL
+    SELECT 'fhv', TRY_CAST(trunc(PUlocationID) AS BIGINT), TRY_CAST(trunc(DOlocationID) AS BIGINT), pickup_datetime FROM f
+  ) WHERE ts IS NOT NULL
+),
+shared AS (
+  SELECT DISTINCT a.id FROM trips a JOIN trips b ON a.service = b.service AND a.pu = b.pu AND a.do_ = b.do_ AND a.id <> b.id
+    AND b.ts BETWEEN a.ts - INTERVAL 300 SECOND AND a.ts + INTERVAL 300 SECOND
+  WHERE a.pu NOT IN (264, 265) AND a.do_ NOT IN (264, 265)
+)
+SELECT service, strftime(ts, '%Y-%m') AS pickup_month, count(*) AS trips, count(shared.id) AS shareable, count(shared.id) / count(*) AS share
+FROM trips LEFT JOIN shared USING (id) GROUP BY ALL"""
+
 YELLOW_CLEAN_SELECT = """
   coalesce(Airport_fee, 0.0) AS Airport_fee,
   coalesce(congestion_surcharge, 0.0) AS congestion_surcharge,
@@ -647,6 +714,9 @@ BY_QUERY = {
     "heat_map_by_service": HEAT_MAP_BY_SERVICE,
     "heat_map_preview": HEAT_MAP_PREVIEW,
     "combined_pickups": COMBINED_PICKUPS,
+    "trip_archive": TRIP_ARCHIVE,
+    "trips_in_progress": TRIPS_IN_PROGRESS,
+    "shareable_trips": SHAREABLE_TRIPS,
 }
 
 

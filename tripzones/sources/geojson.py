@@ -65,13 +65,14 @@ def _typed_property(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
-def parse_zone_features(documents: DataFrame, body_col: str = "body") -> DataFrame:
+def parse_zone_features(documents: DataFrame, body_col: str = "body", as_text: bool = False) -> DataFrame:
     """One row per MultiPolygon feature of each GeoJSON document.
 
     Columns: ``feature_index`` (zero-based position among all features),
     ``shape_area``, ``objectid``, ``shape_leng``, ``location_id``, ``zone``,
     ``borough`` and ``geometry`` (polygons, rings, positions, then
-    longitude and latitude).
+    longitude and latitude). ``as_text`` adds ``coordinates``, the same
+    positions as JSON text, with every number's value as in the document.
     """
     doc = F.from_json(F.col(body_col), _DOCUMENT_SCHEMA, {"mode": "FAILFAST"})
     feats = documents.select(F.posexplode(doc["features"]).alias("feature_index", "f"))
@@ -86,6 +87,7 @@ def parse_zone_features(documents: DataFrame, body_col: str = "body") -> DataFra
         F.from_json(F.col("f.geometry.coordinates"), MULTIPOLYGON, {"mode": "FAILFAST"}).alias(
             "geometry"
         ),
+        *([F.col("f.geometry.coordinates").alias("coordinates")] if as_text else []),
     )
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -55,8 +56,15 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
-def monthly_paths(folder: str, service: str, first: str, last: str) -> list[str]:
-    return [f"{folder.rstrip('/')}/{service}_tripdata_{m}.parquet" for m in month_range(first, last)]
+def month_path(folder: str, service: str, month: str) -> str:
+    return f"{folder.rstrip('/')}/{service}_tripdata_{month}.parquet"
+
+
+def require_files(spark: SparkSession, paths: Iterable[str]) -> None:
+    """An error that names the first of ``paths`` that isn't there."""
+    for p in paths:
+        if not fs.exists(spark, p):
+            raise FileNotFoundError(f"monthly file missing: {p}")
 
 
 def conform_to(df: DataFrame, target: T.StructType) -> DataFrame:
@@ -86,11 +94,8 @@ def scan_monthly(
     max_threads: int = 16,
 ) -> DataFrame:
     """All rows of the monthly files in ``[first, last]`` as one table of ``target``'s shape."""
-    paths = monthly_paths(folder, service, first, last)
-    for p in paths:
-        if not fs.exists(spark, p):
-            raise FileNotFoundError(f"monthly file missing: {p}")
-
+    paths = [month_path(folder, service, m) for m in month_range(first, last)]
+    require_files(spark, paths)
     return scan_files(spark, paths, target, max_threads)
 
 
@@ -105,6 +110,9 @@ def common_schema(schemas: list[T.StructType]) -> T.StructType:
     found: dict[str, T.StructField] = {}
     for f in (f for schema in schemas for f in schema.fields):
         held = found.setdefault(f.name.lower(), f)
+        kinds = {f.dataType.typeName(), held.dataType.typeName()}
+        if f.dataType != held.dataType and not kinds <= set(WIDTHS):
+            raise TypeError(f"monthly files give column {held.name!r} types without a common one: {', '.join(sorted(kinds))}")
         if f.dataType != held.dataType and WIDTHS.index(f.dataType.typeName()) > WIDTHS.index(held.dataType.typeName()):
             found[f.name.lower()] = T.StructField(held.name, f.dataType)
     found.setdefault("source_month", T.StructField("source_month", T.StringType()))

@@ -6,13 +6,9 @@ its last committed batch. ``trigger(availableNow=True)`` processes whatever
 has arrived, in several batches, and stops; run it on a schedule or use a
 processing-time trigger for a long-running job.
 
-Aggregating jobs write each batch's updated groups to
-``<sink>/batch_id=<n>`` with ``foreachBatch``. A batch replayed after a
-failure finds its folder committed and writes nothing, so the sink is
-exactly-once; the current table is the last written value of each key
-(``read_latest``). No watermark
-is set: late rows are never dropped, at the cost of state that grows with the
-number of keys (use the RocksDB state store provider at scale).
+Aggregating jobs keep each group's newest values in an ``UpdatedTable``. No
+watermark is set: late rows are never dropped, at the cost of state that grows
+with the number of keys (use the RocksDB state store provider at scale).
 """
 
 from __future__ import annotations
@@ -21,15 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import uuid
-
 from tripzones.functions.casts import cast_or_zero
 from tripzones.functions.timefn import month_text, to_utc_instant
 from tripzones.operators import records as R
 from tripzones.operators.popularity import rank_desc
 from tripzones.operators.trips import DROPOFF_FALLBACK, PICKUP_FALLBACK
 from tripzones.operators.zones import ZoneIndex, assign_zone
-from tripzones.sources import fs
+from tripzones.streaming.updated import UpdatedTable
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 12) -> DataFrame:
@@ -45,32 +39,12 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     )
 
 
-def _batch_writer(sink: str):
-    """Write each batch once: into a private folder, then moved into place.
-
-    A batch that is replayed after a restart finds its folder already in
-    place and writes nothing, so output is exactly-once without deleting
-    anything. An attempt cut short stays under ``_attempts`` (ignored by
-    readers, since names starting with ``_`` are hidden).
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        final = f"{sink}/batch_id={batch_id}"
-        if fs.exists(batch.sparkSession, final):
-            return
-        attempt = f"{sink}/_attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
-        batch.write.parquet(attempt)
-        if not fs.rename(batch.sparkSession, attempt, final) and not fs.exists(batch.sparkSession, final):
-            raise OSError(f"could not move {attempt} to {final}")
-
-    return write
-
-
-def run_update_query(updates: DataFrame, sink: str, checkpoint: str) -> None:
-    """Run an aggregating stream to completion, writing updated groups per batch."""
+def run_update_query(updates: DataFrame, sink: str, checkpoint: str, keys: list[str]) -> DataFrame:
+    """Run an aggregating stream over what has arrived; returns the current table, one row for each of ``keys``."""
+    table = UpdatedTable(updates.sparkSession, sink, keys, updates.schema)
     q = (
         updates.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(sink))
+        .foreachBatch(table.write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -78,15 +52,7 @@ def run_update_query(updates: DataFrame, sink: str, checkpoint: str) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-
-
-def read_latest(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current table: each key's values from the latest batch that wrote it."""
-    rows = spark.read.parquet(sink)
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    )
-    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    return table.read()
 
 
 def heat_map_stream(spark: SparkSession, folder: str, schema: T.StructType, sink: str, checkpoint: str) -> DataFrame:
@@ -101,8 +67,7 @@ def heat_map_stream(spark: SparkSession, folder: str, schema: T.StructType, sink
     updates = events.groupBy("zone_id", F.window("ts", "1 hour").alias("w")).agg(
         F.sum("passenger_count").cast("long").alias("passenger_count")
     ).select("zone_id", F.col("w.start").alias("pickup_ts"), "passenger_count")
-    run_update_query(updates, sink, checkpoint)
-    return read_latest(spark, sink, ["zone_id", "pickup_ts"], ["passenger_count"])
+    return run_update_query(updates, sink, checkpoint, ["zone_id", "pickup_ts"])
 
 
 def zone_popularity_stream(spark: SparkSession, folder: str, schema: T.StructType, sink: str, checkpoint: str) -> DataFrame:
@@ -112,8 +77,7 @@ def zone_popularity_stream(spark: SparkSession, folder: str, schema: T.StructTyp
         F.col("zone_id").isNotNull()
     )
     updates = zones.groupBy("zone_id").agg(F.count(F.lit(1)).alias("trips"))
-    run_update_query(updates, sink, checkpoint)
-    counts = read_latest(spark, sink, ["zone_id"], ["trips"])
+    counts = run_update_query(updates, sink, checkpoint, ["zone_id"])
     return rank_desc(counts, [], "trips").select("zone_id", "trips", "rank")
 
 
@@ -126,8 +90,7 @@ def late_arrival_stream(spark: SparkSession, folder: str, schema: T.StructType,
     updates = rows.groupBy("source_month").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late")
     )
-    run_update_query(updates, sink, checkpoint)
-    return read_latest(spark, sink, ["source_month"], ["rows", "late"])
+    return run_update_query(updates, sink, checkpoint, ["source_month"])
 
 
 def legacy_zone_assign_stream(
