@@ -62,9 +62,9 @@ def test_shareable_trips_equal_comparing_all_pairs(spark):
 
 
 def test_no_task_gets_a_whole_service_or_zone_pair(spark):
-    """Windows over trips are cut by hour or day; only hourly totals are summed per service."""
+    """Windows over trips are cut by hour or day."""
     rows = spark.createDataFrame([], "service string, pickup_ts timestamp, dropoff_ts timestamp, pu_zone long, do_zone long")
     plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
-    windows = [line for line in plan(trips_in_progress(rows)).splitlines() if "Window [" in line]
-    assert len(windows) == 2 and all("hour#" in line for line in windows)
-    assert all("block#" in line for line in plan(shareable_trips(rows)).splitlines() if "Window [" in line)
+    for trips, block in ((trips_in_progress(rows), "hour#"), (shareable_trips(rows), "block#")):
+        windows = [line for line in plan(trips).splitlines() if "Window [" in line]
+        assert windows and all(block in line for line in windows)

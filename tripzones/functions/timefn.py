@@ -9,7 +9,7 @@ its UTC epoch offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,26 +58,32 @@ def parse_strict_time(col: Column) -> Column:
     )
 
 
+def _session_in_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "GMT", "Z")
+
+
 def utc_micros(col: Column, dtype: T.DataType) -> Column:
     """Microseconds since 1970-01-01 00:00:00 UTC, reading wall clocks as UTC."""
-    if isinstance(dtype, T.TimestampNTZType):
+    if isinstance(dtype, T.TimestampNTZType) and not _session_in_utc():
         # Field by field: differences of timestamps would pass through the session zone.
         minutes = (F.unix_date(col.cast("date")).cast("long") * 24 + F.hour(col)) * 60 + F.minute(col)
         return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("long")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(col)
-    if isinstance(dtype, T.StringType):
-        return utc_micros(parse_strict_time(col), T.TimestampNTZType())
-    if isinstance(dtype, T.DateType):
-        return utc_micros(col.cast("timestamp_ntz"), T.TimestampNTZType())
-    raise TypeError(f"cannot read {dtype.simpleString()} as a time")
+    return F.unix_micros(to_utc_instant(col, dtype))
 
 
 def to_utc_instant(col: Column, dtype: T.DataType) -> Column:
     """A ``timestamp`` instant for a wall-clock time read as UTC."""
     if isinstance(dtype, T.TimestampType):
         return col
-    return F.timestamp_micros(utc_micros(col, dtype))
+    if isinstance(dtype, T.TimestampNTZType):
+        # Spark reads wall clocks in the session's zone; the cast keeps the zone that holds when it is planned.
+        return col.cast("timestamp") if _session_in_utc() else F.timestamp_micros(utc_micros(col, dtype))
+    if isinstance(dtype, T.StringType):
+        return F.when(col.rlike(_STRICT_TIME_RE), F.concat(col, F.lit("Z")).try_cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return to_utc_instant(col.cast("timestamp_ntz"), T.TimestampNTZType())
+    raise TypeError(f"cannot read {dtype.simpleString()} as a time")
 
 
 def floor_time(ts: Column, unit: str) -> Column:

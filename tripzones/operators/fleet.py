@@ -26,28 +26,25 @@ def trips_in_progress(trips: DataFrame, longest: int = DAY) -> DataFrame:
     day) don't count. ``peak_ts`` is the first instant with that number, which
     is midnight if the day before left it behind.
 
-    Each trip adds one at its start and takes one away at its end. These
-    changes are summed by instant before the shuffle. A running sum over the
-    few hourly totals tells each hour how many trips it starts with, so that
-    the sums within the hours run side by side.
+    Each trip adds one at its start and takes one away at its end. Running sums
+    start anew every hour, so that they run side by side; a trip also adds one
+    to each hour that it goes on into. What happens at one instant is summed
+    before the shuffle.
     """
-    start, end = F.unix_micros("pickup_ts"), F.unix_micros("dropoff_ts")
-    midnight = end - F.pmod(end, F.lit(DAY))
-    change = lambda at, by: F.struct(at.alias("at"), F.lit(by).cast("long").alias("change"))
-    # A trip that crosses midnight makes the new day's first instant count, too.
-    changes = F.array(change(start, 1), change(end, -1), change(F.greatest(midnight, start), 0))
-    counted = trips.where((end > start) & (end - start <= longest)).select("service", F.inline(changes))
+    start, end = F.col("start"), F.col("end")
+    timed = trips.select("service", F.unix_micros("pickup_ts").alias("start"), F.unix_micros("dropoff_ts").alias("end"))
+    change = lambda at, by: F.struct(at.alias("at"), F.lit(by).alias("change"))
+    next_hour = start - F.pmod(start, F.lit(HOUR)) + HOUR
+    carried = F.when(next_hour < end, F.transform(F.sequence(next_hour, end - 1, F.lit(HOUR)), lambda hour: change(hour, 1)))
+    # The hour that begins as a trip ends doesn't know of that trip.
+    ended = F.when(F.pmod(end, F.lit(HOUR)) > 0, F.array(change(end, -1)))
+    none = F.array().cast("array<struct<at:bigint,change:int>>")
+    changes = F.concat(F.array(change(start, 1)), F.coalesce(ended, none), F.coalesce(carried, none))
+    counted = timed.where((end > start) & (end - start <= longest)).select("service", F.inline(changes))
     counted = counted.groupBy("service", "at").agg(F.sum("change").alias("change"))
-    counted = counted.withColumn("hour", F.floor(F.col("at") / HOUR))
-
-    earlier = Window.partitionBy("service").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = counted.groupBy("service", "hour").agg(F.sum("change").alias("total"))
-    hours = hours.select("service", "hour", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
 
     within = Window.partitionBy("service", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    running = counted.join(hours, ["service", "hour"]).select(
-        "service", "at", (F.col("before") + F.sum("change").over(within)).alias("trips")
-    )
+    running = counted.withColumn("hour", F.floor(F.col("at") / HOUR)).withColumn("trips", F.sum("change").over(within))
     day = utc_date(F.timestamp_micros("at")).alias("day")
     peaks = running.groupBy("service", day).agg(F.max(F.struct("trips", -F.col("at"))).alias("top"))
     first = F.timestamp_micros(-F.col("top")["col2"])
