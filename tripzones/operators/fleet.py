@@ -1,13 +1,13 @@
-"""How busy the vehicles are: trips under way at once, and trips that could have shared one.
+"""What the vehicles do: trips under way at once, trips that could have shared one, and how long rides take.
 
-Both look at trips in order of time. No task gets a whole service or a whole
-zone pair: time is cut into blocks, and what a block must know of the others is
-handed to it.
+No task gets all trips of a service or a zone pair. Where trips are compared in
+order of time, time is cut into blocks, and what a block must know of the
+others is handed to it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripzones.functions.timefn import BUCKET_UNITS, month_text, utc_date
@@ -17,6 +17,40 @@ HOUR, DAY = BUCKET_UNITS["hour"], BUCKET_UNITS["day"]
 NO_PLACE = [264, 265]
 
 
+def between_places() -> Column:
+    """Whether a trip starts and ends in known zones of the city."""
+    return F.coalesce(~F.col("pu_zone").isin(NO_PLACE) & ~F.col("do_zone").isin(NO_PLACE), F.lit(False))
+
+
+def travel_times(trips: DataFrame, enough: int = 10) -> DataFrame:
+    """``pu_zone, do_zone, hour, rides, median_seconds``: how long rides take between two zones, by UTC hour of their start.
+
+    ``trips`` has ``pu_zone, do_zone, pickup_ts, dropoff_ts``. Trips without
+    a usable duration or between unknown places don't count. Each pair of zones with
+    a ride gets 24 rows. The median is exact; hours with fewer than ``enough``
+    rides take that of all the pair's rides.
+
+    Rides of equal length are counted before the shuffle, and both medians
+    come from these counts: no task holds the rides of a busy pair.
+    """
+    hour = F.floor(F.pmod("start", F.lit(DAY)) / HOUR).cast("int").alias("hour")
+    seconds = ((F.col("end") - F.col("start")) / 1_000_000).alias("seconds")
+    pair = ["pu_zone", "do_zone"]
+    counted = timed_trips(trips).where(between_places()).groupBy(*pair, hour, seconds).agg(F.count("*").alias("n"))
+    median = F.percentile("seconds", 0.5, F.col("n"))
+    hourly = counted.groupBy(*pair, "hour").agg(F.sum("n").alias("rides"), median.alias("own"))
+    pairs = counted.groupBy(*pair).agg(median.alias("overall")).withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    rides = F.coalesce("rides", F.lit(0).cast("long"))
+    typical = F.when(rides >= enough, F.col("own")).otherwise(F.col("overall"))
+    return pairs.join(hourly, [*pair, "hour"], "left").select(*pair, "hour", rides.alias("rides"), typical.alias("median_seconds"))
+
+
+def timed_trips(trips: DataFrame, longest: int = DAY) -> DataFrame:
+    """The trips that end after they start, by at most ``longest`` microseconds, with ``start`` and ``end`` in microseconds."""
+    timed = trips.withColumns({"start": F.unix_micros("pickup_ts"), "end": F.unix_micros("dropoff_ts")})
+    return timed.where((F.col("end") > F.col("start")) & (F.col("end") - F.col("start") <= longest))
+
+
 def trips_in_progress(trips: DataFrame, longest: int = DAY) -> DataFrame:
     """``service, day, peak, peak_ts``: the most trips under way at one instant of each UTC day.
 
@@ -32,7 +66,6 @@ def trips_in_progress(trips: DataFrame, longest: int = DAY) -> DataFrame:
     before the shuffle.
     """
     start, end = F.col("start"), F.col("end")
-    timed = trips.select("service", F.unix_micros("pickup_ts").alias("start"), F.unix_micros("dropoff_ts").alias("end"))
     change = lambda at, by: F.struct(at.alias("at"), F.lit(by).alias("change"))
     next_hour = start - F.pmod(start, F.lit(HOUR)) + HOUR
     carried = F.when(next_hour < end, F.transform(F.sequence(next_hour, end - 1, F.lit(HOUR)), lambda hour: change(hour, 1)))
@@ -40,7 +73,7 @@ def trips_in_progress(trips: DataFrame, longest: int = DAY) -> DataFrame:
     ended = F.when(F.pmod(end, F.lit(HOUR)) > 0, F.array(change(end, -1)))
     none = F.array().cast("array<struct<at:bigint,change:int>>")
     changes = F.concat(F.array(change(start, 1)), F.coalesce(ended, none), F.coalesce(carried, none))
-    counted = timed.where((end > start) & (end - start <= longest)).select("service", F.inline(changes))
+    counted = timed_trips(trips, longest).select("service", F.inline(changes))
     counted = counted.groupBy("service", "at").agg(F.sum("change").alias("change"))
 
     within = Window.partitionBy("service", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
@@ -75,8 +108,7 @@ def shareable_trips(trips: DataFrame, within: int = 300_000_000) -> DataFrame:
     order = Window.partitionBy(*pair, "block").orderBy("at")
     gap = F.least(F.col("at") - F.lag("at").over(order), F.lead("at").over(order) - F.col("at"))
     own = dealt.withColumn("gap", gap).where("block = day")
-    placed = F.coalesce(~F.col("pu_zone").isin(NO_PLACE) & ~F.col("do_zone").isin(NO_PLACE), F.lit(False))
-    shared = placed & ((F.col("n") > 1) | F.coalesce(F.col("gap") <= within, F.lit(False)))
+    shared = between_places() & ((F.col("n") > 1) | F.coalesce(F.col("gap") <= within, F.lit(False)))
     month = month_text(F.timestamp_micros("at")).alias("pickup_month")
     counts = own.groupBy("service", month).agg(
         F.sum("n").alias("trips"), F.sum(F.when(shared, F.col("n")).otherwise(0)).alias("shareable")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripzones.functions import casts
+from tripzones.operators import demand
 from tripzones.operators import ends as E
 from tripzones.operators import exports as X
 from tripzones.operators import fleet
@@ -35,6 +36,7 @@ from tripzones.operators.columns import ensure_columns
 from tripzones.operators.uniform import uniform_trips
 from tripzones.operators.zones import assign_zone, feature_edges
 from tripzones.plans import incremental as INC
+from tripzones.plans import samples
 from tripzones.functions.timefn import utc_date
 from tripzones.plans.context import TripData
 from tripzones.session import work_folder
@@ -466,9 +468,48 @@ def shareable_trips(spark: SparkSession, root: str) -> DataFrame:
 
     Rows of one table that are equal in every column are one trip.
     """
+    return fleet.shareable_trips(_distinct_trips(_data(spark, root)))
+
+
+def _distinct_trips(d: TripData) -> DataFrame:
+    return uniform_trips(*[TR.dedup_rows(d.tables.read(name)) for name in TB.TRIP_TABLES], index=d.zone_index)
+
+
+def travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """The median time of a ride between any two zones by hour of the day, from all services' trips."""
     d = _data(spark, root)
-    raw = [TR.dedup_rows(d.tables.read(name)) for name in TB.TRIP_TABLES]
-    return fleet.shareable_trips(uniform_trips(*raw, index=d.zone_index))
+    t = d.tables
+    return fleet.travel_times(uniform_trips(t.yellow, t.yellow_legacy, t.green, t.fhv, d.zone_index))
+
+
+# Demand and publishing ------------------------------------------------------
+
+
+def unusual_demand(spark: SparkSession, root: str, first: str = "2009-02-26", last: str = "2024-06-30") -> DataFrame:
+    """Daily pickups per zone against the median of the same weekday in the eight weeks before.
+
+    By default from the first day with eight weeks of trips before it to the last day of the files.
+    """
+    return demand.unusual_demand(_data(spark, root).combined_pickups(), dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+
+
+def anonymous_flows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Trips between zones, by the shortest time that at least five trips share.
+
+    ``<folder>/withheld`` reports how many trips of each service are in no row.
+    """
+    folder = folder or new_part(work_folder(spark), "anonymous-flows-")
+    write_result(demand.anonymous_flows(_distinct_trips(_data(spark, root))), f"{folder}/all")
+    flows = read_result(spark, f"{folder}/all")
+    write_result(flows.where("unit IS NULL").select("service", "trips"), f"{folder}/withheld")
+    return flows.where("unit IS NOT NULL")
+
+
+def sample_datasets(spark: SparkSession, root: str, folder: str | None = None, size: int = 100, seed: int = 42) -> DataFrame:
+    """Write a small copy of the dataset with ``size`` trips from every monthly file, and list its trips' times."""
+    folder = folder or new_part(work_folder(spark), "sample-")
+    samples.write_sample(spark, root, folder, size, seed)
+    return samples.sampled_times(spark, folder)
 
 
 # Quality reports ------------------------------------------------------------

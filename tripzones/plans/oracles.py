@@ -196,8 +196,9 @@ counts AS (
 )
 SELECT service, CAST(moment AS DATE) AS day, max(n) AS peak, min_by(moment, (-n, moment)) AS peak_ts FROM counts GROUP BY ALL"""
 
-# Each different row of a table is a trip; all pairs of trips between the same zones are compared.
-SHAREABLE_TRIPS = f"""WITH {ZONE_EDGES_CTE},
+# Each different row of a table is a trip.
+DISTINCT_TRIPS_CTE = f"""
+{ZONE_EDGES_CTE},
 y AS (SELECT DISTINCT * FROM yellow_trips),
 l AS (SELECT DISTINCT * FROM yellow_legacy_trips),
 g AS (SELECT DISTINCT * FROM green_trips),
@@ -214,15 +215,64 @@ trips AS (
     SELECT 'green', PULocationID, DOLocationID, lpep_pickup_datetime FROM g
     UNION ALL
     SELECT 'fhv', TRY_CAST(trunc(PUlocationID) AS BIGINT), TRY_CAST(trunc(DOlocationID) AS BIGINT), pickup_datetime FROM f
-  ) WHERE ts IS NOT NULL
-),
+  )
+)"""
+
+# All pairs of trips between the same zones are compared.
+SHAREABLE_TRIPS = f"""WITH {DISTINCT_TRIPS_CTE},
 shared AS (
   SELECT DISTINCT a.id FROM trips a JOIN trips b ON a.service = b.service AND a.pu = b.pu AND a.do_ = b.do_ AND a.id <> b.id
     AND b.ts BETWEEN a.ts - INTERVAL 300 SECOND AND a.ts + INTERVAL 300 SECOND
   WHERE a.pu NOT IN (264, 265) AND a.do_ NOT IN (264, 265)
 )
 SELECT service, strftime(ts, '%Y-%m') AS pickup_month, count(*) AS trips, count(shared.id) AS shareable, count(shared.id) / count(*) AS share
-FROM trips LEFT JOIN shared USING (id) GROUP BY ALL"""
+FROM trips LEFT JOIN shared USING (id) WHERE ts IS NOT NULL GROUP BY ALL"""
+
+
+def _published(unit: str, trips: str) -> str:
+    """Trips of ``trips`` that share service, zones and ``unit`` with at least four others, and those that don't."""
+    key = f"service, pu, do_, date_trunc('{unit}', ts)"
+    return f"""
+{unit}_groups AS (SELECT *, count(*) OVER (PARTITION BY {key}) AS n FROM {trips}),
+{unit}_rest AS (SELECT * EXCLUDE (n) FROM {unit}_groups WHERE n < 5)"""
+
+
+_UNITS = ["hour", "day", "month", "year"]
+_FLOWS = " UNION ALL ".join(
+    f"SELECT service, pu AS pu_zone, do_ AS do_zone, '{u}' AS unit, CAST(date_trunc('{u}', ts) AS TIMESTAMP) AS pickup_ts, count(*) AS trips "
+    f"FROM {u}_groups WHERE n >= 5 GROUP BY ALL"
+    for u in _UNITS
+)
+ANONYMOUS_FLOWS = f"""WITH {DISTINCT_TRIPS_CTE},
+whole AS (SELECT * FROM trips WHERE pu IS NOT NULL AND do_ IS NOT NULL AND ts IS NOT NULL),
+{",".join(_published(u, t) for u, t in zip(_UNITS, ["whole", "hour_rest", "day_rest", "month_rest"]))}
+{_FLOWS}"""
+
+TRAVEL_TIMES = f"""WITH {UNIFORM_TRIPS_CTE},
+rides AS (
+  SELECT pu_zone, do_zone, hour(pickup_ts) AS hour, epoch(dropoff_ts) - epoch(pickup_ts) AS seconds FROM uniform
+  WHERE dropoff_ts > pickup_ts AND dropoff_ts <= pickup_ts + INTERVAL 24 HOUR AND pu_zone NOT IN (264, 265) AND do_zone NOT IN (264, 265)
+),
+pairs AS (SELECT pu_zone, do_zone, median(seconds) AS overall, unnest(range(24)) AS hour FROM rides GROUP BY pu_zone, do_zone),
+hourly AS (SELECT pu_zone, do_zone, hour, count(*) AS n, median(seconds) AS own FROM rides GROUP BY ALL)
+SELECT pu_zone, do_zone, CAST(hour AS INTEGER) AS hour, coalesce(n, 0) AS rides, CASE WHEN n >= 10 THEN own ELSE overall END AS median_seconds
+FROM pairs LEFT JOIN hourly USING (pu_zone, do_zone, hour)"""
+
+# Every zone has a row for every day of the calendar before the usual numbers are looked up.
+UNUSUAL_DEMAND = f"""WITH {PICKUP_EVENTS_CTE},
+counts AS (SELECT zone_id, CAST(ts AS DATE) AS day, count(*) AS n FROM events GROUP BY ALL),
+calendar AS (SELECT CAST(unnest(range(DATE '2009-01-01', DATE '2024-07-01', INTERVAL 1 DAY)) AS DATE) AS day),
+dense AS (
+  SELECT z.zone_id, c.day, coalesce(n, 0) AS n
+  FROM (SELECT DISTINCT zone_id FROM counts) z CROSS JOIN calendar c LEFT JOIN counts k ON k.zone_id = z.zone_id AND k.day = c.day
+),
+looked_up AS (
+  SELECT zone_id, day, n, list_sort([lag(n, 7 * 1) OVER w, lag(n, 7 * 2) OVER w, lag(n, 7 * 3) OVER w, lag(n, 7 * 4) OVER w,
+    lag(n, 7 * 5) OVER w, lag(n, 7 * 6) OVER w, lag(n, 7 * 7) OVER w, lag(n, 7 * 8) OVER w]) AS weeks
+  FROM dense WINDOW w AS (PARTITION BY zone_id ORDER BY day)
+)
+SELECT zone_id, day, n AS pickups, (weeks[4] + weeks[5]) / 2 AS usual, n - (weeks[4] + weeks[5]) / 2 AS difference
+FROM looked_up WHERE day >= DATE '2009-02-26' AND (n > 0 OR weeks[5] > 0)"""
 
 YELLOW_CLEAN_SELECT = """
   coalesce(Airport_fee, 0.0) AS Airport_fee,
@@ -717,6 +767,9 @@ BY_QUERY = {
     "trip_archive": TRIP_ARCHIVE,
     "trips_in_progress": TRIPS_IN_PROGRESS,
     "shareable_trips": SHAREABLE_TRIPS,
+    "anonymous_flows": ANONYMOUS_FLOWS,
+    "travel_times": TRAVEL_TIMES,
+    "unusual_demand": UNUSUAL_DEMAND,
 }
 
 
