@@ -13,21 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tripzones.llm import tables
+
 # After a line break, or after one blank that follows punctuation.
 LINE_END = r"(?<=\n)|(?<=[.,;:!?]\s)"
 BREAK = r"\n|[.,;:!?]\s"
 """The same places, taking the break out of the lines, which is quicker."""
+RARE_BLANKS = r"[\t\x0B\f\r]"
 FEW = 8
 """Lines in which most runs have enough words; only the others look further."""
 
 
 def short_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``key, hash, start, end``: the runs of lines that have ``min_words`` words but not without their first or last line.
+    """``id, copy, hash, check, start, end``: the runs of lines that have ``min_words`` words but not without their first or last line.
 
-    ``docs`` has ``key`` and ``text``. Lines count from 1. Blank lines and the kind and number of blanks between words
-    make no difference to the hash.
+    ``docs`` has ``id``, ``copy`` and ``text``; the first two name a text. Lines count from 1. Blank lines and the kind
+    and number of blanks between words make no difference to the two hashes, of 64 and 32 bits.
     """
-    words = docs.select("key", F.transform(F.split("text", BREAK), lambda x: F.array_remove(F.split(x, r"\s+"), "")).alias("words"))
+    # Splitting at one character is much quicker than at a pattern, and most texts have no other blanks.
+    text = F.when(F.col("text").rlike(RARE_BLANKS), F.regexp_replace("text", RARE_BLANKS, " ")).otherwise(F.col("text"))
+    key = F.struct("id", "copy").alias("key")
+    words = docs.select(key, F.transform(F.split(text, BREAK), lambda x: F.array_remove(F.split(x, " "), "")).alias("words"))
     hashed = words.select("key", F.transform("words", lambda w: F.xxhash64(w)).alias("all_hashes"), F.transform("words", lambda w: F.size(w)).alias("all_sizes"))
     filled = lambda values: F.filter(values, lambda _, i: F.get("all_sizes", i) > 0)
     places = F.sequence(F.lit(1), F.size("all_sizes"))
@@ -46,48 +52,60 @@ def short_runs(docs: DataFrame, min_words: int) -> DataFrame:
     def runs(last: Column, i: Column) -> Column:
         """From line ``i`` to the first with enough words, and on to where the next line's run ends."""
         until = F.greatest(last, F.coalesce(F.get("last", i + 1) - 1, F.size("sizes")))
-        run = lambda j: F.struct(F.xxhash64(F.slice("hashes", i + 1, j - i)).alias("hash"), F.get("places", i).alias("start"), F.get("places", j - 1).alias("end"))
-        return F.transform(F.sequence(last, until), run)
+        taken = lambda j: F.slice("hashes", i + 1, j - i)
+        places = lambda j: (F.get("places", i).alias("start"), F.get("places", j - 1).alias("end"))
+        return F.transform(F.sequence(last, until), lambda j: F.struct(F.xxhash64(taken(j)).alias("hash"), F.hash(taken(j)).alias("check"), *places(j)))
 
-    return lines.select("key", F.inline(F.flatten(F.transform("last", runs))))
+    return lines.select("key", F.inline(F.flatten(F.transform("last", runs)))).select("key.*", "hash", "check", "start", "end")
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``key, runs``: for each text the runs of lines (``start``, ``end``) that occur before, in order and apart."""
-    # Rows that repeat a key have equal ranks, so a document isn't its own copy.
-    earlier = F.rank().over(W.partitionBy("hash").orderBy("key", "start", "end"))
-    spans = short_runs(docs, min_words).withColumn("rank", earlier).where("rank > 1").select("key", "start", "end")
-    before = W.partitionBy("key").orderBy("start", "end")
+    """``id, copy, runs``: for each text the runs of lines (``start``, ``end``) that occur before, in order and apart."""
+    # Rows that repeat a text have equal ranks, so a document isn't its own copy.
+    earlier = F.rank().over(W.partitionBy("hash", "check").orderBy("id", "copy", "start", "end"))
+    spans = short_runs(docs, min_words).withColumn("rank", earlier).where("rank > 1").select("id", "copy", "start", "end")
+    before = W.partitionBy("id", "copy").orderBy("start", "end")
     apart = F.col("start") > F.coalesce(F.max("end").over(before.rowsBetween(W.unboundedPreceding, -1)), F.lit(-1)) + 1
     runs = spans.withColumn("new", apart.cast("int")).withColumn("run", F.sum("new").over(before))
-    runs = runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return runs.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs"))
+    runs = runs.groupBy("id", "copy", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.groupBy("id", "copy").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("runs"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 30, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without the runs of lines that occur earlier, and ``removed_runs`` and ``removed_chars`` for each row.
+def drop_repeated_lines(
+    docs: DataFrame,
+    min_words: int = 30,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    runs_column: str = "removed_runs",
+    chars_column: str = "removed_chars",
+) -> DataFrame:
+    """``docs`` without the runs of lines that occur earlier, and how many runs and characters each row lost.
 
     Earlier means in a text with a smaller id, or before in the same text. All
     runs of ``min_words`` words or more go, and no shorter ones; every removed
     line has an equal one that stays, up to blanks and the mark at its end. All
-    rows and columns stay, a text may become empty. Null texts stay null, texts
-    with a null id stay whole, and rows that repeat both id and text count as
-    one document.
+    rows and columns stay, but for columns named like the two new ones; a text
+    may become empty. Null texts stay null, texts with a null id stay whole, and
+    rows that repeat both id and text count as one document.
+
+    Runs are told apart by 96 bits of hashes: among ten trillion runs, the odds
+    that any two different ones count as equal are about one in a thousand.
     """
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
-    runs = repeated_runs(docs.where(F.length(text_column) > 0).select(key.alias("key"), F.col(text_column).alias("text")), min_words)
-    runs = runs.select(F.col("key.id").alias("_id"), F.col("key.text").alias("_hash"), F.col("runs").alias("_runs"))
-    own = docs.drop("removed_runs", "removed_chars").withColumns({"_id": F.col(id_column), "_hash": F.xxhash64(text_column)})
-    joined = own.join(runs, ["_id", "_hash"], "left").withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split(text_column, LINE_END)))
-
-    after = lambda i: F.when(i == 0, 1).otherwise(F.get("_runs", i - 1)["end"] + 1)
-    until = lambda i: F.coalesce(F.get("_runs", i)["start"], F.size("_lines") + 1)
-    kept = F.transform(F.sequence(F.lit(0), F.size("_runs")), lambda i: F.array_join(F.slice("_lines", after(i), F.greatest(until(i) - after(i), F.lit(0))), ""))
-    text = F.when(F.size("_runs") > 0, F.array_join(kept, "")).otherwise(F.col(text_column))
-    size = F.length(text_column)
-    cut = joined.withColumn("_text", text).select(
-        *[F.col("_text").alias(c) if c == text_column else F.col(c) for c in docs.drop("removed_runs", "removed_chars").columns],
-        F.coalesce(F.greatest(F.size("_runs"), F.lit(0)), F.lit(0)).alias("removed_runs"),
-        F.coalesce(size - F.length("_text"), F.lit(0)).alias("removed_chars"),
+    named = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("copy"), F.col(text_column).alias("text"))
+    # Stored, so that Spark knows its size: where it is small, the texts needn't be shuffled to meet it.
+    runs = tables.store(repeated_runs(named.where(F.length("text") > 0), min_words), "repeated-runs")
+    found, old = F.col("found.runs"), F.col("own.text")
+    columns = [c for c in docs.columns if c not in (runs_column, chars_column)]
+    own = docs.select(F.struct(*columns).alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("copy"), F.col(text_column).alias("text"))
+    joined = own.alias("own").join(runs.alias("found"), ["id", "copy"], "left")
+    joined = joined.select("row", old.alias("text"), found.alias("runs"), F.when(found.isNotNull(), F.split(old, LINE_END)).alias("lines"))
+
+    after = lambda i: F.when(i == 0, 1).otherwise(F.get("runs", i - 1)["end"] + 1)
+    until = lambda i: F.coalesce(F.get("runs", i)["start"], F.size("lines") + 1)
+    kept = F.transform(F.sequence(F.lit(0), F.size("runs")), lambda i: F.array_join(F.slice("lines", after(i), F.greatest(until(i) - after(i), F.lit(0))), ""))
+    cut = joined.select("row", "text", "runs", F.when(F.col("runs").isNotNull(), F.array_join(kept, "")).otherwise(F.col("text")).alias("cut"))
+    return cut.select(
+        *[F.col("cut").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in columns],
+        F.coalesce(F.size("runs"), F.lit(0)).alias(runs_column),
+        F.coalesce(F.length("text") - F.length("cut"), F.lit(0)).alias(chars_column),
     )
-    return cut
