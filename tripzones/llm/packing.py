@@ -18,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENCODERS: dict[str, tiktoken.Encoding] = {}
+_TOKENIZERS: dict[str, Tokenizer] = {}
 
 
 def load_encoder(vocabulary: str) -> tiktoken.Encoding:
@@ -40,6 +42,17 @@ def load_encoder(vocabulary: str) -> tiktoken.Encoding:
     return _ENCODERS[vocabulary]
 
 
+def encode(text: str, vocabulary: str) -> list[int]:
+    """The ids of a whole text; special tokens written out in it become their own ids."""
+    try:
+        return load_encoder(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        # Its regular expressions give up on a million blanks in a row. This slower library gives the same ids.
+        if vocabulary not in _TOKENIZERS:
+            _TOKENIZERS[vocabulary] = Tokenizer.from_str(vocabulary)
+        return _TOKENIZERS[vocabulary].encode(text, add_special_tokens=False).ids
+
+
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
     """How many pieces of each length to take so that their sum comes closest to ``capacity`` without passing it."""
     mask = (1 << (capacity + 1)) - 1
@@ -113,7 +126,6 @@ def pack_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, special = load_encoder(vocabulary.value), "all"
         sequence = TaskContext.get().partitionId() << 40
         tails: list[tuple] = []
 
@@ -136,7 +148,7 @@ def pack_documents(
             kind = batch.schema.field(0).type
             full: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "", allowed_special=special)
+                ids = encode(text.as_py() or "", vocabulary.value)
                 ids.append(end_id)
                 total, data = len(ids), np.array(ids, "<u4").tobytes()
                 cut = total - total % capacity
