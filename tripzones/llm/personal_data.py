@@ -27,7 +27,8 @@ CERTAIN = -1e9
 """Log potential of the labels that a well-formed mention doesn't have; no number of loose ones outweighs it."""
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Only from the first digit of a run on, or a long run would be searched anew from each of its digits.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOOSE = re.compile(r"\(?[0-9][\x20()./0-9-]{5,}[0-9]")
@@ -202,7 +203,8 @@ def personal_data(model: MentionField, near: int = 60, least: float = 0.8):
                     edges.append((similar, node, True))
                 seen[like] = node
                 nodes.append((shape(text[a:b]), k))
-                if k < 0:
+                # Without a well-formed mention of the same number or address, nothing tells what a loose one is.
+                if k < 0 and len(like) >= 7 and like in formed:
                     loose.append((row, node, a, b))
         if loose:
             chances = model.label(nodes, edges)
