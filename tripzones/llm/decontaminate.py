@@ -205,7 +205,7 @@ def find_items(
     item_column: str = "item_id",
     rank: int = 128,
     cosine: float = 0.4,
-    copied: float = 0.8,
+    copied: float = 0.6,
     rewritten: float = 0.5,
     answer_words: int = 6,
     items_at_once: int = 5000,
