@@ -31,6 +31,23 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``df``, stored, with a number of its own for each row, and that column's name.
+
+    The numbers tell rows apart that share an id or have none; stored, they stay the same.
+    """
+    row = unused(df, "row_number")
+    return store(df.withColumn(row, F.monotonically_increasing_id()), label), row
+
+
 def fold(column: str, folds: int) -> Column:
     """A repeatable fold number from 0 to ``folds`` - 1 for each id."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % folds, F.lit(0))

@@ -174,7 +174,9 @@ def fit_toxicity(
     Labels are of whole texts, so a word with telling features counts as toxic
     in a toxic text and as harmless elsewhere. The transitions come from how
     tags follow each other, the weights from gradient steps on the field's
-    likelihood. Only the words with evidence come to the driver.
+    likelihood. Only the words with evidence come to the driver. Of the features
+    that tell toxic texts from others, the ``features`` most frequent in toxic
+    ones are learned from.
     """
     sample = tables.store(tables.labelled_sample(docs, labels, label, limit), "toxicity-sample")
     start = ToxicityModel(telling_features(sample, least, odds, features), np.zeros(0), np.eye(2), 0.0)

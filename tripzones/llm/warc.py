@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -41,7 +42,8 @@ class Window:
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder or file and the path there."""
+    """The file system of a folder or file and the path there; Spark's names for S3 paths are known, too."""
+    uri = re.sub("^s3[an]:", "s3:", uri)
     if uri.startswith("file:/") and not uri.startswith("file://"):
         uri = "file://" + uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri)
