@@ -20,11 +20,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages that occur earlier; those with nothing left go."""
+    lost = tables.unused(docs, "removed_chars")
     # Stored, so that each text is cut once and not again for every use below.
-    cut = tables.store(line_dedup.drop_repeated_lines(docs), "cut-texts")
-    changed = F.col("removed_chars") > 0
+    cut = tables.store(line_dedup.drop_repeated_lines(docs, runs_column=tables.unused(docs, "removed_runs"), chars_column=lost), "cut-texts")
+    changed = F.col(lost) > 0
     kept = cut.where(~changed | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+    return kept.select(docs.columns)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,19 +36,20 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     Rows that repeat an id are copies only if their texts are alike too. Of
     texts without words, one stays for each id.
     """
-    # Numbers of their own tell rows apart that share an id or have none; stored, so that they stay the same.
-    rows = tables.store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
-    groups = near_dedup.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id", F.xxhash64("text").alias("hash")), "_row")
+    rows, row = tables.numbered(docs, "numbered-texts")
+    named = rows.select(F.col(row).alias("row"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("hash"))
+    groups = near_dedup.near_duplicates(rows, row).withColumnRenamed(row, "row").join(named, "row")
     wordless = F.col("n_shingles") == 0
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "hash", "_row")).alias("first")
-    kept = groups.groupBy(F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id"))).agg(first)
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+    first = F.min(F.struct(F.isnull("doc").alias("unnamed"), "doc", "hash", "row")).alias("first")
+    kept = groups.groupBy(F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc"))).agg(first)
+    return rows.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaked = decontaminate.find_items(docs, tables.read(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item, whether they have an id or not."""
+    rows, row = tables.numbered(docs, "texts-to-search")
+    leaked = decontaminate.find_items(rows, tables.read(spark, root, "benchmark"), row).select(row).distinct()
+    return rows.join(leaked, row, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
