@@ -92,20 +92,20 @@ def drop_repeated_lines(
     that any two different ones count as equal are about one in a thousand.
     """
     named = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("copy"), F.col(text_column).alias("text"))
-    # Stored, so that Spark knows its size: where it is small, the texts needn't be shuffled to meet it.
-    runs = tables.store(repeated_runs(named.where(F.length("text") > 0), min_words), "repeated-runs")
-    found, old = F.col("found.runs"), F.col("own.text")
-    columns = [c for c in docs.columns if c not in (runs_column, chars_column)]
-    own = docs.select(F.struct(*columns).alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("copy"), F.col(text_column).alias("text"))
-    joined = own.alias("own").join(runs.alias("found"), ["id", "copy"], "left")
-    joined = joined.select("row", old.alias("text"), found.alias("runs"), F.when(found.isNotNull(), F.split(old, LINE_END)).alias("lines"))
-
-    after = lambda i: F.when(i == 0, 1).otherwise(F.get("runs", i - 1)["end"] + 1)
-    until = lambda i: F.coalesce(F.get("runs", i)["start"], F.size("lines") + 1)
-    kept = F.transform(F.sequence(F.lit(0), F.size("runs")), lambda i: F.array_join(F.slice("lines", after(i), F.greatest(until(i) - after(i), F.lit(0))), ""))
-    cut = joined.select("row", "text", "runs", F.when(F.col("runs").isNotNull(), F.array_join(kept, "")).otherwise(F.col("text")).alias("cut"))
-    return cut.select(
-        *[F.col("cut").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in columns],
-        F.coalesce(F.size("runs"), F.lit(0)).alias(runs_column),
-        F.coalesce(F.length("text") - F.length("cut"), F.lit(0)).alias(chars_column),
+    runs = repeated_runs(named.where(F.length("text") > 0), min_words)
+    own = docs.drop(runs_column, chars_column)
+    # Names that the rows don't use themselves.
+    id_, copy, found, lines, cut = (tables.unused(own, name) for name in ("_id", "_copy", "_runs", "_lines", "_cut"))
+    runs = runs.select(F.col("id").alias(id_), F.col("copy").alias(copy), F.col("runs").alias(found))
+    joined = own.withColumns({id_: F.col(id_column), copy: F.xxhash64(text_column)}).join(runs, [id_, copy], "left")
+    joined = joined.withColumn(lines, F.when(F.col(found).isNotNull(), F.split(text_column, LINE_END)))
+
+    after = lambda i: F.when(i == 0, 1).otherwise(F.get(found, i - 1)["end"] + 1)
+    until = lambda i: F.coalesce(F.get(found, i)["start"], F.size(lines) + 1)
+    kept = F.transform(F.sequence(F.lit(0), F.size(found)), lambda i: F.array_join(F.slice(lines, after(i), F.greatest(until(i) - after(i), F.lit(0))), ""))
+    text = F.when(F.size(found) > 0, F.array_join(kept, "")).otherwise(F.col(text_column))
+    return joined.withColumn(cut, text).select(
+        *[F.col(cut).alias(c) if c == text_column else F.col(c) for c in own.columns],
+        F.coalesce(F.greatest(F.size(found), F.lit(0)), F.lit(0)).alias(runs_column),
+        F.coalesce(F.length(text_column) - F.length(cut), F.lit(0)).alias(chars_column),
     )
