@@ -47,9 +47,11 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item, whether they have an id or not."""
-    rows, row = tables.numbered(docs, "texts-to-search")
-    leaked = decontaminate.find_items(rows, tables.read(spark, root, "benchmark"), row).select(row).distinct()
-    return rows.join(leaked, row, "left_anti").select(docs.columns)
+    # Rows with the same id and text hold the same items, so a hash of both is name enough.
+    name = tables.unused(docs, "name")
+    rows = docs.withColumn(name, F.xxhash64("doc_id", "text"))
+    leaked = decontaminate.find_items(rows, tables.read(spark, root, "benchmark"), name).select(name).distinct()
+    return rows.join(leaked, name, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
