@@ -42,10 +42,10 @@ def load_encoder(vocabulary: str) -> tiktoken.Encoding:
     return _ENCODERS[vocabulary]
 
 
-def encode(text: str, vocabulary: str) -> list[int]:
-    """The ids of a whole text; special tokens written out in it become their own ids."""
+def encode(text: str, encoder: tiktoken.Encoding, vocabulary: str) -> list[int]:
+    """The ids of a whole text; ``encoder`` comes from the ``vocabulary``."""
     try:
-        return load_encoder(vocabulary).encode(text, allowed_special="all")
+        return encoder.encode(text, allowed_special="all")
     except ValueError:
         # Its regular expressions give up on a million blanks in a row. This slower library gives the same ids.
         if vocabulary not in _TOKENIZERS:
@@ -126,6 +126,7 @@ def pack_documents(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        encoder = load_encoder(vocabulary.value)
         sequence = TaskContext.get().partitionId() << 40
         tails: list[tuple] = []
 
@@ -148,7 +149,7 @@ def pack_documents(
             kind = batch.schema.field(0).type
             full: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "", vocabulary.value)
+                ids = encode(text.as_py() or "", encoder, vocabulary.value)
                 ids.append(end_id)
                 total, data = len(ids), np.array(ids, "<u4").tobytes()
                 cut = total - total % capacity
