@@ -33,6 +33,15 @@ def test_heat_map_stream_resumes_without_double_counting(spark, sf0001, scratch)
     assert sorted(out.collect()) == sorted(expected.collect())
 
 
+def test_months_in_many_files_take_no_more_batches(spark, sf0001, scratch):
+    y = read_table(spark, sf0001, "yellow_trips")
+    for m in ("2019-01", "2019-02", "2019-03"):
+        y.where(F.col("source_month") == m).repartition(9).write.parquet(f"{scratch}/in/yellow_tripdata_{m}.parquet")
+    out = S.late_arrival_stream(spark, f"{scratch}/in", y.schema, f"{scratch}/sink", f"{scratch}/ckpt")
+    assert out.count() == 3
+    assert UpdatedTable(spark, f"{scratch}/sink", ["source_month"], out.schema).log.latest()[1]["batch"] == 0
+
+
 def test_late_arrival_stream_counts_late_rows(spark, sf0001, scratch):
     y = read_table(spark, sf0001, "yellow_trips")
     months = sorted(r[0] for r in y.select("source_month").distinct().collect())[:4]
