@@ -44,6 +44,17 @@ def test_peaks_equal_counting_every_instant(spark):
     assert trips_in_progress(rows.limit(0)).collect() == []
 
 
+def test_changes_are_shuffled_once_and_only_new_highs_go_on(spark):
+    """An hour in which trips only end has one high, however many trips there are."""
+    rows = spark.createDataFrame([("yellow", at(-3600), at(n)) for n in range(1, 500)], "service string, pickup_ts timestamp, dropoff_ts timestamp")
+    found = trips_in_progress(rows)
+    assert {(r.day.day, r.peak, r.peak_ts.astimezone(UTC)) for r in found.collect()} == {(29, 499, at(-3600)), (1, 499, at(0))}
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Aggregate(") == 2  # both for the days' peaks: no table of all instants is held
+    assert "most_before" in plan[: plan.index("Window [")]
+    assert "REPARTITION_BY_NUM" in plan  # these partitions aren't merged
+
+
 def test_shareable_trips_equal_comparing_all_pairs(spark):
     rng = random.Random(12)
     month_end = 31 * 86_400

@@ -62,8 +62,9 @@ def trips_in_progress(trips: DataFrame, longest: int = DAY) -> DataFrame:
 
     Each trip adds one at its start and takes one away at its end. Running sums
     start anew every hour, so that they run side by side; a trip also adds one
-    to each hour that it goes on into. What happens at one instant is summed
-    before the shuffle.
+    to each hour that it goes on into. The changes are shuffled and sorted once;
+    after that, only instants with more trips than any before them in their hour
+    go on.
     """
     start, end = F.col("start"), F.col("end")
     change = lambda at, by: F.struct(at.alias("at"), F.lit(by).alias("change"))
@@ -73,13 +74,18 @@ def trips_in_progress(trips: DataFrame, longest: int = DAY) -> DataFrame:
     ended = F.when(F.pmod(end, F.lit(HOUR)) > 0, F.array(change(end, -1)))
     none = F.array().cast("array<struct<at:bigint,change:int>>")
     changes = F.concat(F.array(change(start, 1)), F.coalesce(ended, none), F.coalesce(carried, none))
-    counted = timed_trips(trips, longest).select("service", F.inline(changes))
-    counted = counted.groupBy("service", "at").agg(F.sum("change").alias("change"))
-
-    within = Window.partitionBy("service", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    running = counted.withColumn("hour", F.floor(F.col("at") / HOUR)).withColumn("trips", F.sum("change").over(within))
+    changed = timed_trips(trips, longest).select("service", F.inline(changes)).withColumn("hour", F.floor(F.col("at") / HOUR))
+    # With a number given, Spark doesn't merge partitions by their compressed size: sorting takes over ten times that.
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changed = changed.repartition(tasks, "service", "hour")
+
+    order = Window.partitionBy("service", "hour").orderBy("at")
+    # By range, not by row: all that happens at one instant counts together.
+    running = changed.withColumn("trips", F.sum("change").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+    most_before = F.max("trips").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    highs = running.withColumn("most_before", most_before).where("most_before IS NULL OR trips > most_before")
     day = utc_date(F.timestamp_micros("at")).alias("day")
-    peaks = running.groupBy("service", day).agg(F.max(F.struct("trips", -F.col("at"))).alias("top"))
+    peaks = highs.groupBy("service", day).agg(F.max(F.struct("trips", -F.col("at"))).alias("top"))
     first = F.timestamp_micros(-F.col("top")["col2"])
     return peaks.select("service", "day", F.col("top.trips").alias("peak"), first.alias("peak_ts")).where("peak > 0")
 
