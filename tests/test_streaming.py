@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from tripzones.functions.timefn import floor_time
@@ -42,6 +44,20 @@ def test_months_in_many_files_take_no_more_batches(spark, sf0001, scratch):
     assert UpdatedTable(spark, f"{scratch}/sink", ["source_month"], out.schema).log.latest()[1]["batch"] == 0
 
 
+def test_state_does_not_get_more_partitions_with_every_shuffle_partition(spark, sf0001, scratch):
+    y = read_table(spark, sf0001, "yellow_trips")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    write_months(y, f"{scratch}/in", ["2019-01"])
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        out = S.late_arrival_stream(spark, f"{scratch}/in", y.schema, f"{scratch}/sink", f"{scratch}/ckpt")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "150"
+        assert out.first().rows == y.where("source_month = '2019-01'").count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([d for d in os.listdir(f"{scratch}/ckpt/state/0") if d.isdigit()]) == S.MOST_STATE_PARTITIONS
+
+
 def test_late_arrival_stream_counts_late_rows(spark, sf0001, scratch):
     y = read_table(spark, sf0001, "yellow_trips")
     months = sorted(r[0] for r in y.select("source_month").distinct().collect())[:4]
