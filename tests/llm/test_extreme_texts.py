@@ -8,7 +8,7 @@ import time
 import numpy as np
 from tokenizers import Tokenizer
 
-from tripzones.llm import decontaminate, packing, personal_data
+from tripzones.llm import decontaminate, line_dedup, packing, personal_data
 
 
 def test_a_million_blanks_are_packed(table):
@@ -44,3 +44,11 @@ def test_items_with_a_quarter_of_their_words_replaced_are_found(table, spark):
     docs = [(i, f"{text(120)} {changed(t)} {text(120)}") for i, t in items] + [(1000 + i, text(300)) for i in range(200)]
     found = decontaminate.find_items(table(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert all(r.doc_id == r.item_id for r in found) and len(found) >= 0.9 * len(items)
+
+
+def test_texts_of_many_lines_are_compared_in_seconds(table):
+    text = "".join(f"line {i} of many\n" for i in range(60_000))
+    docs = table([(1, text), (2, f"Another start.\n{text}")], "doc_id long, text string")
+    start = time.monotonic()
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: text, 2: "Another start.\n"} and time.monotonic() - start < 30

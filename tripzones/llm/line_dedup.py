@@ -9,6 +9,9 @@ they do, wherever that is and whatever stands around it there.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -19,9 +22,19 @@ from tripzones.llm import tables
 LINE_END = r"(?<=\n)|(?<=[.,;:!?]\s)"
 BREAK = r"\n|[.,;:!?]\s"
 """The same places, taking the break out of the lines, which is quicker."""
-RARE_BLANKS = r"[\t\x0B\f\r]"
-FEW = 8
-"""Lines in which most runs have enough words; only the others look further."""
+BLANKS = r"[ \t\x0B\f\r]+"
+OTHER_BLANKS = ("  ", "\t", "\x0b", "\f", "\r")
+
+
+def hashed_lines(text: Column) -> Column:
+    """The lines of ``text`` that have words: two hashes of each, of 64 and 32 bits, how many words it has, and its place."""
+    # Looking for other blanks than single spaces is quicker than replacing them, and most texts have none.
+    uneven = functools.reduce(operator.or_, (F.contains(text, F.lit(other)) for other in OTHER_BLANKS))
+    even = F.when(uneven, F.regexp_replace(text, BLANKS, " ")).otherwise(text)
+    words = lambda line: F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    hashes = lambda line: (F.xxhash64(line).alias("hash"), F.hash(line).alias("check"))
+    describe = lambda line, i: F.when(line != "", F.struct(*hashes(line), words(line).alias("words"), (i + 1).alias("place")))
+    return F.array_compact(F.transform(F.transform(F.split(even, BREAK), lambda line: F.trim(line)), describe))
 
 
 def short_runs(docs: DataFrame, min_words: int) -> DataFrame:
@@ -30,33 +43,22 @@ def short_runs(docs: DataFrame, min_words: int) -> DataFrame:
     ``docs`` has ``id``, ``copy`` and ``text``; the first two name a text. Lines count from 1. Blank lines and the kind
     and number of blanks between words make no difference to the two hashes, of 64 and 32 bits.
     """
-    # Splitting at one character is much quicker than at a pattern, and most texts have no other blanks.
-    text = F.when(F.col("text").rlike(RARE_BLANKS), F.regexp_replace("text", RARE_BLANKS, " ")).otherwise(F.col("text"))
-    key = F.struct("id", "copy").alias("key")
-    words = docs.select(key, F.transform(F.split(text, BREAK), lambda x: F.array_remove(F.split(x, " "), "")).alias("words"))
-    hashed = words.select("key", F.transform("words", lambda w: F.xxhash64(w)).alias("all_hashes"), F.transform("words", lambda w: F.size(w)).alias("all_sizes"))
-    filled = lambda values: F.filter(values, lambda _, i: F.get("all_sizes", i) > 0)
-    places = F.sequence(F.lit(1), F.size("all_sizes"))
-    lines = hashed.select("key", filled("all_hashes").alias("hashes"), filled("all_sizes").alias("sizes"), filled(places).alias("places"))
-
-    # Lines taken in the upper half of a number, their words in the lower one.
-    total = lambda taken: taken.bitwiseAND(0xFFFFFFFF)
-    take = lambda i, most: F.aggregate(
-        F.slice("sizes", i + 1, most), F.lit(0).cast("long"), lambda taken, n: F.when(total(taken) < min_words, taken + n + (1 << 32)).otherwise(taken)
-    )
-    lines = lines.withColumn("taken", F.transform("sizes", lambda _, i: take(i, FEW)))
-    lines = lines.withColumn("taken", F.transform("taken", lambda t, i: F.when(total(t) < min_words, take(i, max(min_words, 1))).otherwise(t)))
-    enough = F.filter("taken", lambda t: total(t) >= min_words)
-    lines = lines.withColumn("last", F.transform(enough, lambda t, i: i + F.shiftright(t, 32).cast("int")))
-
-    def runs(last: Column, i: Column) -> Column:
-        """From line ``i`` to the first with enough words, and on to where the next line's run ends."""
-        until = F.greatest(last, F.coalesce(F.get("last", i + 1) - 1, F.size("sizes")))
-        taken = lambda j: F.slice("hashes", i + 1, j - i)
-        places = lambda j: (F.get("places", i).alias("start"), F.get("places", j - 1).alias("end"))
-        return F.transform(F.sequence(last, until), lambda j: F.struct(F.xxhash64(taken(j)).alias("hash"), F.hash(taken(j)).alias("check"), *places(j)))
-
-    return lines.select("key", F.inline(F.flatten(F.transform("last", runs)))).select("key.*", "hash", "check", "start", "end")
+    lines = docs.select(F.struct("id", "copy").alias("key"), hashed_lines(F.col("text")).alias("lines"))
+    # For every word of a text the line it stands in, counted from 0 without blank ones.
+    line_of = F.flatten(F.transform("lines", lambda line, i: F.array_repeat(i, line["words"])))
+    lines = lines.select("key", *[F.col("lines")[name].alias(name) for name in ("hash", "check", "words", "place")], line_of.alias("line_of"))
+    # Plain posexplode would first look for empty arrays, and cut all texts twice for that.
+    first = lines.select("*", F.posexplode_outer("line_of").alias("word", "line"))
+    first = first.where((F.col("word") == 0) | (F.get("line_of", F.col("word") - 1) < F.col("line")))
+
+    # From each line to the first with enough words, and on to where the next line's run ends.
+    enough = F.col("word") + max(min_words, 1) - 1
+    last, following = F.get("line_of", enough), F.get("line_of", enough + F.get("words", "line"))
+    ends = F.sequence(last, F.greatest(last, F.coalesce(following, F.size("words")) - 1))
+    runs = first.select("key", "hash", "check", "place", "line", F.explode_outer(ends).alias("last")).where("last is not null")
+    taken = lambda column: F.slice(column, F.col("line") + 1, F.col("last") - F.col("line") + 1)
+    places = (F.get("place", "line").alias("start"), F.get("place", "last").alias("end"))
+    return runs.select("key.*", F.xxhash64(taken("hash")).alias("hash"), F.hash(taken("check")).alias("check"), *places)
 
 
 def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
