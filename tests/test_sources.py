@@ -37,6 +37,35 @@ def test_scan_reconciles_type_order_case_and_strays(spark, scratch):
     ]
 
 
+def test_spark_reads_one_schema_and_makes_one_scan_for_files_alike(spark, scratch):
+    sql = ["SELECT {}L AS VendorID, CAST(null AS DOUBLE) AS Airport_fee", "SELECT 0.5D AS airport_FEE, {}L AS vendorid"]
+    months = monthly.month_range("2020-01", "2021-12")
+    for n, month in enumerate(months):
+        write_month(spark, scratch, month, sql[n % 2].format(n))
+    context = spark.sparkContext
+
+    def last_job() -> int:
+        context.parallelize([1], 1).count()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(context.statusTracker().getJobIdsForGroup(None))
+
+    before = last_job()
+    out = monthly.scan_monthly(spark, scratch, "yellow", months[0], months[-1], TARGET)
+    assert last_job() - before - 1 == 2
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    want = [(n, None, 0.5 if n % 2 else None, month) for n, month in enumerate(months)]
+    assert sorted(map(tuple, out.collect())) == want
+
+
+def test_a_month_may_be_stored_in_folders_by_column(spark, scratch):
+    write_month(spark, scratch, "2020-01", "SELECT 1L AS VendorID, 2.0D AS passenger_count")
+    parts = spark.sql("SELECT 3.0D AS passenger_count, id AS VendorID FROM range(2) UNION ALL SELECT null, null")
+    parts.write.partitionBy("VendorID").parquet(f"{scratch}/yellow_tripdata_2020-02.parquet")
+    out = monthly.scan_monthly(spark, scratch, "yellow", "2020-01", "2020-02", TARGET)
+    got = {tuple(r) for r in out.collect()}
+    assert got == {(1, 2.0, None, "2020-01"), (0, 3.0, None, "2020-02"), (1, 3.0, None, "2020-02"), (None, None, None, "2020-02")}
+
+
 def test_missing_month_names_the_file(spark, scratch):
     write_month(spark, scratch, "2020-01", "SELECT 1L AS VendorID")
     with pytest.raises(FileNotFoundError, match="yellow_tripdata_2020-02.parquet"):
