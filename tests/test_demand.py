@@ -43,6 +43,20 @@ def test_flows_are_as_fine_as_five_trips_allow(spark):
     }
 
 
+def test_hours_are_dealt_without_the_days_they_lie_in(spark):
+    """The shuffle by year has the hours' counts only, and serves all sums."""
+    trips = spark.createDataFrame([], "service string, pu_zone long, do_zone long, pickup_ts timestamp")
+    query = anonymous_flows(trips)._jdf.queryExecution()
+    dealt = query.optimizedPlan().toString().split("RepartitionByExpression")[1].splitlines()[1]
+    assert "Aggregate" in dealt and "trunc" not in dealt
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = anonymous_flows(trips)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_published_and_withheld_trips_add_up(spark, sf0001, scratch):
     flows = jobs.anonymous_flows(spark, sf0001, scratch)
     withheld = {r.service: r.trips for r in spark.read.parquet(f"{scratch}/withheld").collect()}

@@ -125,6 +125,21 @@ def test_dedup_is_idempotent(spark, sf001):
     assert once.count() == trips.dedup_rows(once).count() == y.distinct().count()
 
 
+def test_rows_compared_by_hashes_are_those_of_distinct(spark):
+    nan = float("nan")
+    rows = [(1, 2, None, "a", 0.5), (1, None, 2, "a", 0.5), (None, 1, 2, "a", 0.5), (1, 1, 1, "", 0.0), (1, 1, 1, "", -0.0), (1, 1, 1, None, 0.0)]
+    rows += [(1, 1, 1, "", nan), (1, 1, 1, "", None), (1, 2, 1, "a", nan), (None,) * 5, (1, 12, 3, "4", 0.5), (1, 1, 23, "4", 0.5)]
+    df = spark.createDataFrame(rows * 3, "zone long, a long, b long, c string, d double").repartition(4)
+    for needed in (["ZONE", "missing"], ["zone", "d"], []):
+        kept = [c for c in needed if c != "missing"]
+        got = trips.dedup_rows(df, needed)
+        assert [c.lower() for c in got.columns] == [c.lower() for c in kept]
+        assert sorted(map(str, got.collect())) == sorted(map(str, df.distinct().select([c.lower() for c in kept]).collect()))
+    assert trips.dedup_rows(df.limit(0), ["zone"]).collect() == []
+    shuffled = trips.dedup_rows(df, ["zone"])._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert shuffled.startswith("Aggregate [zone#") and " c#" not in shuffled
+
+
 def test_trip_ends_keep_every_row(spark, sf0001):
     from tripzones.plans.context import TripData
 

anonymous_flows: shuffle only the columns that flows need

Symptom: flows need a trip's zones and pickup time, but finding repeated rows shuffled every column of every trip.
Evidence: on 0.08 GB (3.1 million trips) 300 MB were shuffled: 187 MB to find repeats, 44 MB to count by hour, and 62 MB to bring the hours of a year together, each with its day, month and year.
Fix: repeats are found by the needed columns and two hashes of the whole row, and the days are worked out after the hours were shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 811 -> 671 s, shuffle 3.01 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 2510 -> 2174 s, shuffle 17.56 -> 11.68 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 5.20 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 662 -> 614 s, shuffle 2.98 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.89 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -51,8 +51,10 @@ def anonymous_flows(trips: DataFrame, least: int = 5) -> DataFrame:
     counted = trips.groupBy(*[F.when(hour.isNotNull(), F.col(c)).alias(c) if c != "service" else c for c in pair], hour).agg(F.count("*").alias("n"))
     day = utc_date(F.col("hour"))
     begins = {"year": F.trunc(day, "year"), "month": F.trunc(day, "month"), "day": day}
-    # Dealt once by pair and year, which serves the sums by month and day as well.
-    rows = counted.withColumns(begins).repartition(*pair, "year")
+    # Dealt once by pair and year, which serves the sums by month and day as well; the days are worked out afterwards.
+    # With a number given, Spark doesn't merge partitions by their compressed size, of which sorting takes a multiple.
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = counted.repartition(tasks, *pair, begins["year"]).withColumns(begins)
     unit = F.when(F.col("hour").isNotNull() & (F.col("n") >= least), F.lit("hour"))
     keys = [*pair, "year", "month", "day"]
     for name in ("day", "month", "year"):

@@ -174,10 +174,21 @@ def sample_trips(df: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
     return df.where(bucket.cast("double") < F.lit(threshold))
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
+def dedup_rows(df: DataFrame, needed: list[str] | None = None) -> DataFrame:
     """One copy of each distinct row; nulls equal nulls and NaN equals NaN.
 
     ``distinct`` aggregates partially on each partition before the shuffle,
     so a row repeated many times costs one shuffled record per partition.
+
+    With ``needed``, only these columns come back (names in any case; those
+    that ``df`` lacks are left out). They are compared as they are, and the
+    others by two hashes of the whole row, so that they aren't shuffled.
     """
-    return df.distinct()
+    if needed is None:
+        return df.distinct()
+    kept = dict.fromkeys(c for c in (R.resolve(df, name) for name in needed) if c)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    # A hash passes over nulls, so where they stand is hashed as well.
+    row = [*columns, *[c.isNull() for c in columns]]
+    hashed = df.select(*[F.col(f"`{c}`") for c in kept], F.xxhash64(*row).alias("__hash"), F.hash(*row).alias("__check"))
+    return hashed.distinct().drop("__hash", "__check")

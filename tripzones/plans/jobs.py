@@ -471,8 +471,20 @@ def shareable_trips(spark: SparkSession, root: str) -> DataFrame:
     return fleet.shareable_trips(_distinct_trips(_data(spark, root)))
 
 
+# The record fields that tell when and where a trip started and where it ended.
+FLOW_FIELDS = {
+    TB.YELLOW: (R.YELLOW, ["tpep_pickup_datetime", "PULocationID", "DOLocationID"]),
+    TB.YELLOW_LEGACY: (R.YELLOW_LEGACY, ["pickup_datetime", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]),
+    TB.GREEN: (R.GREEN, ["lpep_pickup_datetime", "PULocationID", "DOLocationID"]),
+    TB.FHV: (R.FHV, ["pickup_datetime", "PUlocationID", "DOlocationID"]),
+}
+
+
 def _distinct_trips(d: TripData) -> DataFrame:
-    return uniform_trips(*[TR.dedup_rows(d.tables.read(name)) for name in TB.TRIP_TABLES], index=d.zone_index)
+    """Each trip once, with its service, zones and pickup time only."""
+    needed = {name: [raw for f in record if f.name in fields for raw in (f.raw, f.name)] for name, (record, fields) in FLOW_FIELDS.items()}
+    trips = uniform_trips(*[TR.dedup_rows(d.tables.read(name), needed[name]) for name in TB.TRIP_TABLES], index=d.zone_index)
+    return trips.select("service", "pu_zone", "do_zone", "pickup_ts")
 
 
 def travel_times(spark: SparkSession, root: str) -> DataFrame:
