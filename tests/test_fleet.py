@@ -72,6 +72,17 @@ def test_shareable_trips_equal_comparing_all_pairs(spark):
     assert got == {key: (n, shared[key], shared[key] / n) for key, n in counts.items()}
 
 
+def test_shareable_trips_are_shuffled_once(spark):
+    """Besides the shuffle by day, only the months' counts are shuffled."""
+    rows = spark.createDataFrame([], "service string, pu_zone long, do_zone long, pickup_ts timestamp")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = shareable_trips(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 2 and "REPARTITION_BY_NUM" in plan
+
+
 def test_no_task_gets_a_whole_service_or_zone_pair(spark):
     """Windows over trips are cut by hour or day."""
     rows = spark.createDataFrame([], "service string, pickup_ts timestamp, dropoff_ts timestamp, pu_zone long, do_zone long")

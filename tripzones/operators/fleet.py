shareable_trips: bring trips between the same zones together once

Symptom: after repeated rows were removed, all trips were shuffled twice more, first to count those of one instant and then to compare neighbours in time.
Evidence: on 0.08 GB (3.1 million trips) 318 MB were shuffled: 187 MB to find repeats, 49 MB to count by instant, which joined hardly any trips, and 78 MB to compare neighbours.
Fix: trips are dealt by zone pair and day once and compared as they are; trips of the same instant are neighbours with no gap. Repeats are found without shuffling unneeded columns since the last change, which these figures include.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 686 -> 548 s, shuffle 3.19 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 537 -> 206 MB; at 6 GB of input CPU 2742 -> 2297 s, shuffle 19.19 -> 10.28 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 5.13 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 834 -> 587 s, shuffle 3.17 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 537 -> 206 MB.

@@ -99,24 +99,22 @@ def shareable_trips(trips: DataFrame, within: int = 300_000_000) -> DataFrame:
     pickup and drop-off zone. Trips with a null or unknown zone or one outside
     the city count as trips only; those without a pickup time don't count.
 
-    Trips are first counted per service, zone pair and instant. As only the
-    nearest neighbours in time matter, each pair's instants are cut into days,
-    and a day also gets those just before and after it. So a busy pair
-    is spread over as many tasks as it has days.
+    As only the nearest neighbours in time matter, each pair's trips are cut
+    into days, and a day also gets those just before and after it. So a busy
+    pair is spread over as many tasks as it has days.
     """
     pair = ["service", "pu_zone", "do_zone"]
-    instants = trips.where("pickup_ts IS NOT NULL").groupBy(*pair, F.unix_micros("pickup_ts").alias("at")).agg(F.count("*").alias("n"))
-    instants = instants.withColumn("day", F.floor(F.col("at") / DAY))
-    into = F.col("at") - F.col("day") * DAY
-    days = F.array("day", F.when(into <= within, F.col("day") - 1), F.when(DAY - into <= within, F.col("day") + 1))
-    dealt = instants.withColumn("block", F.explode(F.array_compact(days)))
+    timed = trips.where("pickup_ts IS NOT NULL").select(*pair, F.unix_micros("pickup_ts").alias("at"))
+    day, into = F.floor(F.col("at") / DAY), F.pmod("at", F.lit(DAY))
+    days = F.array(day, F.when(into <= within, day - 1), F.when(DAY - into <= within, day + 1))
+    # With a number given, Spark doesn't merge partitions by their compressed size, of which sorting takes a multiple.
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = timed.withColumn("block", F.explode(F.array_compact(days))).repartition(tasks, *pair, "block")
 
     order = Window.partitionBy(*pair, "block").orderBy("at")
     gap = F.least(F.col("at") - F.lag("at").over(order), F.lead("at").over(order) - F.col("at"))
-    own = dealt.withColumn("gap", gap).where("block = day")
-    shared = between_places() & ((F.col("n") > 1) | F.coalesce(F.col("gap") <= within, F.lit(False)))
+    own = dealt.withColumn("gap", gap).where(F.col("block") == day)
+    shared = between_places() & F.coalesce(F.col("gap") <= within, F.lit(False))
     month = month_text(F.timestamp_micros("at")).alias("pickup_month")
-    counts = own.groupBy("service", month).agg(
-        F.sum("n").alias("trips"), F.sum(F.when(shared, F.col("n")).otherwise(0)).alias("shareable")
-    )
+    counts = own.groupBy("service", month).agg(F.count("*").alias("trips"), F.count_if(shared).alias("shareable"))
     return counts.withColumn("share", F.col("shareable") / F.col("trips"))
